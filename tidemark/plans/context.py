@@ -42,9 +42,16 @@ class Run:
         self.tables = Tables(spark, tables_dir)
         if isinstance(as_of, str):
             as_of = dt.datetime.fromisoformat(as_of).replace(tzinfo=None)
-        self.as_of = as_of if as_of is not None else replay_time(spark, tables_dir)
+        self._as_of = as_of
         self.output_dir = output_dir or spark.conf.get(OUTPUT_CONF, None) or workspace(spark, "tables")
 
+    @property
+    def as_of(self) -> dt.datetime:
+        """Run time (UTC, naive); derived from the stored ticks on first use if not given."""
+        if self._as_of is None:
+            self._as_of = replay_time(self.spark, self.tables_dir)
+        return self._as_of
+
     @property
     def as_of_col(self) -> Column:
         """Run time as a UTC timestamp literal."""
