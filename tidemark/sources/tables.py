@@ -47,14 +47,14 @@ class Tables:
 _VERSION = re.compile(r"^v(\d{6})-[0-9a-f]+$")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     """Hadoop FileSystem for ``path`` (local, HDFS or object store alike)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
 def _versions(spark: SparkSession, folder: str) -> list[str]:
-    fs, jpath = _hadoop_fs(spark, folder)
+    fs, jpath = hadoop_fs(spark, folder)
     if not fs.exists(jpath):
         return []
     names = []
