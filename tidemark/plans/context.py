@@ -8,7 +8,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import MICROS_PER_DAY
-from tidemark.session import workspace
+from tidemark.session import run_folder
 from tidemark.sources.tables import Tables
 
 RUN_TIME_CONF = "tidemark.run_time"
@@ -33,7 +33,12 @@ def replay_time(spark: SparkSession, tables_dir: str) -> dt.datetime:
 
 
 class Run:
-    """The tables, run time and output folder of one job run."""
+    """The tables, run time and output folder of one job run.
+
+    Tables a job writes go under ``output_dir``: the ``tidemark.output_dir``
+    setting when present (the warehouse of a scheduled run), else a fresh
+    folder under the shared checkpoint root, so separate replays never mix.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.datetime | str | None = None,
                  output_dir: str | None = None):
@@ -43,7 +48,7 @@ class Run:
         if isinstance(as_of, str):
             as_of = dt.datetime.fromisoformat(as_of).replace(tzinfo=None)
         self._as_of = as_of
-        self.output_dir = output_dir or spark.conf.get(OUTPUT_CONF, None) or workspace(spark, "tables")
+        self.output_dir = output_dir or spark.conf.get(OUTPUT_CONF, None) or run_folder(spark, "tables")
 
     @property
     def as_of(self) -> dt.datetime:

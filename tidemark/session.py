@@ -69,3 +69,36 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder unique to one run of ``job`` (its output tables and state)."""
     return workspace(spark, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tidemark`` importable by Python workers (needed by pandas UDFs).
+
+    Zips the installed package into the shared working folder once per Spark
+    application and registers it with ``addPyFile``; executors fetch it from
+    there.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = workspace(spark, "pyfiles")
+    local = tempfile.mkdtemp(prefix="tidemark-pkg-")
+    archive = os.path.join(local, "tidemark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("tidemark", os.path.relpath(full, package_dir)))
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    dest = jvm.org.apache.hadoop.fs.Path(os.path.join(target, f"tidemark-{uuid.uuid4().hex[:8]}.zip"))
+    dest.getFileSystem(conf).copyFromLocalFile(True, True, jvm.org.apache.hadoop.fs.Path(archive), dest)
+    spark.sparkContext.addPyFile(dest.toString())
+    _SHIPPED.add(app)
