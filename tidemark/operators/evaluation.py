@@ -55,7 +55,8 @@ def match_actuals(pending: DataFrame, ticks: DataFrame, horizon_days: int = 2) -
             .filter(F.col("_hit").isNotNull()
                     & (F.col("_hit.t") < F.col("predicted_at") + F.make_interval(days=F.lit(horizon_days))))
             .select("id", F.col("_hit.t").alias("actual_time"), F.col("_hit.p").alias("actual_price")))
-    return pending.join(both, "id")
+    keep = ["id", "symbol", "current_price", "predicted_price", "predicted_direction", "predicted_at"]
+    return pending.select(*keep).join(both, "id")
 
 
 def grade(matched: DataFrame, evaluated_at: Column) -> DataFrame:
