@@ -30,9 +30,11 @@ def seed_watchlist(current: DataFrame, seed: DataFrame, added_at: Column) -> Dat
 
 def normalise_requests(requests: DataFrame) -> DataFrame:
     """Upper-case request symbols (no trimming); a repeated symbol counts once."""
-    return (requests.withColumn("symbol", F.upper("symbol"))
-            .groupBy("symbol")
-            .agg(*[F.first(c, ignorenulls=True).alias(c) for c in requests.columns if c != "symbol"]))
+    upper = requests.withColumn("symbol", F.upper("symbol"))
+    others = [c for c in requests.columns if c != "symbol"]
+    if not others:
+        return upper.distinct()
+    return upper.groupBy("symbol").agg(*[F.first(c, ignorenulls=True).alias(c) for c in others])
 
 
 def add_symbols(current: DataFrame, requests: DataFrame, added_at: Column) -> DataFrame:
