@@ -87,4 +87,5 @@ def run_totals(graded: DataFrame) -> DataFrame:
     """One row: evaluated, correct and percent correct in this run."""
     return graded.agg(F.count(F.lit(1)).alias("evaluated"),
                       F.count_if(F.col("direction_correct")).alias("correct")) \
-        .withColumn("pct_correct", F.round(F.try_divide(F.col("correct") * 100.0, F.col("evaluated")), 1))
+        .withColumn("pct_correct", F.round(F.try_divide(F.col("correct").cast("decimal(20,0)") * 100,
+                                                        F.col("evaluated")), 1).cast("decimal(5,1)"))

@@ -33,3 +33,10 @@ def forecast_evaluation(spark: SparkSession, tables_dir: str, **kw) -> DataFrame
              totals["pct_correct"])
     write_version(E.write_back(forecasts, graded), run.output_dir, "price_predictions")
     return graded
+
+
+def evaluation_run_summary(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    """One row for a grading run: forecasts evaluated, correct calls and percent correct."""
+    run = Run(spark, tables_dir, **kw)
+    graded = grade_pending(run, run.tables.price_forecasts, T.silver_ticks(run.tables.price_ticks))
+    return E.run_totals(graded)
