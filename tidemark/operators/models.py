@@ -175,7 +175,7 @@ def train_direction_model(samples: DataFrame, seed: int = 42, min_samples: int =
 LABELS = ["NEGATIVE", "NEUTRAL", "POSITIVE"]
 
 
-def sentiment_pipeline(max_iter: int = 100) -> Pipeline:
+def sentiment_pipeline(max_iter: int = 50) -> Pipeline:
     """Tokens on Unicode white space (lower-cased, punctuation kept), a vocabulary of
     every token seen, and a multinomial logistic regression."""
     tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"(?U)\s+", gaps=True,
@@ -186,7 +186,7 @@ def sentiment_pipeline(max_iter: int = 100) -> Pipeline:
     return Pipeline(stages=[tokenizer, vocab, lr])
 
 
-def train_sentiment_model(labelled: DataFrame, max_iter: int = 100) -> PipelineModel:
+def train_sentiment_model(labelled: DataFrame, max_iter: int = 50) -> PipelineModel:
     """Fit the sentiment pipeline on (text, label) rows; NULL text counts as ''."""
     rows = labelled.select(F.coalesce(F.col("text"), F.lit("")).alias("text"),
                            F.col("label").cast("double").alias("label_d"))

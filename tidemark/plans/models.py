@@ -99,12 +99,13 @@ def price_forecast_job(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return forecasts
 
 
-def direction_model(run: Run, retrain: bool = False) -> MD.DirectionModel:
+def direction_model(run: Run, retrain: bool = False, silver: DataFrame | None = None) -> MD.DirectionModel:
     """The saved direction model for these tables, trained first if absent or ``retrain``."""
     path = model_dir(run.spark, "direction", run.tables_dir)
     if not retrain and _exists(run.spark, os.path.join(path, "standardizer.json")):
         return MD.DirectionModel.load(path)
-    model = MD.train_direction_model(_direction_samples(run))
+    source = silver if silver is not None else silver_seq(run)
+    model = MD.train_direction_model(X.direction_features(source, run.tables.watchlist))
     log.info("direction model holdout accuracy: %s", model.holdout_accuracy)
     model.save(path)
     return model
@@ -114,9 +115,10 @@ def direction_model_job(spark: SparkSession, tables_dir: str, retrain: bool = Fa
     """Score each active symbol's newest usable tick with the direction model and append
     the calls to the direction log."""
     run = Run(spark, tables_dir, **kw)
-    model = direction_model(run, retrain)
-    silver = silver_seq(run).join(run.tables.watchlist.filter(F.col("is_active") == F.lit(True)).select("symbol"),
-                                  "symbol", "left_semi")
+    all_silver = silver_seq(run).checkpoint()
+    model = direction_model(run, retrain, all_silver)
+    silver = all_silver.join(run.tables.watchlist.filter(F.col("is_active") == F.lit(True)).select("symbol"),
+                             "symbol", "left_semi")
     usable = silver.filter(F.col("price_change").isNotNull() & F.col("ma5").isNotNull())
     newest = (usable.groupBy("symbol")
               .agg(F.max_by(F.struct("price", "price_change", "pct_change", "ma5", "ma20", "volume"), "event_time")

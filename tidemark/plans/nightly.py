@@ -169,7 +169,7 @@ def nightly_run(spark: SparkSession, tables_dir: str, halt_on_failed_checks: boo
             F.round("prob_positive", 4).cast("decimal(6,4)").alias("score_positive"), as_of.alias("analyzed_at"))
         learned_log = steps.table("sentiment_nn_scores", learned_log.unionByName(new_learned))
 
-        dmodel = direction_model(run)
+        dmodel = direction_model(run, silver=silver)
         usable = (silver.join(t.watchlist.filter(F.col("is_active") == F.lit(True)).select("symbol"), "symbol",
                               "left_semi")
                   .filter(F.col("price_change").isNotNull() & F.col("ma5").isNotNull()))
