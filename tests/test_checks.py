@@ -97,3 +97,38 @@ def test_sequential_matches_ordered_scan(spark):
     df = rows(spark, [("t", 0, v) for v in values], "topic string, p int, offset long")
     got = sorted((r["offset"], r["previous_offset"]) for r in C.check_sequential(df, "offset", ["topic", "p"]).collect())
     assert got == brute_sequence(values)
+
+
+def brute_overlaps(rows):
+    """Ordered scan of (group, lo, hi) rows: a row fails when inverted or ending after the next start."""
+    out = []
+    groups = {}
+    for g, lo, hi in rows:
+        groups.setdefault(g, []).append((lo, hi))
+    for g, spans in groups.items():
+        spans.sort()
+        for k, (lo, hi) in enumerate(spans):
+            nxt = spans[k + 1][0] if k + 1 < len(spans) else None
+            if lo > hi or (nxt is not None and hi > nxt):
+                out.append((g, lo, hi))
+    return sorted(out)
+
+
+def test_disjoint_ranges_with_many_copies_matches_scan(spark):
+    import random
+    rng = random.Random(11)
+    rows = []
+    for g in ("A", "B"):
+        for k in range(60):
+            lo = k * 10 + rng.choice([0, 0, 5])
+            hi = lo + rng.choice([10, 10, 12, 0, -1])
+            rows += [(g, lo, hi)] * rng.choice([1, 1, 1, 3])
+    df = spark.createDataFrame(rows, "g string, lo int, hi int")
+    got = sorted(tuple(r) for r in C.check_disjoint_ranges(df, "lo", "hi", ["g"]).collect())
+    assert got == brute_overlaps(rows)
+
+
+def test_explode_copies(spark):
+    df = spark.createDataFrame([("a", 5), ("b", 0), ("c", 250)], "k string, n long")
+    got = {r["k"]: r["count"] for r in C.explode_copies(df, "n", chunk=100).groupBy("k").count().collect()}
+    assert got == {"a": 5, "c": 250}

@@ -64,13 +64,10 @@ def check_same_frequencies(a: DataFrame, column: str, b: DataFrame, field: str |
 
 
 def _side_counts(a: DataFrame, b: DataFrame, by: list[str]) -> DataFrame:
-    ca = a.groupBy(*by).agg(F.count(F.lit(1)).alias("a"))
-    cb = b.groupBy(*by).agg(F.count(F.lit(1)).alias("b"))
-    if by:
-        both = ca.join(cb, by, "full_outer")
-    else:
-        both = ca.crossJoin(cb)
-    return both.select(*by, F.coalesce("a", F.lit(0)).alias("a"), F.coalesce("b", F.lit(0)).alias("b"))
+    """Row counts of both tables per group (a missing side counts 0), in one aggregation."""
+    tagged = (a.select(*by, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
+              .unionByName(b.select(*by, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
+    return tagged.groupBy(*by).agg(F.sum("_a").cast("long").alias("a"), F.sum("_b").cast("long").alias("b"))
 
 
 def check_equal_rowcount(a: DataFrame, b: DataFrame, by: list[str]) -> DataFrame:
@@ -93,6 +90,21 @@ def check_tables_equal(a: DataFrame, b: DataFrame, columns: list[str]) -> DataFr
             .select("side", *columns))
 
 
+def explode_copies(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
+    """``count_col`` copies of every row, spread over tasks.
+
+    A huge count is first split into chunk rows (repartitioned), each expanded
+    to at most ``chunk`` copies, so no single row becomes one giant array.
+    """
+    pieces = F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / chunk).cast("long"))
+    split = (df.filter(F.col(count_col) > 0)
+             .withColumn("_piece", F.explode(pieces))
+             .repartition("_piece", *[c for c in df.columns if c != count_col]))
+    size = F.least(F.lit(chunk), F.col(count_col) - F.col("_piece") * chunk)
+    return (split.withColumn("_copy", F.explode(F.sequence(F.lit(1), size.cast("long"))))
+            .drop("_piece", "_copy", count_col))
+
+
 def check_disjoint_ranges(df: DataFrame, lower: str | Column, upper: str | Column, by: list[str],
                           gaps: str = "allowed", keep: list[str] | None = None) -> DataFrame:
     """Rows whose range is inverted, NULL, or overlaps the next range of its group.
@@ -100,22 +112,40 @@ def check_disjoint_ranges(df: DataFrame, lower: str | Column, upper: str | Colum
     Within a group, rows are ordered by (lower, upper). ``gaps``: 'allowed'
     (upper <= next lower), 'not_allowed' (upper = next lower) or 'required'
     (upper < next lower). The last row of a group is only checked for itself.
+
+    Identical ranges are counted first (a partial aggregate), so the ordered
+    scan runs over distinct ranges only: of ``c`` copies, the first ``c - 1``
+    are followed by an identical copy and the last by the next distinct range.
     """
-    lo, hi = _c(lower).alias("_lo"), _c(upper).alias("_hi")
+    keep = keep or df.columns
+    ranged = df.select(*by, *[c for c in keep if c not in by], _c(lower).alias("_lo"), _c(upper).alias("_hi"))
+    extra = [c for c in keep if c not in by]
+    copies = ranged.groupBy(*by, *extra, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*by).orderBy("_lo", "_hi")
-    ranged = df.select("*", lo, hi).withColumn("_next", F.lead("_lo").over(w))
-    if gaps == "allowed":
-        ok_next = F.col("_hi") <= F.col("_next")
-    elif gaps == "not_allowed":
-        ok_next = F.col("_hi") == F.col("_next")
-    elif gaps == "required":
-        ok_next = F.col("_hi") < F.col("_next")
-    else:
+    distinct_ranges = copies.groupBy(*by, "_lo", "_hi").agg(F.sum("_n").alias("_copies"))
+    nxt = distinct_ranges.withColumn("_next", F.lead("_lo").over(w))
+    tests = {"allowed": lambda hi, nx: hi <= nx, "not_allowed": lambda hi, nx: hi == nx,
+             "required": lambda hi, nx: hi < nx}
+    if gaps not in tests:
         raise ValueError("gaps must be allowed, not_allowed or required")
-    bad = (F.col("_lo").isNull() | F.col("_hi").isNull() | (F.col("_lo") > F.col("_hi"))
-           | (F.col("_next").isNotNull() & ~ok_next))
-    out = ranged.filter(bad)
-    return out.select(*(keep or df.columns))
+    ok = tests[gaps]
+    own_bad = F.col("_lo").isNull() | F.col("_hi").isNull() | (F.col("_lo") > F.col("_hi"))
+    self_bad = ~F.coalesce(ok(F.col("_hi"), F.col("_lo")), F.lit(True))
+    last_bad = F.col("_next").isNotNull() & ~ok(F.col("_hi"), F.col("_next"))
+    repeats_fail = F.when(self_bad, F.col("_copies") - 1).otherwise(F.lit(0))
+    last_fails = F.when(last_bad, F.lit(1)).otherwise(F.lit(0))
+    flags = nxt.select(*by, "_lo", "_hi", "_copies",
+                       F.when(own_bad, F.col("_copies")).otherwise(repeats_fail + last_fails).alias("_fail"))
+    failing = copies.join(flags.filter(F.col("_fail") > 0), [*by, "_lo", "_hi"])
+    # Failing copies are taken from the rows in the key's own order; with several distinct
+    # rows per range the budget is spread over them in key order.
+    budget = Window.partitionBy(*by, "_lo", "_hi").orderBy(*extra) if extra else None
+    if budget is not None:
+        before = F.coalesce(F.sum("_n").over(budget.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        failing = failing.withColumn("_n", F.greatest(F.lit(0), F.least(F.col("_n"), F.col("_fail") - before)))
+    else:
+        failing = failing.withColumn("_n", F.col("_fail"))
+    return explode_copies(failing.select(*by, *extra, "_n"), "_n").select(*keep)
 
 
 def check_forbidden_values(df: DataFrame, column: str, values: list) -> DataFrame:

@@ -99,16 +99,24 @@ def mart_checks(fact: DataFrame, dim: DataFrame, source: DataFrame, as_of_date)
         "dim_volatility_not_null": F.col("volatility").isNull(),
         "dim_total_days_positive": F.col("total_days") <= 0,
     }
-    fact_row = fact.agg(*[failures(c).alias(n) for n, c in fact_tests.items()],
-                        F.count(F.lit(1)).alias("_fact_rows"), F.max("date").alias("_last"))
-    dim_row = dim.agg(*[failures(c).alias(n) for n, c in dim_tests.items()])
-    unique_row = C.check_unique(dim, "symbol").agg(F.count(F.lit(1)).alias("dim_symbol_unique"))
-    source_row = source.agg(F.count(F.lit(1)).alias("_source_rows"))
-    wide = fact_row.crossJoin(dim_row).crossJoin(unique_row).crossJoin(source_row)
-    wide = wide.select(
-        *fact_tests, *dim_tests, "dim_symbol_unique",
-        F.when(F.col("_fact_rows") != F.col("_source_rows"), 1).otherwise(0).cast("long").alias("fact_rowcount"),
-        F.when(F.datediff(F.lit(as_of_date), F.col("_last")) > 7, 1).otherwise(0).cast("long").alias("fact_recency"))
+    unique_keys = C.check_unique(dim, "symbol").select(F.lit(1).alias("_dup"))
+    # One scan per input, tagged by origin, so every count lands in a single aggregation row.
+    tagged = (fact.select(F.lit("fact").alias("_src"), *[c.alias(n) for n, c in fact_tests.items()],
+                          F.col("date").alias("_date"))
+              .unionByName(dim.select(F.lit("dim").alias("_src"), *[c.alias(n) for n, c in dim_tests.items()]),
+                           allowMissingColumns=True)
+              .unionByName(unique_keys.select(F.lit("dup").alias("_src")), allowMissingColumns=True)
+              .unionByName(source.select(F.lit("source").alias("_src")), allowMissingColumns=True))
+
+    def is_src(name: str):
+        return F.col("_src") == name
+
+    wide = tagged.agg(
+        *[failures(F.col(n)).alias(n) for n in list(fact_tests) + list(dim_tests)],
+        F.count_if(is_src("dup")).alias("dim_symbol_unique"),
+        F.when(F.count_if(is_src("fact")) != F.count_if(is_src("source")), 1).otherwise(0).cast("long")
+        .alias("fact_rowcount"),
+        F.when(F.datediff(F.lit(as_of_date), F.max("_date")) > 7, 1).otherwise(0).cast("long").alias("fact_recency"))
     names = list(fact_tests) + list(dim_tests) + ["dim_symbol_unique", "fact_rowcount", "fact_recency"]
     long = wide.select(*[F.col(n).cast("long").alias(n) for n in names]).unpivot([], names, "test", "failures")
     return long.withColumn("passed", F.col("failures") == 0)
