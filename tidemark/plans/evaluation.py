@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import evaluation as E
 from tidemark.operators import ticks as T
 from tidemark.plans.context import Run
-from tidemark.sources.tables import write_version
+from tidemark.sources.tables import write_version, materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ def forecast_evaluation(spark: SparkSession, tables_dir: str, **kw) -> DataFrame
     """
     run = Run(spark, tables_dir, **kw)
     forecasts = run.tables.price_forecasts
-    graded = grade_pending(run, forecasts, T.silver_ticks(run.tables.price_ticks)).checkpoint()
+    graded = materialize(grade_pending(run, forecasts, T.silver_ticks(run.tables.price_ticks)), "graded")
     totals = E.run_totals(graded).first()
     log.info("forecast evaluation: %s evaluated, %s correct, %s%%", totals["evaluated"], totals["correct"],
              totals["pct_correct"])

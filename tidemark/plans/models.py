@@ -15,7 +15,7 @@ from tidemark.operators import models as MD
 from tidemark.operators import ticks as T
 from tidemark.plans.context import Run
 from tidemark.session import workspace
-from tidemark.sources.tables import append_rows, hadoop_fs
+from tidemark.sources.tables import append_rows, hadoop_fs, materialize
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def direction_features(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 
 def standardize_features(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """Direction features z-scored with the whole set's mean and population deviation."""
-    samples = _direction_samples(Run(spark, tables_dir, **kw)).checkpoint()
+    samples = materialize(_direction_samples(Run(spark, tables_dir, **kw)), "samples")
     mean, scale = X.fit_standardizer(samples)
     return X.apply_standardizer(samples, mean, scale).select("symbol", "event_time", "z", "label")
 
@@ -90,8 +90,8 @@ def price_forecast_job(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """Train one model per active symbol on its scaled history, forecast the next price,
     log per-symbol test error and append the forecasts to the forecast log."""
     run = Run(spark, tables_dir, **kw)
-    history = _history(run).checkpoint()
-    forecasts = MD.price_forecasts(history).checkpoint()
+    history = materialize(_history(run), "history")
+    forecasts = materialize(MD.price_forecasts(history), "forecasts")
     for r in forecasts.select("symbol", "test_mae").collect():
         log.info("forecast test MAE %s: %s", r["symbol"], r["test_mae"])
     append_rows(forecasts.drop("test_mae").withColumn("predicted_at", run.as_of_col), run.output_dir,
@@ -115,7 +115,7 @@ def direction_model_job(spark: SparkSession, tables_dir: str, retrain: bool = Fa
     """Score each active symbol's newest usable tick with the direction model and append
     the calls to the direction log."""
     run = Run(spark, tables_dir, **kw)
-    all_silver = silver_seq(run).checkpoint()
+    all_silver = materialize(silver_seq(run), "silver")
     model = direction_model(run, retrain, all_silver)
     silver = all_silver.join(run.tables.watchlist.filter(F.col("is_active") == F.lit(True)).select("symbol"),
                              "symbol", "left_semi")
@@ -126,7 +126,7 @@ def direction_model_job(spark: SparkSession, tables_dir: str, retrain: bool = Fa
               .select("symbol", "_r.*"))
     scored = model.score(X.feature_vector(newest)).select(
         "symbol", F.col("price").alias("current_price"), "predicted_dir", "confidence", "prob_up", "prob_down")
-    scored = scored.checkpoint()
+    scored = materialize(scored, "direction_calls")
     append_rows(scored.withColumn("predicted_at", run.as_of_col), run.output_dir, "price_direction_predictions")
     return scored
 
@@ -173,6 +173,7 @@ def score_sentiment(spark: SparkSession, tables_dir: str, retrain: bool = False,
         F.round(F.greatest("prob_negative", "prob_neutral", "prob_positive"), 4).cast("decimal(6,4)")
         .alias("nn_confidence"),
         r("prob_negative").alias("score_negative"), r("prob_neutral").alias("score_neutral"),
-        r("prob_positive").alias("score_positive")).checkpoint()
+        r("prob_positive").alias("score_positive"))
+    out = materialize(out, "learned_scores")
     append_rows(out.withColumn("analyzed_at", run.as_of_col), run.output_dir, "sentiment_nn_scores")
     return out

@@ -20,7 +20,7 @@ from tidemark.plans import daily as PD
 from tidemark.plans import refine as PR
 from tidemark.plans.context import Run
 from tidemark.plans.models import direction_model, sentiment_model
-from tidemark.sources.tables import append_rows, read_current, write_version
+from tidemark.sources.tables import append_rows, read_current, write_version, materialize
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def nightly_status_report(spark: SparkSession, tables_dir: str, **kw) -> DataFra
     """End-of-night probes over the stored tables and the layers derived from them."""
     run = Run(spark, tables_dir, **kw)
     t = run.tables
-    silver = T.silver_ticks(t.price_ticks, run.as_of_col).checkpoint()
+    silver = materialize(T.silver_ticks(t.price_ticks, run.as_of_col), "silver")
     fact = D.stock_performance(D.stage_daily(t.daily_summary))
     return status_report(t.price_ticks, silver, T.symbol_snapshot(silver, run.as_of_col), t.daily_summary,
                          T.gold_daily_metrics(silver, run.as_of_col), fact, D.symbol_stats(t.daily_summary),

@@ -101,3 +101,19 @@ def append_rows(df: DataFrame, base: str, name: str) -> str:
     path = os.path.join(base, name)
     df.write.mode("append").parquet(path)
     return path
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but in one job with columnar files
+    (``checkpoint()`` computes the plan twice unless it is cached). The folder
+    is in the cluster's shared checkpoint location, so lost executors do not
+    lose it.
+    """
+    from tidemark.session import workspace
+
+    spark = df.sparkSession
+    path = workspace(spark, "stages", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
