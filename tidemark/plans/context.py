@@ -9,27 +9,37 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import MICROS_PER_DAY
 from tidemark.session import run_folder
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import Tables, hadoop_fs, table_path
 
 RUN_TIME_CONF = "tidemark.run_time"
 OUTPUT_CONF = "tidemark.output_dir"
 
 
+_REPLAY_TIMES: dict[tuple, dt.datetime] = {}
+
+
 def replay_time(spark: SparkSession, tables_dir: str) -> dt.datetime:
     """Run time of a replay over stored tables.
 
     A nightly run happens after the trading day it processes. Unless
     ``tidemark.run_time`` is set, the run time is the UTC midnight that ends the
-    day of the newest stored tick; one scalar is computed.
+    day of the newest stored tick. The scalar is computed once per version of
+    the tick table (its modification time) and Spark application; scheduled
+    runs pass ``as_of`` or set ``tidemark.run_time`` and scan nothing.
     """
     configured = spark.conf.get(RUN_TIME_CONF, None)
     if configured:
         return dt.datetime.fromisoformat(configured).replace(tzinfo=None)
-    ticks = Tables(spark, tables_dir).price_ticks
-    day = ticks.agg(F.floor(F.max(F.unix_micros("event_time")) / MICROS_PER_DAY).alias("d")).first()["d"]
-    if day is None:
-        return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return dt.datetime(1970, 1, 1) + dt.timedelta(days=int(day) + 1)
+    path = table_path(tables_dir, "price_ticks")
+    fs, jpath = hadoop_fs(spark, path)
+    key = (spark.sparkContext.applicationId, path, fs.getFileStatus(jpath).getModificationTime())
+    if key not in _REPLAY_TIMES:
+        ticks = Tables(spark, tables_dir).price_ticks
+        day = ticks.agg(F.floor(F.max(F.unix_micros("event_time")) / MICROS_PER_DAY).alias("d")).first()["d"]
+        if day is None:
+            return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        _REPLAY_TIMES[key] = dt.datetime(1970, 1, 1) + dt.timedelta(days=int(day) + 1)
+    return _REPLAY_TIMES[key]
 
 
 class Run:
