@@ -110,3 +110,24 @@ def test_direction_model_needs_samples_and_learns(spark, sf001, tmp_path):
     model.save(str(tmp_path / "d"))
     again = MD.DirectionModel.load(str(tmp_path / "d"))
     assert again.mean == model.mean and again.scale == model.scale
+
+
+def test_score_sentiment_rescores_only_new_headlines(spark, sf001):
+    from tidemark.plans.context import Run
+    from tidemark.plans.models import score_sentiment
+    import tempfile
+    out_dir = tempfile.mkdtemp(prefix="scores-")
+    run = Run(spark, sf001)
+    first = score_sentiment(spark, sf001, output_dir=out_dir)
+    scores = run.tables.headline_scores.toPandas()
+    done = set(run.tables.learned_scores.toPandas().sentiment_id.dropna().astype(int))
+    cutoff = run.as_of - dt.timedelta(days=1)
+    expected = {int(i) for i, t in zip(scores.id, scores.analyzed_at)
+                if t is not None and t == t and t.tz_localize(None) > cutoff and int(i) not in done}
+    rows = first.collect()
+    assert {r["sentiment_id"] for r in rows} == expected
+    for r in rows:
+        total = r["score_negative"] + r["score_neutral"] + r["score_positive"]
+        assert abs(total - Decimal(1)) <= Decimal("0.0003")
+        assert r["nn_confidence"] == max(r["score_negative"], r["score_neutral"], r["score_positive"])
+    assert score_sentiment(spark, sf001, output_dir=out_dir).isEmpty()

@@ -95,3 +95,46 @@ def test_url_parts(spark):
     assert [(r["h"], r["p"]) for r in rows] == [("wire.example.test", "story/ab"), ("host.test", ""),
                                                 ("host.test", "a/b#frag"), ("h.test", ""), ("h.test", "/x")]
     assert [r["m"] for r in rows] == [None, None, None, "b", None]
+
+
+def python_links(xml):
+    if xml is None:
+        return []
+    try:
+        root = ET.fromstring(xml)
+    except ET.ParseError:
+        return []
+    out = []
+    for k, item in enumerate([it for it in root.iter("item") if it.find("title") is not None], start=1):
+        link = item.find("link")
+        if link is not None and link.text is not None:
+            out.append((k, link.text.strip(" ")))
+    return out
+
+
+def test_feed_links_match_element_tree(spark, sf001):
+    feeds = read_table(spark, sf001, "news_feeds")
+    got = {(r["feed_id"], r["position"]): (r["link"], r["host"], r["path"]) for r in S.feed_link_parts(feeds).collect()}
+    expected = {}
+    for r in feeds.collect():
+        for pos, link in python_links(r["xml"]):
+            rest = re.sub(r"(?i)^https?://", "", link)
+            host = re.match(r"[^/?]*", rest).group(0)
+            path = rest.split("/", 1)[1].split("?", 1)[0] if "/" in rest else ""
+            expected[(r["feed_id"], pos)] = (link, host, path)
+    assert got == expected
+
+
+def test_distinct_headlines_estimate(spark, sf001):
+    from pyspark.sql import functions as F
+    from tidemark.functions.timecols import utc_date
+    scores = read_table(spark, sf001, "headline_scores")
+    est = {(r["symbol"], r["date"]): (r["scored"], r["distinct_headlines"])
+           for r in S.distinct_headlines_per_day(scores).collect()}
+    exact = (scores.filter(F.col("analyzed_at").isNotNull()).withColumn("date", utc_date("analyzed_at"))
+             .groupBy("symbol", "date").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("headline").alias("d")))
+    rows = exact.collect()
+    assert len(rows) == len(est)
+    for r in rows:
+        scored, guess = est[(r["symbol"], r["date"])]
+        assert scored == r["n"] and guess <= scored and abs(guess - r["d"]) <= 0.05 * r["d"]
