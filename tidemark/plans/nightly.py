@@ -18,6 +18,7 @@ from tidemark.operators import serving as SV
 from tidemark.operators import ticks as T
 from tidemark.plans import daily as PD
 from tidemark.plans import refine as PR
+from tidemark.functions.ordering import global_row_number
 from tidemark.plans.context import Run
 from tidemark.plans.models import direction_model, sentiment_model
 from tidemark.sources.tables import append_rows, read_current, write_version, materialize
@@ -30,11 +31,19 @@ def _newest(df: DataFrame, order: list, k: int, section: str, text_cut: dict | N
     if text_cut:
         for col, n in text_cut.items():
             top = top.withColumn(col, F.left(F.col(col), F.lit(n)))
-    return _rows(top, section, order)
+    return _top_rows(top, section, order)
 
 
-def _rows(df: DataFrame, section: str, order: list | None = None) -> DataFrame:
-    w = Window.orderBy(*(order or [F.monotonically_increasing_id()]))
+def _rows(df: DataFrame, section: str, order: list) -> DataFrame:
+    """A whole table as report rows, numbered in ``order`` without a single-task window."""
+    numbered = global_row_number(df, order, "_position")
+    return numbered.select(F.lit(section).alias("section"), F.col("_position").alias("position"),
+                           F.to_json(F.struct(*df.columns)).alias("row_json"))
+
+
+def _top_rows(df: DataFrame, section: str, order: list) -> DataFrame:
+    """Report rows of an already limited (top-k) table."""
+    w = Window.orderBy(*order)
     return df.select(F.lit(section).alias("section"), F.row_number().over(w).cast("int").alias("position"),
                      F.to_json(F.struct(*df.columns)).alias("row_json"))
 
@@ -55,7 +64,7 @@ def status_report(bronze: DataFrame, silver: DataFrame, snapshot: DataFrame, dai
     probes = [
         _count(bronze, "bronze_rows"),
         _count(silver, "silver_rows"),
-        _rows(snapshot.orderBy("symbol"), "symbol_snapshot", [F.col("symbol")]),
+        _rows(snapshot, "symbol_snapshot", [F.col("symbol")]),
         _rows(dim, "symbol_dimension", [F.col("symbol")]),
         _rows(SV.accuracy_summary(forecasts, watchlist.select("symbol")), "forecast_accuracy", [F.col("symbol")]),
         _newest(daily, [F.col("date").desc(), F.col("symbol")], 5, "daily_summary"),
