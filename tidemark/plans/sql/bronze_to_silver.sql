@@ -25,6 +25,7 @@ SELECT id, symbol, price, open, high, low, volume, market_cap, event_time, inges
     CAST(CAST(sign(s20) * ((2 * abs(s20) + n20) // (2 * n20)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(12,4)) AS ma20,
     CAST(price - prev AS DECIMAL(12,4)) AS price_change,
     CAST(CAST(sign(num_u) * ((2 * abs(num_u) * 10000 + den_u) // (2 * den_u)) AS DECIMAL(30,0)) * 0.0001 AS DECIMAL(12,4)) AS pct_change,
-    TIMESTAMPTZ '2026-12-01 00:00:00+00' AS processed_at,
+    (SELECT CAST(date_trunc('day', timezone('UTC', max(event_time))) + INTERVAL 1 DAY AS TIMESTAMP)
+     FROM price_ticks) AS processed_at,
     'silver' AS layer
 FROM units
