@@ -131,3 +131,25 @@ def test_score_sentiment_rescores_only_new_headlines(spark, sf001):
         assert abs(total - Decimal(1)) <= Decimal("0.0003")
         assert r["nn_confidence"] == max(r["score_negative"], r["score_neutral"], r["score_positive"])
     assert score_sentiment(spark, sf001, output_dir=out_dir).isEmpty()
+
+
+def test_forecaster_recovers_a_planted_trend(spark):
+    # Made-up price series: a steady climb of one cent per tick with a small wobble.
+    rows = [(i, "A", round(10 + 0.01 * i + (0.002 if i % 2 else 0.0), 4), 1, i * 60) for i in range(400)]
+    hist = X.training_history(silver(spark, rows), watch(spark, ["A"]))
+    out = MD.price_forecasts(hist).first()
+    last = Decimal(str(rows[-1][2]))
+    assert abs(out["predicted_price"] - (last + Decimal("0.01"))) < Decimal("0.01")
+    assert out["predicted_direction"] == "UP" and out["test_mae"] < 0.01
+
+
+def test_direction_model_learns_a_planted_rule(spark):
+    import random
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        f = [rng.uniform(-1, 1) for _ in range(6)]
+        rows.append(("S", dt.datetime(2026, 1, 1) + dt.timedelta(minutes=i), f, 1 if f[0] + 0.5 * f[5] > 0 else 0))
+    df = spark.createDataFrame(rows, "symbol string, event_time timestamp, features array<double>, label int")
+    model = MD.train_direction_model(df)
+    assert model.holdout_accuracy >= 0.9

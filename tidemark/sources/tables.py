@@ -117,3 +117,32 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = workspace(spark, "stages", f"{name}-{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                    partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+                    num_partitions: int = 64) -> DataFrame:
+    """Read a database table in parallel over JDBC.
+
+    With ``partition_column`` (an increasing numeric column such as ``id``) and
+    its bounds, the scan is split into ``num_partitions`` range queries instead
+    of one task reading the whole table.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        if lower is None or upper is None:
+            raise ValueError("partitioned JDBC reads need lower and upper bounds")
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(num_partitions)))
+    return reader.load()
+
+
+def overwrite_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Replace a database table's rows and keep its definition (truncate, then bulk insert)."""
+    writer = df.write.format("jdbc").mode("overwrite").option("url", url).option("dbtable", table) \
+        .option("truncate", "true")
+    for key, value in properties.items():
+        writer = writer.option(key, value)
+    writer.save()
