@@ -1,7 +1,6 @@
 """Daily summary operators on hand-computed cases."""
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 

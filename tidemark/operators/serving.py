@@ -7,7 +7,7 @@ row-number filter that Spark turns into a partial per-task limit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import mean_half_up

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import MICROS_PER_DAY
@@ -67,6 +67,15 @@ class Run:
             self._as_of = replay_time(self.spark, self.tables_dir)
         return self._as_of
 
+    def silver(self, keep_seq: bool = False) -> DataFrame:
+        """The silver ticks of these tables, read from the stored silver table.
+
+        Downstream jobs read silver rather than rebuild it: the first job that
+        needs silver for this version of the tick table and run time writes it
+        under the shared checkpoint folder, later jobs read that version.
+        """
+        return stored_silver(self).drop(*([] if keep_seq else ["seq"]))
+
     @property
     def as_of_col(self) -> Column:
         """Run time as a UTC timestamp literal."""
@@ -78,6 +87,26 @@ class Run:
         return (self.as_of - dt.timedelta(microseconds=1)).date()
 
 
+def stored_silver(run: "Run") -> DataFrame:
+    """Silver (with ``seq``) for the run's tick table version and run time, built once."""
+    import hashlib
+
+    from tidemark.operators.ticks import silver_ticks
+    from tidemark.session import workspace
+    from tidemark.sources.tables import current_version, write_version
+
+    path = table_path(run.tables_dir, "price_ticks")
+    fs, jpath = hadoop_fs(run.spark, path)
+    stamp = fs.getFileStatus(jpath).getModificationTime()
+    key = hashlib.sha1(f"{path}|{stamp}|{run.as_of.isoformat()}".encode()).hexdigest()[:16]
+    base = workspace(run.spark, "silver", key)
+    found = current_version(run.spark, base, "ticks")
+    if found is None:
+        built = silver_ticks(run.tables.price_ticks, run.as_of_col, keep_seq=True)
+        found = write_version(built, base, "ticks")
+    return run.spark.read.parquet(found)
+
+
 def _micros(t: dt.datetime) -> int:
     delta = t - dt.datetime(1970, 1, 1)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds

@@ -7,9 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import evaluation as E
-from tidemark.operators import ticks as T
 from tidemark.plans.context import Run
-from tidemark.sources.tables import write_version, materialize
+from tidemark.sources.tables import materialize, write_version
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +26,7 @@ def forecast_evaluation(spark: SparkSession, tables_dir: str, **kw) -> DataFrame
     """
     run = Run(spark, tables_dir, **kw)
     forecasts = run.tables.price_forecasts
-    graded = materialize(grade_pending(run, forecasts, T.silver_ticks(run.tables.price_ticks)), "graded")
+    graded = materialize(grade_pending(run, forecasts, run.silver()), "graded")
     totals = E.run_totals(graded).first()
     log.info("forecast evaluation: %s evaluated, %s correct, %s%%", totals["evaluated"], totals["correct"],
              totals["pct_correct"])
@@ -38,5 +37,5 @@ def forecast_evaluation(spark: SparkSession, tables_dir: str, **kw) -> DataFrame
 def evaluation_run_summary(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """One row for a grading run: forecasts evaluated, correct calls and percent correct."""
     run = Run(spark, tables_dir, **kw)
-    graded = grade_pending(run, run.tables.price_forecasts, T.silver_ticks(run.tables.price_ticks))
+    graded = grade_pending(run, run.tables.price_forecasts, run.silver())
     return E.run_totals(graded)

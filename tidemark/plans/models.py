@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import features as X
 from tidemark.operators import models as MD
-from tidemark.operators import ticks as T
 from tidemark.plans.context import Run
 from tidemark.session import workspace
 from tidemark.sources.tables import append_rows, hadoop_fs, materialize
@@ -21,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def silver_seq(run: Run) -> DataFrame:
-    return T.silver_ticks(run.tables.price_ticks, run.as_of_col, keep_seq=True)
+    return run.silver(keep_seq=True)
 
 
 def _history(run: Run) -> DataFrame:
@@ -115,7 +114,7 @@ def direction_model_job(spark: SparkSession, tables_dir: str, retrain: bool = Fa
     """Score each active symbol's newest usable tick with the direction model and append
     the calls to the direction log."""
     run = Run(spark, tables_dir, **kw)
-    all_silver = materialize(silver_seq(run), "silver")
+    all_silver = silver_seq(run)
     model = direction_model(run, retrain, all_silver)
     silver = all_silver.join(run.tables.watchlist.filter(F.col("is_active") == F.lit(True)).select("symbol"),
                              "symbol", "left_semi")

@@ -8,6 +8,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.ordering import global_row_number
 from tidemark.operators import daily as D
 from tidemark.operators import evaluation as E
 from tidemark.operators import features as X
@@ -18,10 +19,9 @@ from tidemark.operators import serving as SV
 from tidemark.operators import ticks as T
 from tidemark.plans import daily as PD
 from tidemark.plans import refine as PR
-from tidemark.functions.ordering import global_row_number
 from tidemark.plans.context import Run
 from tidemark.plans.models import direction_model, sentiment_model
-from tidemark.sources.tables import append_rows, read_current, write_version, materialize
+from tidemark.sources.tables import read_current, write_version
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ def nightly_status_report(spark: SparkSession, tables_dir: str, **kw) -> DataFra
     """End-of-night probes over the stored tables and the layers derived from them."""
     run = Run(spark, tables_dir, **kw)
     t = run.tables
-    silver = materialize(T.silver_ticks(t.price_ticks, run.as_of_col), "silver")
+    silver = run.silver()
     fact = D.stock_performance(D.stage_daily(t.daily_summary))
     return status_report(t.price_ticks, silver, T.symbol_snapshot(silver, run.as_of_col), t.daily_summary,
                          T.gold_daily_metrics(silver, run.as_of_col), fact, D.symbol_stats(t.daily_summary),

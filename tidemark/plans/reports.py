@@ -17,7 +17,7 @@ def context_of(run: Run, snapshot: DataFrame | None = None, daily: DataFrame | N
                forecasts: DataFrame | None = None, directions: DataFrame | None = None,
                scores: DataFrame | None = None, learned: DataFrame | None = None) -> DataFrame:
     t = run.tables
-    snap = snapshot if snapshot is not None else T.symbol_snapshot(T.silver_ticks(t.price_ticks), run.as_of_col)
+    snap = snapshot if snapshot is not None else T.symbol_snapshot(run.silver(), run.as_of_col)
     return RP.report_context(t.watchlist, snap, daily if daily is not None else t.daily_summary,
                              scores if scores is not None else t.headline_scores,
                              learned if learned is not None else t.learned_scores,

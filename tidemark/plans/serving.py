@@ -14,7 +14,7 @@ from tidemark.plans.context import Run
 
 
 def _snapshot(run: Run) -> DataFrame:
-    return T.symbol_snapshot(T.silver_ticks(run.tables.price_ticks), run.as_of_col)
+    return T.symbol_snapshot(run.silver(), run.as_of_col)
 
 
 def dashboard(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
