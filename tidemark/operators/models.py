@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import features as X
 from tidemark.session import ship_package
+from tidemark.sources.tables import hadoop_fs
 
 FORECAST_SCHEMA = ("symbol string, current_price double, predicted_scaled double, p_min double, p_max double, "
                    "test_mae double, samples int")
@@ -131,16 +132,26 @@ class DirectionModel:
 
 
 def _write_text(folder: str, name: str, text: str) -> None:
+    """Write a small text file next to a saved model (any Hadoop file system)."""
     from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(folder, name))
+    fs, path = hadoop_fs(spark, os.path.join(folder, name))
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
 def _read_text(folder: str, name: str) -> str:
     from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
-    return "\n".join(r["value"] for r in spark.read.text(os.path.join(folder, name)).collect())
+    fs, path = hadoop_fs(spark, os.path.join(folder, name))
+    stream = fs.open(path)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 class NotEnoughSamples(RuntimeError):

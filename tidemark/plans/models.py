@@ -91,8 +91,10 @@ def price_forecast_job(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     run = Run(spark, tables_dir, **kw)
     history = materialize(_history(run), "history")
     forecasts = materialize(MD.price_forecasts(history), "forecasts")
-    for r in forecasts.select("symbol", "test_mae").collect():
-        log.info("forecast test MAE %s: %s", r["symbol"], r["test_mae"])
+    summary = forecasts.agg(F.count(F.lit(1)).alias("n"), F.avg("test_mae").alias("mean"),
+                            F.max("test_mae").alias("worst"), F.max_by("symbol", "test_mae").alias("worst_symbol")).first()
+    log.info("forecast test MAE over %s symbols: mean %s, worst %s (%s); per-symbol values are in test_mae",
+             summary["n"], summary["mean"], summary["worst"], summary["worst_symbol"])
     append_rows(forecasts.drop("test_mae").withColumn("predicted_at", run.as_of_col), run.output_dir,
                 "price_predictions")
     return forecasts
