@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import features as X
 from tidemark.session import ship_package
-from tidemark.sources.tables import hadoop_fs
+from tidemark.sources.tables import hadoop_fs, materialize
 
 FORECAST_SCHEMA = ("symbol string, current_price double, predicted_scaled double, p_min double, p_max double, "
                    "test_mae double, samples int")
@@ -162,24 +162,25 @@ def train_direction_model(samples: DataFrame, seed: int = 42, min_samples: int =
                           max_iter: int = 100) -> DirectionModel:
     """Fit the standardiser on all samples, split 80/20 by hash, weight classes on the
     training split and fit a logistic regression; records holdout accuracy."""
-    samples = samples.cache()
+    samples = materialize(samples, "direction_samples")
     total = samples.count()
     if total < min_samples:
-        samples.unpersist()
         raise NotEnoughSamples(f"{total} samples, need {min_samples}")
     mean, scale = X.fit_standardizer(samples)
     split = X.holdout_split(X.apply_standardizer(samples, mean, scale), seed)
     train = split.filter(F.col("split") == "train")
     weights = X.class_weights(train).select("label", F.col("weight").alias("w"))
-    train = (train.join(F.broadcast(weights), "label")
-             .select(array_to_vector("z").alias("zv"), F.col("label").cast("double").alias("label"), "w"))
+    # Two rows (one per label), so the broadcast is bounded; the training rows are written once so
+    # every optimizer pass reads files instead of re-planning the feature lineage.
+    train = materialize(train.join(F.broadcast(weights), "label")
+                        .select(F.col("z"), F.col("label").cast("double").alias("label"), "w"), "direction_train") \
+        .select(array_to_vector("z").alias("zv"), "label", "w")
     lr = LogisticRegression(featuresCol="zv", labelCol="label", weightCol="w", maxIter=max_iter, regParam=1e-4,
                             standardization=False)
     model = lr.fit(train)
     test = split.filter(F.col("split") == "test").select(array_to_vector("z").alias("zv"), "label")
     scored = model.transform(test)
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    samples.unpersist()
     return DirectionModel(mean, scale, model, float(acc) if acc is not None else None)
 
 
@@ -199,8 +200,8 @@ def sentiment_pipeline(max_iter: int = 50) -> Pipeline:
 
 def train_sentiment_model(labelled: DataFrame, max_iter: int = 50) -> PipelineModel:
     """Fit the sentiment pipeline on (text, label) rows; NULL text counts as ''."""
-    rows = labelled.select(F.coalesce(F.col("text"), F.lit("")).alias("text"),
-                           F.col("label").cast("double").alias("label_d"))
+    rows = materialize(labelled.select(F.coalesce(F.col("text"), F.lit("")).alias("text"),
+                                       F.col("label").cast("double").alias("label_d")), "sentiment_train")
     return sentiment_pipeline(max_iter).fit(rows)
 
 
