@@ -130,3 +130,23 @@ def test_nightly_batch_runs_every_step(spark, sf001):
         assert log[step]["status"] == "written", step
     halted = {r["step"]: r["status"] for r in nightly.nightly_run(spark, sf001).collect()}
     assert halted["llm_reports"] == "skipped" and halted["status_report"] == "written"
+
+
+def test_status_report_probes(spark, sf001):
+    import json
+    rows = nightly.nightly_status_report(spark, sf001).collect()
+    sections = {}
+    for r in rows:
+        sections.setdefault(r["section"], []).append((r["position"], json.loads(r["row_json"])))
+    assert len(sections) == 13
+    for name, items in sections.items():
+        assert sorted(p for p, _ in items) == list(range(1, len(items) + 1)), name
+    ticks = read_table(spark, sf001, "price_ticks").count()
+    assert sections["bronze_rows"][0][1]["rows"] == ticks
+    assert len(sections["daily_summary"]) == 5 and len(sections["sentiment_scores"]) == 10
+    assert len(sections["analyst_reports"]) == 6
+    assert all(len(item["report"]) <= 150 for _, item in sections["analyst_reports"])
+    newest = max(r["generated_at"] for r in read_table(spark, sf001, "analyst_reports").collect()
+                 if r["generated_at"] is not None)
+    first = dict(sections["analyst_reports"])[1]
+    assert first["generated_at"].startswith(newest.strftime("%Y-%m-%dT%H:%M"))
