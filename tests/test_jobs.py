@@ -150,3 +150,33 @@ def test_status_report_probes(spark, sf001):
                  if r["generated_at"] is not None)
     first = dict(sections["analyst_reports"])[1]
     assert first["generated_at"].startswith(newest.strftime("%Y-%m-%dT%H:%M"))
+
+
+def test_purge_rewrites_every_layer(spark, sf001):
+    import tempfile
+    from tidemark.plans import refine
+    from tidemark.sources.tables import read_current
+    out = tempfile.mkdtemp(prefix="purge-")
+    kept = refine.retention_purge(spark, sf001, output_dir=out)
+    run = Run(spark, sf001)
+    cutoff = run.as_of - dt.timedelta(days=3)
+    assert kept.filter(F.col("ingested_at") < F.lit(cutoff)).isEmpty()
+    silver = read_current(spark, out, "stock_prices_silver")
+    assert silver.filter(F.col("event_time") < F.lit(cutoff)).isEmpty() and not silver.isEmpty()
+    logs = read_current(spark, out, "sentiment_scores")
+    old = F.lit(run.as_of - dt.timedelta(days=30))
+    assert logs.filter(F.col("analyzed_at") < old).isEmpty()
+    assert read_current(spark, out, "price_predictions").filter(F.col("predicted_at") < old).isEmpty()
+
+
+def test_standardizer_and_forecast_errors_are_kept(spark, sf001):
+    import tempfile
+    from tidemark.operators.models import load_standardizer
+    from tidemark.plans import models
+    out = tempfile.mkdtemp(prefix="models-")
+    models.standardize_features(spark, sf001, output_dir=out)
+    meta = load_standardizer(os.path.join(out, "direction_standardizer"))
+    assert len(meta["mean"]) == 6 and len(meta["scale"]) == 6
+    forecasts = models.price_forecast_job(spark, sf001, output_dir=out)
+    errors = spark.read.parquet(os.path.join(out, "forecast_test_errors"))
+    assert errors.count() == forecasts.count()

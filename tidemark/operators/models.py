@@ -109,12 +109,11 @@ class DirectionModel:
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(os.path.join(path, "classifier"))
-        meta = {"mean": self.mean, "scale": self.scale, "holdout_accuracy": self.holdout_accuracy}
-        _write_text(path, "standardizer.json", json.dumps(meta))
+        save_standardizer(path, self.mean, self.scale, holdout_accuracy=self.holdout_accuracy)
 
     @classmethod
     def load(cls, path: str) -> "DirectionModel":
-        meta = json.loads(_read_text(path, "standardizer.json"))
+        meta = load_standardizer(path)
         return cls(meta["mean"], meta["scale"], LogisticRegressionModel.load(os.path.join(path, "classifier")),
                    meta.get("holdout_accuracy"))
 
@@ -131,6 +130,15 @@ class DirectionModel:
                 .drop("zv", "z", "rawPrediction", "probability", "prediction"))
 
 
+def save_standardizer(folder: str, mean: list[float], scale: list[float], **extra) -> None:
+    """Keep the feature mean and scale used for scoring (``standardizer.json``)."""
+    _write_text(folder, "standardizer.json", json.dumps({"mean": mean, "scale": scale, **extra}))
+
+
+def load_standardizer(folder: str) -> dict:
+    return json.loads(_read_text(folder, "standardizer.json"))
+
+
 def _write_text(folder: str, name: str, text: str) -> None:
     """Write a small text file next to a saved model (any Hadoop file system)."""
     from pyspark.sql import SparkSession

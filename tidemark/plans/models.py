@@ -59,8 +59,10 @@ def direction_features(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 
 def standardize_features(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """Direction features z-scored with the whole set's mean and population deviation."""
-    samples = materialize(_direction_samples(Run(spark, tables_dir, **kw)), "samples")
+    run = Run(spark, tables_dir, **kw)
+    samples = materialize(_direction_samples(run), "samples")
     mean, scale = X.fit_standardizer(samples)
+    MD.save_standardizer(os.path.join(run.output_dir, "direction_standardizer"), mean, scale)
     return X.apply_standardizer(samples, mean, scale).select("symbol", "event_time", "z", "label")
 
 
@@ -87,7 +89,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def price_forecast_job(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """Train one model per active symbol on its scaled history, forecast the next price,
-    log per-symbol test error and append the forecasts to the forecast log."""
+    log per-symbol test error (a ``forecast_test_errors`` log table plus a summary line) and
+    append the forecasts to the forecast log."""
     run = Run(spark, tables_dir, **kw)
     history = materialize(_history(run), "history")
     forecasts = materialize(MD.price_forecasts(history), "forecasts")
@@ -95,6 +98,8 @@ def price_forecast_job(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
                             F.max("test_mae").alias("worst"), F.max_by("symbol", "test_mae").alias("worst_symbol")).first()
     log.info("forecast test MAE over %s symbols: mean %s, worst %s (%s); per-symbol values are in test_mae",
              summary["n"], summary["mean"], summary["worst"], summary["worst_symbol"])
+    append_rows(forecasts.select("symbol", "test_mae", run.as_of_col.alias("predicted_at")), run.output_dir,
+                "forecast_test_errors")
     append_rows(forecasts.drop("test_mae").withColumn("predicted_at", run.as_of_col), run.output_dir,
                 "price_predictions")
     return forecasts
