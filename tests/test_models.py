@@ -110,6 +110,10 @@ def test_direction_model_needs_samples_and_learns(spark, sf001, tmp_path):
     model.save(str(tmp_path / "d"))
     again = MD.DirectionModel.load(str(tmp_path / "d"))
     assert again.mean == model.mean and again.scale == model.scale
+    feats = direction_features(spark, sf001).limit(50)
+    cols = ["symbol", "event_time", "prob_up", "prob_down", "predicted_dir"]
+    before, after = model.score(feats).select(cols), again.score(feats).select(cols)
+    assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
 
 
 def test_score_sentiment_rescores_only_new_headlines(spark, sf001):

@@ -9,6 +9,7 @@ from tidemark.functions.numeric import safe_sum
 from tidemark.operators import reshape as R
 from tidemark.plans.context import Run
 from tidemark.sources.schemas import TABLES
+from tidemark.sources.tables import hadoop_fs, table_path
 
 
 def union_score_logs(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
@@ -22,11 +23,10 @@ def register_tables(spark: SparkSession, tables_dir: str) -> list[str]:
     run = Run(spark, tables_dir)
     names = []
     for name in TABLES:
-        try:
+        fs, path = hadoop_fs(spark, table_path(tables_dir, name))
+        if fs.exists(path):
             run.tables[name].createOrReplaceTempView(name)
             names.append(name)
-        except Exception:
-            continue
     return names
 
 
