@@ -157,3 +157,11 @@ def test_direction_model_learns_a_planted_rule(spark):
     df = spark.createDataFrame(rows, "symbol string, event_time timestamp, features array<double>, label int")
     model = MD.train_direction_model(df)
     assert model.holdout_accuracy >= 0.9
+
+
+def test_newest_history_keeps_latest_rows(spark):
+    rows = [(i, "A", 10 + (i % 9), 1, i) for i in range(120)]
+    hist = X.training_history(silver(spark, rows), watch(spark, ["A"]), cap=100, min_rows=70, keep="newest")
+    got = sorted((r["seq"], r["price"]) for r in hist.collect())
+    assert [s for s, _ in got] == list(range(1, 101))
+    assert got[-1][1] == Decimal(10 + (119 % 9)) and got[0][1] == Decimal(10 + (20 % 9))

@@ -192,7 +192,9 @@ def nightly_run(spark: SparkSession, tables_dir: str, halt_on_failed_checks: boo
             F.col("price").alias("current_price"), "predicted_dir", "confidence", "prob_up", "prob_down",
             as_of.alias("predicted_at"))))
 
-        history = X.training_history(silver, t.watchlist)
+        # The nightly forecast trains on each symbol's newest capped history, so its current
+        # price is the latest tick; the standalone job keeps the oldest rows.
+        history = X.training_history(silver, t.watchlist, keep="newest")
         forecasts = MD.price_forecasts(history)
         f_max = forecast_log.agg(F.max("id")).first()[0] or 0
         new_fc = forecasts.select(
