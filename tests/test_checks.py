@@ -132,3 +132,12 @@ def test_explode_copies(spark):
     df = spark.createDataFrame([("a", 5), ("b", 0), ("c", 250)], "k string, n long")
     got = {r["k"]: r["count"] for r in C.explode_copies(df, "n", chunk=100).groupBy("k").count().collect()}
     assert got == {"a": 5, "c": 250}
+
+
+def test_not_null_share_bounds(spark):
+    rows = [(i, i if i < 5 else None, i if i < 9 else None) for i in range(10)]
+    df = spark.createDataFrame(rows, "id int, point_5 int, point_9 int")
+    assert C.check_not_null_share(df, "point_5", 0.5, 0.5).isEmpty()
+    assert C.check_not_null_share(df, "point_9", 0.9, 0.9).isEmpty()
+    assert C.check_not_null_share(df, "point_5", 0.51).count() == 1
+    assert C.check_not_null_share(df, "point_9", 0.0, 0.89).count() == 1

@@ -99,3 +99,29 @@ def test_surrogate_key_matches_md5(spark):
     nulls = rows.withColumn("symbol", F.lit(None).cast("string"))
     expected = hashlib.md5(b"_dbt_utils_surrogate_key_null_-2026-11-02").hexdigest()
     assert D.with_daily_key(nulls).first()["sk"] == expected
+
+
+def test_retention_keeps_the_cutoff_row_and_null_times(spark):
+    from tidemark.operators.ticks import apply_retention
+    as_of = dt.datetime(2026, 12, 1)
+    rows = spark.createDataFrame([(1, as_of - dt.timedelta(days=3)), (2, as_of - dt.timedelta(days=3, microseconds=1)),
+                                  (3, None)], "id int, ingested_at timestamp")
+    kept = apply_retention(rows, "ingested_at", 3, F.lit(as_of).cast("timestamp"))
+    assert sorted(r["id"] for r in kept.collect()) == [1, 3]
+
+
+def test_freshness_check_boundaries(spark):
+    from tidemark.plans.daily import mart_checks
+    as_of = dt.date(2026, 12, 1)
+
+    def recency(last_day):
+        rows = [] if last_day is None else [(1, "A", last_day, 10, 1, 1)]
+        fact = D.stock_performance(D.stage_daily(daily(spark, rows))) if rows else \
+            D.stock_performance(D.stage_daily(daily(spark, [(1, "A", D1, 10, 1, 1)]).limit(0)))
+        dim = D.symbol_stats(fact)
+        checks = {r["test"]: r["failures"] for r in mart_checks(fact, dim, fact, as_of).collect()}
+        return checks["fact_recency"]
+
+    assert recency(as_of - dt.timedelta(days=7)) == 0
+    assert recency(as_of - dt.timedelta(days=8)) == 1
+    assert recency(None) == 0
