@@ -221,3 +221,42 @@ def sentiment_probabilities(model: PipelineModel, df: DataFrame, text: Column) -
             .withColumn("prob_positive", prob[2])
             .withColumn("predicted", F.col("prediction").cast("int"))
             .drop("tokens", "tf", "rawPrediction", "probability", "prediction"))
+
+
+def rescore_headlines(model: PipelineModel, scores: DataFrame, learned: DataFrame, as_of: Column) -> DataFrame:
+    """Learned scores for the last day's lexicon-scored headlines not rescored yet.
+
+    Eligible: ``analyzed_at > as_of - 1 day`` and ``id`` not already a
+    ``sentiment_id`` in ``learned`` (an anti-join, so reruns add nothing).
+    Returns sentiment_id, symbol, headline, the label of the most probable
+    class, its probability and the three class scores (4 places).
+    """
+    done = learned.select(F.col("sentiment_id").alias("id")).filter(F.col("id").isNotNull())
+    eligible = (scores.filter(F.col("analyzed_at") > as_of - F.make_interval(days=F.lit(1)))
+                .join(done, "id", "left_anti"))
+    probs = sentiment_probabilities(model, eligible.select("id", "symbol", "headline"), F.col("headline"))
+    labels = F.array(*[F.lit(x) for x in LABELS])
+
+    def r(c):
+        return F.round(F.col(c), 4).cast("decimal(6,4)")
+
+    return probs.select(
+        F.col("id").alias("sentiment_id"), "symbol", "headline",
+        labels[F.col("predicted")].alias("nn_sentiment"),
+        F.round(F.greatest("prob_negative", "prob_neutral", "prob_positive"), 4).cast("decimal(6,4)")
+        .alias("nn_confidence"),
+        r("prob_negative").alias("score_negative"), r("prob_neutral").alias("score_neutral"),
+        r("prob_positive").alias("score_positive"))
+
+
+def direction_calls(model: DirectionModel, silver: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Up/down call for each active symbol's newest silver tick having price_change and ma5."""
+    active = watchlist.filter(F.col("is_active") == F.lit(True)).select("symbol")
+    usable = (silver.join(active, "symbol", "left_semi")
+              .filter(F.col("price_change").isNotNull() & F.col("ma5").isNotNull()))
+    newest = (usable.groupBy("symbol")
+              .agg(F.max_by(F.struct("price", "price_change", "pct_change", "ma5", "ma20", "volume"), "event_time")
+                   .alias("_r"))
+              .select("symbol", "_r.*"))
+    return model.score(X.feature_vector(newest)).select(
+        "symbol", F.col("price").alias("current_price"), "predicted_dir", "confidence", "prob_up", "prob_down")

@@ -121,18 +121,9 @@ def direction_model_job(spark: SparkSession, tables_dir: str, retrain: bool = Fa
     """Score each active symbol's newest usable tick with the direction model and append
     the calls to the direction log."""
     run = Run(spark, tables_dir, **kw)
-    all_silver = silver_seq(run)
-    model = direction_model(run, retrain, all_silver)
-    silver = all_silver.join(run.tables.watchlist.filter(F.col("is_active") == F.lit(True)).select("symbol"),
-                             "symbol", "left_semi")
-    usable = silver.filter(F.col("price_change").isNotNull() & F.col("ma5").isNotNull())
-    newest = (usable.groupBy("symbol")
-              .agg(F.max_by(F.struct("price", "price_change", "pct_change", "ma5", "ma20", "volume"), "event_time")
-                   .alias("_r"))
-              .select("symbol", "_r.*"))
-    scored = model.score(X.feature_vector(newest)).select(
-        "symbol", F.col("price").alias("current_price"), "predicted_dir", "confidence", "prob_up", "prob_down")
-    scored = materialize(scored, "direction_calls")
+    silver = silver_seq(run)
+    model = direction_model(run, retrain, silver)
+    scored = materialize(MD.direction_calls(model, silver, run.tables.watchlist), "direction_calls")
     append_rows(scored.withColumn("predicted_at", run.as_of_col), run.output_dir, "price_direction_predictions")
     return scored
 
@@ -159,27 +150,12 @@ def train_sentiment_classifier(spark: SparkSession, tables_dir: str, retrain: bo
 def score_sentiment(spark: SparkSession, tables_dir: str, retrain: bool = False, **kw) -> DataFrame:
     """Rescore the last day's lexicon-scored headlines not yet rescored; append them."""
     run = Run(spark, tables_dir, **kw)
-    scores, learned = run.tables.headline_scores, run.tables.learned_scores
-    done = learned.select(F.col("sentiment_id").alias("id")).filter(F.col("id").isNotNull())
+    learned = run.tables.learned_scores
     appended = os.path.join(run.output_dir, "sentiment_nn_scores")
     if _exists(spark, appended):
-        done = done.unionByName(spark.read.parquet(appended).select(F.col("sentiment_id").alias("id")))
-    eligible = (scores.filter(F.col("analyzed_at") > run.as_of_col - F.make_interval(days=F.lit(1)))
-                .join(done, "id", "left_anti"))
+        learned = learned.select("sentiment_id").unionByName(spark.read.parquet(appended).select("sentiment_id"))
     model = sentiment_model(run, retrain)
-    probs = MD.sentiment_probabilities(model, eligible.select("id", "symbol", "headline"), F.col("headline"))
-    labels = F.array(*[F.lit(x) for x in MD.LABELS])
-
-    def r(c):
-        return F.round(F.col(c), 4).cast("decimal(6,4)")
-
-    out = probs.select(
-        F.col("id").alias("sentiment_id"), "symbol", "headline",
-        labels[F.col("predicted")].alias("nn_sentiment"),
-        F.round(F.greatest("prob_negative", "prob_neutral", "prob_positive"), 4).cast("decimal(6,4)")
-        .alias("nn_confidence"),
-        r("prob_negative").alias("score_negative"), r("prob_neutral").alias("score_neutral"),
-        r("prob_positive").alias("score_positive"))
-    out = materialize(out, "learned_scores")
+    out = materialize(MD.rescore_headlines(model, run.tables.headline_scores, learned, run.as_of_col),
+                      "learned_scores")
     append_rows(out.withColumn("analyzed_at", run.as_of_col), run.output_dir, "sentiment_nn_scores")
     return out

@@ -96,6 +96,8 @@ def nightly_status_report(spark: SparkSession, tables_dir: str, **kw) -> DataFra
 
 
 class _Steps:
+    """Writes the nightly tables and keeps the step log (step, status, rows, seconds)."""
+
     def __init__(self, run: Run):
         self.run, self.rows = run, []
 
@@ -161,39 +163,17 @@ def nightly_run(spark: SparkSession, tables_dir: str, halt_on_failed_checks: boo
                                       as_of.alias("analyzed_at"))
         sentiment_log = steps.table("sentiment_scores", sentiment_log.unionByName(new_scores))
 
-        model = sentiment_model(run)
-        done = learned_log.select(F.col("sentiment_id").alias("id")).filter(F.col("id").isNotNull())
-        eligible = (sentiment_log.filter(F.col("analyzed_at") > as_of - F.make_interval(days=F.lit(1)))
-                    .join(done, "id", "left_anti"))
-        probs = MD.sentiment_probabilities(model, eligible.select("id", "symbol", "headline"), F.col("headline"))
-        labels = F.array(*[F.lit(x) for x in MD.LABELS])
+        rescored = MD.rescore_headlines(sentiment_model(run), sentiment_log, learned_log, as_of)
         nn_max = learned_log.agg(F.max("id")).first()[0] or 0
-        new_learned = probs.select(
-            (F.lit(nn_max + 1) + F.monotonically_increasing_id()).alias("id"), F.col("id").alias("sentiment_id"),
-            "symbol", "headline", labels[F.col("predicted")].alias("nn_sentiment"),
-            F.round(F.greatest("prob_negative", "prob_neutral", "prob_positive"), 4).cast("decimal(6,4)")
-            .alias("nn_confidence"),
-            F.round("prob_negative", 4).cast("decimal(6,4)").alias("score_negative"),
-            F.round("prob_neutral", 4).cast("decimal(6,4)").alias("score_neutral"),
-            F.round("prob_positive", 4).cast("decimal(6,4)").alias("score_positive"), as_of.alias("analyzed_at"))
+        new_learned = rescored.select((F.lit(nn_max + 1) + F.monotonically_increasing_id()).alias("id"), "*",
+                                      as_of.alias("analyzed_at"))
         learned_log = steps.table("sentiment_nn_scores", learned_log.unionByName(new_learned))
 
-        dmodel = direction_model(run, silver=silver)
-        usable = (silver.join(t.watchlist.filter(F.col("is_active") == F.lit(True)).select("symbol"), "symbol",
-                              "left_semi")
-                  .filter(F.col("price_change").isNotNull() & F.col("ma5").isNotNull()))
-        newest = (usable.groupBy("symbol")
-                  .agg(F.max_by(F.struct("price", "price_change", "pct_change", "ma5", "ma20", "volume"),
-                                "event_time").alias("_r")).select("symbol", "_r.*"))
-        calls = dmodel.score(X.feature_vector(newest))
+        calls = MD.direction_calls(direction_model(run, silver=silver), silver, t.watchlist)
         d_max = direction_log.agg(F.max("id")).first()[0] or 0
         direction_log = steps.table("price_direction_predictions", direction_log.unionByName(calls.select(
-            (F.lit(d_max + 1) + F.monotonically_increasing_id()).alias("id"), "symbol",
-            F.col("price").alias("current_price"), "predicted_dir", "confidence", "prob_up", "prob_down",
-            as_of.alias("predicted_at"))))
+            (F.lit(d_max + 1) + F.monotonically_increasing_id()).alias("id"), "*", as_of.alias("predicted_at"))))
 
-        # The nightly forecast trains on each symbol's newest capped history, so its current
-        # price is the latest tick; the standalone job keeps the oldest rows.
         history = X.training_history(silver, t.watchlist, keep="newest")
         forecasts = MD.price_forecasts(history)
         f_max = forecast_log.agg(F.max("id")).first()[0] or 0
