@@ -134,22 +134,25 @@ class MartCheckFailed(RuntimeError):
 
 
 def stock_performance_marts(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    """Rebuild the fact and dimension tables, run the mart tests, return the fact.
+    """Rebuild the fact and dimension tables, run the mart tests on what was written, return the fact.
 
     A failed test raises ``MartCheckFailed`` only when ``strict=True``;
     otherwise failures are logged, so reports over dirty history still build.
     """
     strict = kw.pop("strict", False)
     run = Run(spark, tables_dir, **kw)
-    fact, dim, checks = build_marts(run, run.tables.daily_summary)
-    write_version(fact, run.output_dir, "fct_stock_performance")
-    write_version(dim, run.output_dir, "dim_symbol_stats")
+    daily = run.tables.daily_summary
+    write_version(D.stock_performance(D.stage_daily(daily)), run.output_dir, "fct_stock_performance")
+    write_version(D.symbol_stats(daily), run.output_dir, "dim_symbol_stats")
+    fact = read_current(spark, run.output_dir, "fct_stock_performance")
+    dim = read_current(spark, run.output_dir, "dim_symbol_stats")
+    checks = mart_checks(fact, dim, daily, run.as_of.date())
     failed = [r["test"] for r in checks.filter(~F.col("passed")).collect()]
     if failed:
         log.warning("mart tests failed: %s", failed)
         if strict:
             raise MartCheckFailed(", ".join(failed))
-    return read_current(spark, run.output_dir, "fct_stock_performance")
+    return fact
 
 
 def mart_quality_checks(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
