@@ -146,10 +146,9 @@ def nightly_run(spark: SparkSession, tables_dir: str, halt_on_failed_checks: boo
         steps.note("daily_load", "empty")
     daily = steps.table("daily_stock_summary", loaded)
 
-    fact, dim, checks = PD.build_marts(run, daily)
-    fact = steps.table("fct_stock_performance", fact)
-    dim = steps.table("dim_symbol_stats", dim)
-    checks = steps.table("mart_checks", checks)
+    fact = steps.table("fct_stock_performance", D.stock_performance(D.stage_daily(daily)))
+    dim = steps.table("dim_symbol_stats", D.symbol_stats(daily))
+    checks = steps.table("mart_checks", PD.mart_checks(fact, dim, daily, run.as_of.date()))
     failed = [r["test"] for r in checks.filter(~F.col("passed")).collect()]
     halted = bool(failed) and halt_on_failed_checks
     steps.note("mart_checks", "failed: " + ",".join(failed) if failed else "passed")
