@@ -141,3 +141,17 @@ def test_not_null_share_bounds(spark):
     assert C.check_not_null_share(df, "point_9", 0.9, 0.9).isEmpty()
     assert C.check_not_null_share(df, "point_5", 0.51).count() == 1
     assert C.check_not_null_share(df, "point_9", 0.0, 0.89).count() == 1
+
+
+def test_sequential_dates_and_times(spark):
+    import datetime as dt
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3, 5, 6)]
+    df = spark.createDataFrame([("A", d) for d in days], "g string, d date")
+    got = [(r["d"], r["previous_d"]) for r in C.check_sequential(df, "d", ["g"]).collect()]
+    assert got == [(dt.date(2026, 1, 5), dt.date(2026, 1, 3))]
+    t0 = dt.datetime(2026, 1, 1, 10, 0)
+    times = [t0, t0 + dt.timedelta(hours=1), t0 + dt.timedelta(hours=3), t0 + dt.timedelta(hours=3, minutes=30)]
+    tf = spark.createDataFrame([("A", t) for t in times], "g string, t timestamp")
+    got = sorted((r["t"], r["previous_t"]) for r in C.check_sequential(tf, "t", ["g"], unit="hour").collect())
+    assert got == [(t0 + dt.timedelta(hours=3), t0 + dt.timedelta(hours=1)),
+                   (t0 + dt.timedelta(hours=3, minutes=30), t0 + dt.timedelta(hours=3))]

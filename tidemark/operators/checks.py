@@ -204,11 +204,16 @@ def check_unique_combination(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
 
 
-def check_sequential(df: DataFrame, column: str, by: list[str], step: int = 1) -> DataFrame:
+_UNIT_MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def check_sequential(df: DataFrame, column: str, by: list[str], step: int = 1, unit: str | None = None) -> DataFrame:
     """Values that are not the previous value + ``step`` within their group.
 
     Returns ``by``, the value and ``previous_<column>``; the first value of a
-    group is never flagged. Integer sequences only.
+    group is never flagged. Integers compare directly; dates and timestamps
+    compare in ``unit`` steps ('day' for dates; 'second', 'minute', 'hour' or
+    'day' for timestamps), counted from the epoch.
 
     The ordered scan is never done over a whole group. Distinct values are
     counted per key; a repeat flags each extra copy against itself. A gap can
@@ -216,6 +221,9 @@ def check_sequential(df: DataFrame, column: str, by: list[str], step: int = 1) -
     each gap start with the end of the run before it needs only the run
     boundaries, which are as few as the gaps.
     """
+    kind = dict(df.dtypes)[column]
+    if unit is not None or kind in ("date", "timestamp", "timestamp_ntz"):
+        return _check_sequential_times(df, column, by, step, unit or "day", kind)
     c = F.col(column)
     prev_name = f"previous_{column}"
     counts = df.groupBy(*by, column).agg(F.count(F.lit(1)).alias("_copies"))
@@ -235,3 +243,21 @@ def check_sequential(df: DataFrame, column: str, by: list[str], step: int = 1) -
     gaps = (bounds.filter((F.col("_kind") == 0) & F.col("_prev_end").isNotNull())
             .select(*by, F.col("_v").alias(column), F.col("_prev_end").alias(prev_name)))
     return gaps.unionByName(repeats)
+
+
+def _check_sequential_times(df: DataFrame, column: str, by: list[str], step: int, unit: str, kind: str) -> DataFrame:
+    """``check_sequential`` for dates (days since the epoch) and timestamps (microseconds)."""
+    if kind == "date":
+        if unit != "day":
+            raise ValueError("dates step in days")
+        as_int, int_step = F.unix_date(F.col(column)).cast("long"), step
+
+        def back(c):
+            return F.date_from_unix_date(c.cast("int"))
+    else:
+        as_int, int_step = F.unix_micros(F.col(column)), step * _UNIT_MICROS[unit]
+
+        def back(c):
+            return F.timestamp_micros(c)
+    flagged = check_sequential(df.select(*by, as_int.alias("_v")), "_v", by, int_step)
+    return flagged.select(*by, back(F.col("_v")).alias(column), back(F.col("previous__v")).alias(f"previous_{column}"))

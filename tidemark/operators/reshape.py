@@ -75,13 +75,25 @@ def matching_tables(spark: SparkSession, pattern: str = "%", exclude: str | None
 
 
 def union_matching_tables(spark: SparkSession, pattern: str = "%", exclude: str | None = None,
-                          database: str | None = None, **union_kw) -> DataFrame:
-    """The ``union_tables`` of every catalog table matching ``pattern``."""
-    names = matching_tables(spark, pattern, exclude, database)
-    if not names:
+                          database: str | None = None, database_pattern: str | None = None,
+                          **union_kw) -> DataFrame:
+    """The ``union_tables`` of every catalog table matching ``pattern``.
+
+    ``database_pattern`` (case-insensitive LIKE) searches every matching
+    database; the source column then holds ``database.table``.
+    """
+    if database_pattern is None:
+        names = matching_tables(spark, pattern, exclude, database)
+        prefix = f"{database}." if database else ""
+        found = {n: spark.table(prefix + n) for n in names}
+    else:
+        glob = database_pattern.lower().replace("%", "*").replace("_", "?")
+        databases = [d.name for d in spark.catalog.listDatabases() if fnmatch.fnmatchcase(d.name.lower(), glob)]
+        found = {f"{db}.{n}": spark.table(f"{db}.{n}")
+                 for db in sorted(databases) for n in matching_tables(spark, pattern, exclude, db)}
+    if not found:
         raise ValueError(f"no table matches {pattern!r}")
-    prefix = f"{database}." if database else ""
-    return union_tables({n: spark.table(prefix + n) for n in names}, **union_kw)
+    return union_tables(found, **union_kw)
 
 
 def deduplicate(df: DataFrame, partition_by: list[str], order_by: list[Column], salt_buckets: int = 16) -> DataFrame:
