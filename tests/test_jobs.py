@@ -88,6 +88,7 @@ def test_report_generation_keeps_failures_as_rows(spark, sf001):
     prompts = RP.report_prompts(reports.context_of(run))
     failing = sorted(r["symbol"] for r in prompts.select("symbol").collect())[0]
 
+    # A made-up text generator that times out for one symbol and answers the rest.
     class Flaky:
         name = "flaky-test-writer"
 
