@@ -1,11 +1,12 @@
 """Learned models: per-symbol price forecasts, the direction classifier and the
 headline sentiment classifier.
 
-* Price forecasts train one small model per symbol inside ``applyInPandas``.
-  Each group is a symbol's capped history (at most 4,000 rows), so a task's
-  memory is bounded whatever the table size. The model is a ridge-regularised
-  linear autoregression over the last 20 scaled prices, fitted in closed form
-  (deterministic, so runs are reproducible).
+* Price forecasts train one small model per symbol inside ``applyInPandas``
+  on the symbol's training windows (bounded by the 4,000-row history cap), and
+  return the weights as rows; test error and forecasts are array expressions
+  in the JVM. The model is a ridge-regularised linear autoregression over the
+  last 20 scaled prices, fitted in closed form (deterministic, so runs are
+  reproducible).
 * The direction classifier is one MLlib logistic regression over all symbols,
   with class weights to balance up and down labels.
 * The sentiment classifier is an MLlib pipeline: Unicode-space tokens, a
@@ -23,15 +24,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import features as X
 from tidemark.session import ship_package
 from tidemark.sources.tables import hadoop_fs, materialize
 
-FORECAST_SCHEMA = ("symbol string, current_price double, predicted_scaled double, p_min double, p_max double, "
-                   "test_mae double, samples int")
+MODEL_SCHEMA = "symbol string, coef array<double>, intercept double, train_samples int"
 
 
 def _fit_ridge(windows: np.ndarray, targets: np.ndarray, alpha: float) -> np.ndarray:
@@ -41,54 +41,70 @@ def _fit_ridge(windows: np.ndarray, targets: np.ndarray, alpha: float) -> np.nda
     return np.linalg.solve(design.T @ design + penalty, design.T @ targets)
 
 
-def _predict(coef: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    return windows @ coef[:-1] + coef[-1]
+def fit_symbol(pdf: pd.DataFrame, alpha: float = 1e-3) -> pd.DataFrame:
+    """Ridge-regularised linear autoregression on one symbol's training windows."""
+    windows = np.stack(pdf["window"].to_numpy()).astype(float)
+    coef = _fit_ridge(windows, pdf["target"].to_numpy(dtype=float), alpha)
+    return pd.DataFrame([{"symbol": pdf["symbol"].iloc[0], "coef": coef[:-1].tolist(),
+                          "intercept": float(coef[-1]), "train_samples": int(len(pdf))}])
 
 
-def forecast_symbol(pdf: pd.DataFrame, window: int = X.WINDOW, train_fraction: float = 0.8,
-                    alpha: float = 1e-3) -> pd.DataFrame:
-    """Fit one symbol's model on its scaled history and forecast the next scaled price.
+def fit_price_models(split_sequences: DataFrame) -> DataFrame:
+    """One model per symbol from its 'train' samples: coefficients and intercept as rows.
 
-    Samples are all ``window``-long runs with the next value as target; the first
-    floor(train_fraction x m) train and the rest measure the test error.
+    Each group is one symbol's training windows, bounded by the history cap
+    (at most 4,000 rows), so a task's memory does not grow with the table.
     """
-    pdf = pdf.sort_values("seq")
-    values = pdf["scaled"].to_numpy(dtype=float)
-    n = len(values)
-    m = n - window
-    idx = np.arange(window)[None, :] + np.arange(m)[:, None]
-    windows, targets = values[idx], values[window:]
-    cut = int(np.floor(train_fraction * m))
-    coef = _fit_ridge(windows[:cut], targets[:cut], alpha)
-    test = windows[cut:]
-    mae = float(np.mean(np.abs(_predict(coef, test) - targets[cut:]))) if len(test) else float("nan")
-    next_scaled = float(_predict(coef, values[-window:][None, :])[0])
-    next_scaled = min(max(next_scaled, -1.0), 2.0)  # stay within one range of the history
-    return pd.DataFrame([{
-        "symbol": pdf["symbol"].iloc[0], "current_price": float(pdf["price"].iloc[-1]),
-        "predicted_scaled": next_scaled, "p_min": float(pdf["p_min"].iloc[0]), "p_max": float(pdf["p_max"].iloc[0]),
-        "test_mae": mae, "samples": int(m)}])
+    ship_package(split_sequences.sparkSession)
+
+    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
+        return fit_symbol(pdf)
+
+    train = split_sequences.filter(F.col("split") == "train").select("symbol", "window", "target")
+    return train.groupBy("symbol").applyInPandas(fit_one, MODEL_SCHEMA)
+
+
+def predict_scaled(window: Column, coef: Column, intercept: Column) -> Column:
+    """Model output for a window: intercept + sum(window_i * coef_i), in the JVM."""
+    products = F.zip_with(window, coef, lambda x, w: x * w)
+    return F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v) + intercept
+
+
+def forecast_mae(split_sequences: DataFrame, models: DataFrame) -> DataFrame:
+    """Per symbol: mean absolute error on its 'test' samples, in scaled units."""
+    test = split_sequences.filter(F.col("split") == "test").join(models, "symbol")
+    err = F.abs(predict_scaled(F.col("window"), F.col("coef"), F.col("intercept")) - F.col("target"))
+    return test.groupBy("symbol").agg(F.avg(err).alias("test_mae"))
 
 
 def price_forecasts(history: DataFrame) -> DataFrame:
     """One next-price forecast per symbol of a capped training history.
 
-    Returns symbol, current_price, predicted_price, predicted_change,
-    predicted_direction, model_type and test_mae. ``model_type`` keeps the label
-    the forecast log uses for this model slot.
+    Prices are scaled per symbol, cut into 20-value windows and split 80/20 in
+    time order; one model per symbol is fitted on the train split. The test
+    error and the forecast from the last 20 scaled prices are computed with
+    array expressions; the forecast stays within one price range of the history
+    and is unscaled and rounded half up to 4 places. Returns symbol,
+    current_price, predicted_price, predicted_change, predicted_direction,
+    model_type and test_mae. ``model_type`` keeps the label the forecast log
+    uses for this model slot.
     """
-    scaled = X.minmax_scale(history).join(history.select("symbol", "seq", "price"), ["symbol", "seq"])
-    inputs = scaled.select("symbol", "seq", "scaled", F.col("price").cast("double").alias("price"),
-                           F.col("p_min").cast("double").alias("p_min"), F.col("p_max").cast("double").alias("p_max"))
-
-    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        return forecast_symbol(pdf)
-
-    ship_package(history.sparkSession)
-    raw = inputs.groupBy("symbol").applyInPandas(fit_one, FORECAST_SCHEMA)
-    current = F.col("current_price").cast("decimal(12,4)")
-    predicted = F.round(X.unscale(F.col("predicted_scaled"), F.col("p_min"), F.col("p_max")), 4).cast("decimal(12,4)")
-    return (raw.select("symbol", current.alias("current_price"), predicted.alias("predicted_price"), "test_mae")
+    scaled = X.minmax_scale(history)
+    split = X.chronological_split(X.price_sequences(scaled))
+    models = fit_price_models(split)
+    last = Window.partitionBy("symbol").orderBy("seq")
+    latest = (scaled.join(history.select("symbol", "seq", "price"), ["symbol", "seq"])
+              .withColumn("_window", F.collect_list("scaled").over(last.rowsBetween(-(X.WINDOW - 1), 0)))
+              .withColumn("_n", F.max("seq").over(Window.partitionBy("symbol")))
+              .filter(F.col("seq") == F.col("_n"))
+              .select("symbol", F.col("price").alias("current_price"), "p_min", "p_max", "_window"))
+    raw = predict_scaled(F.col("_window"), F.col("coef"), F.col("intercept"))
+    bounded = F.least(F.greatest(raw, F.lit(-1.0)), F.lit(2.0))
+    predicted = F.round(X.unscale(bounded, F.col("p_min").cast("double"), F.col("p_max").cast("double")), 4) \
+        .cast("decimal(12,4)")
+    current = F.col("current_price")
+    return (latest.join(models, "symbol").join(forecast_mae(split, models), "symbol", "left")
+            .select("symbol", current.alias("current_price"), predicted.alias("predicted_price"), "test_mae")
             .withColumn("predicted_change",
                         F.round((F.col("predicted_price") - F.col("current_price")) * 100 / F.col("current_price"), 4)
                         .cast("decimal(8,4)"))
