@@ -77,7 +77,12 @@ def forecast_mae(split_sequences: DataFrame, models: DataFrame) -> DataFrame:
     return test.groupBy("symbol").agg(F.avg(err).alias("test_mae"))
 
 
-def price_forecasts(history: DataFrame) -> DataFrame:
+def split_sequences(history: DataFrame) -> DataFrame:
+    """Scaled 20-value windows of a capped history with their train/test split."""
+    return X.chronological_split(X.price_sequences(X.minmax_scale(history)))
+
+
+def price_forecasts(history: DataFrame, models: DataFrame | None = None) -> DataFrame:
     """One next-price forecast per symbol of a capped training history.
 
     Prices are scaled per symbol, cut into 20-value windows and split 80/20 in
@@ -87,11 +92,13 @@ def price_forecasts(history: DataFrame) -> DataFrame:
     and is unscaled and rounded half up to 4 places. Returns symbol,
     current_price, predicted_price, predicted_change, predicted_direction,
     model_type and test_mae. ``model_type`` keeps the label the forecast log
-    uses for this model slot.
+    uses for this model slot. Pass ``models`` (from ``fit_price_models``) to
+    reuse fitted weights.
     """
     scaled = X.minmax_scale(history)
     split = X.chronological_split(X.price_sequences(scaled))
-    models = fit_price_models(split)
+    if models is None:
+        models = fit_price_models(split)
     last = Window.partitionBy("symbol").orderBy("seq")
     latest = (scaled.join(history.select("symbol", "seq", "price"), ["symbol", "seq"])
               .withColumn("_window", F.collect_list("scaled").over(last.rowsBetween(-(X.WINDOW - 1), 0)))
