@@ -57,9 +57,8 @@ def union_tables(named: dict[str, DataFrame], include: list[str] | None = None,
     return out
 
 
-def matching_tables(spark: SparkSession, pattern: str = "%", exclude: str | None = None,
-                    database: str | None = None) -> list[str]:
-    """Catalog tables and views whose names match a case-insensitive SQL LIKE pattern.
+def match_names(names: list[str], pattern: str = "%", exclude: str | None = None) -> list[str]:
+    """Names matching a case-insensitive SQL LIKE pattern and not ``exclude``, sorted.
 
     ``%`` matches any run of characters and ``_`` one character, so a prefix
     search is ``'prefix%'``.
@@ -67,13 +66,18 @@ def matching_tables(spark: SparkSession, pattern: str = "%", exclude: str | None
     def to_glob(p: str) -> str:
         return p.lower().replace("*", "[*]").replace("?", "[?]").replace("%", "*").replace("_", "?")
 
-    names = [t.name for t in spark.catalog.listTables(database)]
     keep = [n for n in names if fnmatch.fnmatchcase(n.lower(), to_glob(pattern))]
     if exclude:
         keep = [n for n in keep if not fnmatch.fnmatchcase(n.lower(), to_glob(exclude))]
     return sorted(keep)
 
 
+def matching_tables(spark: SparkSession, pattern: str = "%", exclude: str | None = None,
+                    database: str | None = None) -> list[str]:
+    """Catalog tables and views whose names match a case-insensitive SQL LIKE pattern."""
+    return match_names([t.name for t in spark.catalog.listTables(database)], pattern, exclude)
+
+
 def union_matching_tables(spark: SparkSession, pattern: str = "%", exclude: str | None = None,
                           database: str | None = None, database_pattern: str | None = None,
                           **union_kw) -> DataFrame:

@@ -18,22 +18,25 @@ def union_score_logs(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return R.union_tables({"headline_scores": t.headline_scores, "learned_scores": t.learned_scores})
 
 
-def register_tables(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Register every stored table as a temporary view named after it."""
+def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The tables stored in ``tables_dir`` (the folder is the catalog), by name."""
     run = Run(spark, tables_dir)
-    names = []
+    found = {}
     for name in TABLES:
         fs, path = hadoop_fs(spark, table_path(tables_dir, name))
         if fs.exists(path):
-            run.tables[name].createOrReplaceTempView(name)
-            names.append(name)
-    return names
+            found[name] = run.tables[name]
+    return found
 
 
-def union_matching_tables(spark: SparkSession, tables_dir: str, pattern: str = "%_scores", **kw) -> DataFrame:
+def union_matching_tables(spark: SparkSession, tables_dir: str, pattern: str = "%_scores",
+                          exclude: str | None = None, **kw) -> DataFrame:
     """Union of the stored tables whose names match ``pattern`` (case-insensitive LIKE)."""
-    register_tables(spark, tables_dir)
-    return R.union_matching_tables(spark, pattern)
+    tables = stored_tables(spark, tables_dir)
+    names = R.match_names(list(tables), pattern, exclude)
+    if not names:
+        raise ValueError(f"no table matches {pattern!r}")
+    return R.union_tables({n: tables[n] for n in names})
 
 
 def dedup_bars(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
