@@ -2,9 +2,9 @@
 headline sentiment classifier.
 
 * Price forecasts train one small model per symbol inside ``applyInPandas``
-  on the symbol's training windows (bounded by the 4,000-row history cap), and
-  return the weights as rows; test error and forecasts are array expressions
-  in the JVM. The model is a ridge-regularised linear autoregression over the
+  on the symbol's scaled history (bounded by the 4,000-row history cap) and
+  return the weights and test error as rows; the forecast itself is an array
+  expression in the JVM. The model is a ridge-regularised linear autoregression over the
   last 20 scaled prices, fitted in closed form (deterministic, so runs are
   reproducible).
 * The direction classifier is one MLlib logistic regression over all symbols,
@@ -31,7 +31,7 @@ from tidemark.operators import features as X
 from tidemark.session import ship_package
 from tidemark.sources.tables import hadoop_fs, materialize
 
-MODEL_SCHEMA = "symbol string, coef array<double>, intercept double, train_samples int"
+MODEL_SCHEMA = "symbol string, coef array<double>, intercept double, train_samples int, test_mae double"
 
 
 def _fit_ridge(windows: np.ndarray, targets: np.ndarray, alpha: float) -> np.ndarray:
@@ -41,27 +41,39 @@ def _fit_ridge(windows: np.ndarray, targets: np.ndarray, alpha: float) -> np.nda
     return np.linalg.solve(design.T @ design + penalty, design.T @ targets)
 
 
-def fit_symbol(pdf: pd.DataFrame, alpha: float = 1e-3) -> pd.DataFrame:
-    """Ridge-regularised linear autoregression on one symbol's training windows."""
-    windows = np.stack(pdf["window"].to_numpy()).astype(float)
-    coef = _fit_ridge(windows, pdf["target"].to_numpy(dtype=float), alpha)
-    return pd.DataFrame([{"symbol": pdf["symbol"].iloc[0], "coef": coef[:-1].tolist(),
-                          "intercept": float(coef[-1]), "train_samples": int(len(pdf))}])
+def fit_symbol(pdf: pd.DataFrame, window: int = X.WINDOW, train_fraction: float = 0.8,
+               alpha: float = 1e-3) -> pd.DataFrame:
+    """Fit one symbol's model on its scaled series and measure it on the test split.
 
-
-def fit_price_models(split_sequences: DataFrame) -> DataFrame:
-    """One model per symbol from its 'train' samples: coefficients and intercept as rows.
-
-    Each group is one symbol's training windows, bounded by the history cap
-    (at most 4,000 rows), so a task's memory does not grow with the table.
+    Samples are every ``window``-long run of scaled prices with the next value
+    as target (as ``price_sequences`` cuts them); the first
+    floor(train_fraction x m) samples train (as ``chronological_split``), the
+    rest give the mean absolute test error in scaled units.
     """
-    ship_package(split_sequences.sparkSession)
+    values = pdf.sort_values("seq")["scaled"].to_numpy(dtype=float)
+    m = len(values) - window
+    idx = np.arange(window)[None, :] + np.arange(m)[:, None]
+    windows, targets = values[idx], values[window:]
+    cut = int(np.floor(train_fraction * m))
+    coef = _fit_ridge(windows[:cut], targets[:cut], alpha)
+    test = windows[cut:] @ coef[:-1] + coef[-1]
+    mae = float(np.mean(np.abs(test - targets[cut:]))) if m > cut else float("nan")
+    return pd.DataFrame([{"symbol": pdf["symbol"].iloc[0], "coef": coef[:-1].tolist(), "intercept": float(coef[-1]),
+                          "train_samples": cut, "test_mae": mae}])
+
+
+def fit_price_models(scaled: DataFrame) -> DataFrame:
+    """One model per symbol from its scaled history: weights as rows, with the test error.
+
+    Each group is one symbol's capped history (at most 4,000 scaled values),
+    so a task's memory does not grow with the table.
+    """
+    ship_package(scaled.sparkSession)
 
     def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
         return fit_symbol(pdf)
 
-    train = split_sequences.filter(F.col("split") == "train").select("symbol", "window", "target")
-    return train.groupBy("symbol").applyInPandas(fit_one, MODEL_SCHEMA)
+    return scaled.select("symbol", "seq", "scaled").groupBy("symbol").applyInPandas(fit_one, MODEL_SCHEMA)
 
 
 def predict_scaled(window: Column, coef: Column, intercept: Column) -> Column:
@@ -70,35 +82,20 @@ def predict_scaled(window: Column, coef: Column, intercept: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v) + intercept
 
 
-def forecast_mae(split_sequences: DataFrame, models: DataFrame) -> DataFrame:
-    """Per symbol: mean absolute error on its 'test' samples, in scaled units."""
-    test = split_sequences.filter(F.col("split") == "test").join(models, "symbol")
-    err = F.abs(predict_scaled(F.col("window"), F.col("coef"), F.col("intercept")) - F.col("target"))
-    return test.groupBy("symbol").agg(F.avg(err).alias("test_mae"))
-
-
-def split_sequences(history: DataFrame) -> DataFrame:
-    """Scaled 20-value windows of a capped history with their train/test split."""
-    return X.chronological_split(X.price_sequences(X.minmax_scale(history)))
-
-
 def price_forecasts(history: DataFrame, models: DataFrame | None = None) -> DataFrame:
     """One next-price forecast per symbol of a capped training history.
 
-    Prices are scaled per symbol, cut into 20-value windows and split 80/20 in
-    time order; one model per symbol is fitted on the train split. The test
-    error and the forecast from the last 20 scaled prices are computed with
-    array expressions; the forecast stays within one price range of the history
-    and is unscaled and rounded half up to 4 places. Returns symbol,
-    current_price, predicted_price, predicted_change, predicted_direction,
-    model_type and test_mae. ``model_type`` keeps the label the forecast log
-    uses for this model slot. Pass ``models`` (from ``fit_price_models``) to
-    reuse fitted weights.
+    Prices are scaled per symbol; one model per symbol is fitted (or taken from
+    ``models``, the output of ``fit_price_models``). The forecast from the last
+    20 scaled prices is an array expression; it stays within one price range of
+    the history and is unscaled and rounded half up to 4 places. Returns
+    symbol, current_price, predicted_price, predicted_change,
+    predicted_direction, model_type and test_mae. ``model_type`` keeps the
+    label the forecast log uses for this model slot.
     """
     scaled = X.minmax_scale(history)
-    split = X.chronological_split(X.price_sequences(scaled))
     if models is None:
-        models = fit_price_models(split)
+        models = fit_price_models(scaled)
     last = Window.partitionBy("symbol").orderBy("seq")
     latest = (scaled.join(history.select("symbol", "seq", "price"), ["symbol", "seq"])
               .withColumn("_window", F.collect_list("scaled").over(last.rowsBetween(-(X.WINDOW - 1), 0)))
@@ -109,9 +106,8 @@ def price_forecasts(history: DataFrame, models: DataFrame | None = None) -> Data
     bounded = F.least(F.greatest(raw, F.lit(-1.0)), F.lit(2.0))
     predicted = F.round(X.unscale(bounded, F.col("p_min").cast("double"), F.col("p_max").cast("double")), 4) \
         .cast("decimal(12,4)")
-    current = F.col("current_price")
-    return (latest.join(models, "symbol").join(forecast_mae(split, models), "symbol", "left")
-            .select("symbol", current.alias("current_price"), predicted.alias("predicted_price"), "test_mae")
+    return (latest.join(models, "symbol")
+            .select("symbol", "current_price", predicted.alias("predicted_price"), "test_mae")
             .withColumn("predicted_change",
                         F.round((F.col("predicted_price") - F.col("current_price")) * 100 / F.col("current_price"), 4)
                         .cast("decimal(8,4)"))

@@ -93,7 +93,7 @@ def price_forecast_job(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     append the forecasts to the forecast log."""
     run = Run(spark, tables_dir, **kw)
     history = materialize(_history(run), "history")
-    models = materialize(MD.fit_price_models(MD.split_sequences(history)), "price_models")
+    models = materialize(MD.fit_price_models(X.minmax_scale(history)), "price_models")
     forecasts = materialize(MD.price_forecasts(history, models), "forecasts")
     append_rows(models.withColumn("trained_at", run.as_of_col), run.output_dir, "price_models")
     summary = forecasts.agg(F.count(F.lit(1)).alias("n"), F.avg("test_mae").alias("mean"),
