@@ -88,3 +88,24 @@ def test_safe_arithmetic_and_distance(spark):
     geo = spark.createDataFrame([(48.864716, 2.349014, 52.379189, 4.899431)], "a double, b double, c double, d double")
     km = geo.select(haversine_distance(F.col("a"), F.col("b"), F.col("c"), F.col("d"), "km")).first()[0]
     assert round(km) == 430
+
+
+def test_column_values_by_value_and_recency_threshold(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("b",), (None,)], "v string")
+    got = [(r["v"], r["position"]) for r in R.column_values(df, "v", order_by="value").orderBy("position").collect()]
+    assert got == [("a", 1), ("b", 2), (None, 3)]
+    from tidemark.operators.checks import recency_threshold
+    base = F.lit(dt.datetime(2026, 12, 1)).cast("timestamp")
+    row = spark.range(1).select(recency_threshold(base, 2, "week").alias("w"),
+                                recency_threshold(base, 3, "hour").alias("h")).first()
+    assert row["w"] == dt.datetime(2026, 11, 17) and row["h"] == dt.datetime(2026, 11, 30, 21)
+
+
+def test_append_results_stamps_ids_and_time(spark, tmp_path):
+    from tidemark.sources.tables import append_results
+    rows = spark.createDataFrame([("A",), ("B",)], "symbol string")
+    path = append_results(rows, str(tmp_path), "log", F.lit(dt.datetime(2026, 12, 1)), 100, "generated_at", "m1")
+    out = spark.read.parquet(path).collect()
+    assert sorted(r["symbol"] for r in out) == ["A", "B"]
+    assert len({r["id"] for r in out}) == 2 and min(r["id"] for r in out) >= 100
+    assert {r["model"] for r in out} == {"m1"} and {r["generated_at"] for r in out} == {dt.datetime(2026, 12, 1)}

@@ -191,6 +191,16 @@ def check_not_null_share(df: DataFrame, column: str, at_least: float, at_most: f
     return agg.filter((F.col("share") < at_least) | (F.col("share") > at_most))
 
 
+def recency_threshold(as_of: Column, n: int, unit: str = "day") -> Column:
+    """``as_of`` minus ``n`` units ('minute', 'hour', 'day', 'week', 'month' or 'year')."""
+    if unit == "week":
+        n, unit = n * 7, "day"
+    parts = {"minute": "mins", "hour": "hours", "day": "days", "month": "months", "year": "years"}
+    if unit not in parts:
+        raise ValueError(f"unknown unit {unit!r}")
+    return as_of - F.make_interval(**{parts[unit]: F.lit(n)})
+
+
 def check_recency(df: DataFrame, field: str, threshold: Column, by: list[str] | None = None,
                   name: str = "last_value") -> DataFrame:
     """Groups whose newest ``field`` is older than ``threshold``."""

@@ -167,15 +167,21 @@ def number_series(spark: SparkSession, n: int, name: str = "generated_number") -
 
 
 def column_values(df: DataFrame, column: str, max_records: int | None = None,
-                  where: Column | None = None) -> DataFrame:
-    """Distinct values of ``column`` with their row counts, most frequent first.
+                  where: Column | None = None, order_by: str = "frequency") -> DataFrame:
+    """Distinct values of ``column`` with their row counts and a 1-based ``position``.
 
-    Ties go to the value in ascending order, NULL last; ``position`` is the
-    1-based rank. NULL is one value.
+    ``order_by='frequency'`` lists the most frequent first (ties by value,
+    NULL last); ``'value'`` lists values in ascending order, NULL last. NULL is
+    one value.
     """
     src = df if where is None else df.filter(where)
     counts = src.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    order = [F.col("rows").desc(), F.col(column).asc_nulls_last()]
+    if order_by == "frequency":
+        order = [F.col("rows").desc(), F.col(column).asc_nulls_last()]
+    elif order_by == "value":
+        order = [F.col(column).asc_nulls_last()]
+    else:
+        raise ValueError("order_by must be 'frequency' or 'value'")
     if max_records is not None:
         limited = counts.orderBy(*order).limit(max_records)
         return limited.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))

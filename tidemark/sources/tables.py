@@ -96,6 +96,19 @@ def read_current(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def append_results(df: DataFrame, base: str, name: str, as_of, first_id: int, time_column: str,
+                   model: str | None = None) -> str:
+    """Append result rows to a log, stamping unique ``id`` values from ``first_id``, the run
+    time in ``time_column`` and, when given, a ``model`` tag; creates the log if absent."""
+    from pyspark.sql import functions as F
+
+    stamped = df.select((F.lit(first_id) + F.monotonically_increasing_id()).alias("id"), "*",
+                        as_of.cast("timestamp").alias(time_column))
+    if model is not None:
+        stamped = stamped.withColumn("model", F.lit(model))
+    return append_rows(stamped, base, name)
+
+
 def append_rows(df: DataFrame, base: str, name: str) -> str:
     """Append rows to a result log stored under ``base/name`` and return its path."""
     path = os.path.join(base, name)
