@@ -17,7 +17,7 @@ def jobs():
     out = []
     for m in MODULES:
         mod = importlib.import_module(f"tidemark.plans.{m}")
-        for name in ("symbol_snapshot", "stage_ticks", "approx_daily_price_quantiles", "daily_bars",
+        for name in ("symbol_snapshot", "stage_ticks", "hourly_activity", "approx_daily_price_quantiles", "daily_bars",
                      "validate_daily_rows", "stage_daily", "symbol_stats", "mart_quality_checks",
                      "best_worst_movers", "daily_movers", "missing_trading_days", "check_bar_overlaps",
                      "check_offset_sequence", "check_score_rowcounts", "check_fewer_forecasts_than_ticks",
