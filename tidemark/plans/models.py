@@ -14,7 +14,7 @@ from tidemark.operators import features as X
 from tidemark.operators import models as MD
 from tidemark.plans.context import Run
 from tidemark.session import workspace
-from tidemark.sources.tables import append_rows, hadoop_fs, materialize
+from tidemark.sources.tables import append_results, append_rows, hadoop_fs, materialize
 
 log = logging.getLogger(__name__)
 
@@ -102,8 +102,14 @@ def price_forecast_job(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
              summary["n"], summary["mean"], summary["worst"], summary["worst_symbol"])
     append_rows(forecasts.select("symbol", "test_mae", run.as_of_col.alias("predicted_at")), run.output_dir,
                 "forecast_test_errors")
-    append_rows(forecasts.drop("test_mae").withColumn("predicted_at", run.as_of_col), run.output_dir,
-                "price_predictions")
+    first_id = (run.tables.price_forecasts.agg(F.max("id")).first()[0] or 0) + 1
+    log_schema = run.tables.price_forecasts.schema
+    pending = [F.lit(None).cast(log_schema[c].dataType).alias(c)
+               for c in ("actual_price", "actual_direction", "price_error", "direction_correct")]
+    append_results(forecasts.select("symbol", "current_price", "predicted_price", "predicted_change",
+                                    "predicted_direction", *pending, "model_type",
+                                    F.lit(None).cast("timestamp").alias("evaluated_at")),
+                   run.output_dir, "price_predictions", run.as_of_col, first_id, "predicted_at")
     return forecasts
 
 
@@ -126,7 +132,8 @@ def direction_model_job(spark: SparkSession, tables_dir: str, retrain: bool = Fa
     silver = silver_seq(run)
     model = direction_model(run, retrain, silver)
     scored = materialize(MD.direction_calls(model, silver, run.tables.watchlist), "direction_calls")
-    append_rows(scored.withColumn("predicted_at", run.as_of_col), run.output_dir, "price_direction_predictions")
+    first_id = (run.tables.direction_calls.agg(F.max("id")).first()[0] or 0) + 1
+    append_results(scored, run.output_dir, "price_direction_predictions", run.as_of_col, first_id, "predicted_at")
     return scored
 
 
@@ -159,5 +166,6 @@ def score_sentiment(spark: SparkSession, tables_dir: str, retrain: bool = False,
     model = sentiment_model(run, retrain)
     out = materialize(MD.rescore_headlines(model, run.tables.headline_scores, learned, run.as_of_col),
                       "learned_scores")
-    append_rows(out.withColumn("analyzed_at", run.as_of_col), run.output_dir, "sentiment_nn_scores")
+    first_id = (run.tables.learned_scores.agg(F.max("id")).first()[0] or 0) + 1
+    append_results(out, run.output_dir, "sentiment_nn_scores", run.as_of_col, first_id, "analyzed_at")
     return out
