@@ -109,3 +109,10 @@ def test_append_results_stamps_ids_and_time(spark, tmp_path):
     assert sorted(r["symbol"] for r in out) == ["A", "B"]
     assert len({r["id"] for r in out}) == 2 and min(r["id"] for r in out) >= 100
     assert {r["model"] for r in out} == {"m1"} and {r["generated_at"] for r in out} == {dt.datetime(2026, 12, 1)}
+
+
+def test_date_spine_weeks_and_months(spark):
+    weeks = [r[0] for r in R.date_spine(spark, dt.date(2026, 1, 1), dt.date(2026, 1, 20), "week").collect()]
+    assert weeks == [dt.date(2026, 1, 1), dt.date(2026, 1, 8), dt.date(2026, 1, 15)]
+    months = [r[0] for r in R.date_spine(spark, dt.date(2026, 1, 15), dt.date(2026, 4, 1), "month").collect()]
+    assert months == [dt.date(2026, 1, 15), dt.date(2026, 2, 15), dt.date(2026, 3, 15)]
