@@ -116,3 +116,12 @@ def test_date_spine_weeks_and_months(spark):
     assert weeks == [dt.date(2026, 1, 1), dt.date(2026, 1, 8), dt.date(2026, 1, 15)]
     months = [r[0] for r in R.date_spine(spark, dt.date(2026, 1, 15), dt.date(2026, 4, 1), "month").collect()]
     assert months == [dt.date(2026, 1, 15), dt.date(2026, 2, 15), dt.date(2026, 3, 15)]
+
+
+def test_union_casts_exclude_and_filter(spark):
+    a = spark.createDataFrame([(1, "x", 2.5)], "id int, name string, score double")
+    b = spark.createDataFrame([(2, "y", 7.0), (3, "z", 1.0)], "id int, name string, score double")
+    out = R.union_tables({"a": a, "b": b}, exclude=["NAME"], casts={"score": "int"},
+                         where=F.col("score") > 1)
+    assert out.columns == ["source_table", "id", "score"] and dict(out.dtypes)["score"] == "int"
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 1, 2), ("b", 2, 7)]
