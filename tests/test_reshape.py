@@ -125,3 +125,15 @@ def test_union_casts_exclude_and_filter(spark):
                          where=F.col("score") > 1)
     assert out.columns == ["source_table", "id", "score"] and dict(out.dtypes)["score"] == "int"
     assert sorted(tuple(r) for r in out.collect()) == [("a", 1, 2), ("b", 2, 7)]
+
+
+def test_width_bucket_and_ratio_edges(spark):
+    from tidemark.functions.numeric import safe_ratio, width_bucket_exact
+    df = spark.createDataFrame([(0.0, 3.0), (4.999, 0.0), (5.0, None), (10.0, 2.0), (-0.001, 1.0)],
+                               "x double, y double")
+    rows = df.select(width_bucket_exact(F.col("x").cast("decimal(10,4)"), 0, 10, 2).alias("b"),
+                     safe_ratio(F.col("x"), F.col("y")).alias("r")).collect()
+    assert [r["b"] for r in rows] == [1, 1, 2, 3, 0]
+    assert [r["r"] for r in rows] == [0.0, None, None, 5.0, -0.001]
+    miles = spark.range(1).select(haversine_distance(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(1.0)).alias("m")).first()
+    assert abs(miles["m"] - 69.13) < 0.1
