@@ -137,3 +137,10 @@ def test_width_bucket_and_ratio_edges(spark):
     assert [r["r"] for r in rows] == [0.0, None, None, 5.0, -0.001]
     miles = spark.range(1).select(haversine_distance(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(1.0)).alias("m")).first()
     assert abs(miles["m"] - 69.13) < 0.1
+
+
+def test_database_search_ignores_temporary_views(spark):
+    import pytest
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("gamma_scores")
+    with pytest.raises(ValueError):
+        R.union_matching_tables(spark, "%_scores", database_pattern="def%")

@@ -93,8 +93,12 @@ def union_matching_tables(spark: SparkSession, pattern: str = "%", exclude: str
     else:
         glob = database_pattern.lower().replace("%", "*").replace("_", "?")
         databases = [d.name for d in spark.catalog.listDatabases() if fnmatch.fnmatchcase(d.name.lower(), glob)]
-        found = {f"{db}.{n}": spark.table(f"{db}.{n}")
-                 for db in sorted(databases) for n in matching_tables(spark, pattern, exclude, db)}
+        found = {}
+        for db in sorted(databases):
+            # Temporary views show up in every database listing; only the database's own tables count.
+            own = [t.name for t in spark.catalog.listTables(db) if not t.isTemporary]
+            for n in match_names(own, pattern, exclude):
+                found[f"{db}.{n}"] = spark.table(f"{db}.{n}")
     if not found:
         raise ValueError(f"no table matches {pattern!r}")
     return union_tables(found, **union_kw)
