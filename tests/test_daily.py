@@ -125,3 +125,24 @@ def test_freshness_check_boundaries(spark):
     assert recency(as_of - dt.timedelta(days=7)) == 0
     assert recency(as_of - dt.timedelta(days=8)) == 1
     assert recency(None) == 0
+
+
+def test_daily_bars_edge_values(spark):
+    import math
+    t = dt.datetime(2026, 11, 30, 5, 0)
+    bars = spark.createDataFrame(
+        [("A", "1d", t, 10.0, 11.0, 9.0, 10.5, 100), ("A", "1d", t - dt.timedelta(days=1), 1.0, 1.0, 1.0, 1.0, 1),
+         ("B", "1d", t, 0.0, 1.0, 0.0, 1.0, 5), ("C", "1d", t, 10.0, 11.0, 9.0, math.nan, 7),
+         ("D", "1d", t + dt.timedelta(days=1), 10.0, 10.0, 10.0, 10.0, 1), ("E", "1m", t, 1.0, 1.0, 1.0, 1.0, 1)],
+        "symbol string, bar_interval string, bar_time timestamp, open double, high double, low double, "
+        "close double, volume long")
+    watch = spark.createDataFrame([(i, s, None, None, active, None) for i, (s, active) in
+                                   enumerate([("A", True), ("B", True), ("C", True), ("D", True), ("E", True),
+                                              ("F", None)])],
+                                  "id long, symbol string, company string, sector string, is_active boolean, "
+                                  "added_at timestamp")
+    out = {r["symbol"]: r for r in D.daily_bars(bars, watch, dt.date(2026, 11, 30)).collect()}
+    assert sorted(out) == ["A", "B", "C"]
+    assert out["A"]["daily_return"] == d(5) and out["A"]["date"] == dt.date(2026, 11, 30)
+    assert out["B"]["daily_return"] is None and out["B"]["open"] == d(0)
+    assert out["C"]["close"] is None and out["C"]["daily_return"] is None
