@@ -146,3 +146,21 @@ def test_daily_bars_edge_values(spark):
     assert out["A"]["daily_return"] == d(5) and out["A"]["date"] == dt.date(2026, 11, 30)
     assert out["B"]["daily_return"] is None and out["B"]["open"] == d(0)
     assert out["C"]["close"] is None and out["C"]["daily_return"] is None
+
+
+def test_mean_half_up_is_exact_for_large_groups(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+    from tidemark.functions.numeric import mean_half_up
+    rng = random.Random(9)
+    rows = []
+    for g in range(4):
+        n = 20_000 + g
+        vals = [Decimal(rng.randint(-50_000, 50_000)) / 10_000 for _ in range(n)]
+        rows += [(g, v) for v in vals]
+    df = spark.createDataFrame(rows, "g int, v decimal(8,4)")
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(mean_half_up("v", 4).alias("m")).collect()}
+    for g in range(4):
+        vals = [v for k, v in rows if k == g]
+        exact = (sum(vals) / len(vals)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+        assert got[g] == exact
