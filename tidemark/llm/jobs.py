@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import contamination, packing, personal_data, toxicity, url_rules, warc
+from tidemark.llm import contamination, near_duplicates, packing, personal_data, toxicity, url_rules, warc
 from tidemark.session import run_folder
 from tidemark.sources.tables import materialize, read_table
 
@@ -83,3 +83,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents as pieces placed in training sequences."""
     return packing.pack_sequences(packing.token_pieces(docs))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign every document to the group of near duplicates it belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document, that with the smallest id, of each group of near duplicates."""
+    later = near_duplicates.near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
