@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import contamination, near_duplicates, packing, personal_data, toxicity, url_rules, warc
+from tidemark.llm import contamination, language_model, lattice, near_duplicates, packing, personal_data, repeated_text, toxicity, url_rules, warc
 from tidemark.session import run_folder
 from tidemark.sources.tables import materialize, read_table
 
@@ -94,3 +94,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """One document, that with the smallest id, of each group of near duplicates."""
     later = near_duplicates.near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign every embedding to its group of near duplicates and mark one of each group as kept."""
+    found = lattice.near_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score how well the rest of the corpus predicts every document."""
+    return language_model.score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report what is left of every document without the passages that occur more than once."""
+    return repeated_text.remove_repeats(read_table(spark, tables_dir, "documents"), keep_text=False)
