@@ -176,16 +176,16 @@ def check_packing(rows, texts, tokenizer_path):
 
 def test_packing_of_odd_texts(spark, tokenizer_path):
     texts = {1: None, 2: "", 3: " two  spaces \n and\n\n lines ", 4: "a b " * 5000, 5: "x", 6: "<|endoftext|> it's 12 3", 7: "é ü \u00a0 x \u2003y  ",
-             8: " lead", 9: "trail ", 10: "tab\t x", 11: "\x1c a \x85 b"}
+             8: " lead", 9: "trail ", 10: "tab\t x", 11: "\x1c a \x85 b", 12: "a\nb \u3000\nc\u00a0 d — e\n\u2028f « g à h", 13: "\n", 14: "x\n", 15: "\ny  \u00a0z \u00a0w"}
     docs = spark.createDataFrame([(k, t, None) for k, t in texts.items()], DOCS)
-    assert check_packing(packing.pack_sequences(packing.token_pieces(docs, tokenizer_path)).collect(), texts, tokenizer_path) <= 11
-    assert packing.pack_sequences(packing.token_pieces(docs.limit(0), tokenizer_path)).count() == 0
+    assert check_packing(packing.pack_sequences(packing.token_pieces(docs)).collect(), texts, tokenizer_path) <= 15
+    assert packing.pack_sequences(packing.token_pieces(docs.limit(0))).count() == 0
 
 
 def test_packing_is_tight_over_several_rounds(spark, sf001, tokenizer_path):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
-    rows = packing.pack_sequences(packing.token_pieces(docs, tokenizer_path), items_per_task=300).collect()
+    rows = packing.pack_sequences(packing.token_pieces(docs), items_per_task=300).collect()
     assert check_packing(rows, texts, tokenizer_path) <= 1.03 * sum(r["length"] for r in rows) / 2048 + 1
 
 

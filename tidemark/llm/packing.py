@@ -8,68 +8,123 @@ narrower round, until one task's worth of them is left. A task never holds more
 
 from __future__ import annotations
 
+import base64
 import math
 import os
-import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.textblocks import WHITE_SPACE, PrefixHash, blocks, mix
 from tidemark.session import ship_package
 from tidemark.sources.tables import materialize
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
-_BESIDE_SPACE = re.compile(r"\s\s")
-_WORD_BREAK = re.compile(r"(?<=\S)(?= \S)")
-_KNOWN_UNITS = 400_000
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CHUNK_BYTES = 12 << 20
+
+_WIDE_LEAD = np.zeros(256, bool)
+_WIDE_LEAD[[0xE1, 0xE2, 0xE3]] = True
 
 
 class _Encoder:
-    """Token ids of whole texts as little-endian 32-bit bytes.
+    """Token ids of many texts at once; each distinct stretch of text is encoded once.
 
-    The tokenizer never joins a space to what stands before it, so a text may be cut before
-    each single space between two words. Ids of these units are remembered.
+    The split pattern never joins a space to what stands before it, and keeps a line break
+    between two words apart, so texts can be cut there without changing their ids.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def units(self, text: str) -> list[str]:
-        if _BESIDE_SPACE.search(text):
-            return _WORD_BREAK.split(text)
-        head, *rest = text.split(" ")
-        if not head or not rest or not rest[-1]:
-            return _WORD_BREAK.split(text)
-        return [head, *[" " + word for word in rest]]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > _KNOWN_UNITS:
-            self.known.clear()
-        cut = [self.units(text) if text else [] for text in texts]
-        known = self.known
-        new = list({unit for units in cut for unit in units if unit not in known})
-        for unit, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[unit] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-        return [b"".join([known[unit] for unit in units]) for units in cut]
-
-
-def token_pieces(docs: DataFrame, tokenizer_path: str | None = None, length: int = 2048,
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(token) for token in ranks]
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Starts of the stretches: single spaces and line breaks with no other white space around."""
+        before, after = np.ones(len(data), bool), np.ones(len(data), bool)
+        before[1:] = WHITE_SPACE[data[:-1]]
+        before[2:] |= data[:-2] == 0xC2  # other white space has two or three bytes
+        before[3:] |= _WIDE_LEAD[data[:-3]]
+        after[:-1] = (WHITE_SPACE | _WIDE_LEAD)[data[1:]] | (data[1:] == 0xC2)
+        after[offsets[1:-1][offsets[1:-1] > 0] - 1] = True
+        lone = ~before & ~after
+        breaks = np.flatnonzero(lone & (data == 10))
+        cut = lone & ((data == 32) | (data == 10))
+        cut[breaks + 1] = True
+        cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+        return np.flatnonzero(cut)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in order, and the texts' borders in them."""
+        hashes, borders, places, held = [], [np.zeros(1, np.int64)], [], []
+        at = count = 0
+        for _, _, data, offsets in blocks(texts):
+            starts = self._cuts(data, offsets)
+            ends = np.append(starts[1:], len(data))
+            hashes.append(mix(PrefixHash(data)(starts, ends) + (ends - starts).astype(np.uint64)))
+            borders.append(np.searchsorted(starts, offsets[1:]) + count)
+            places.append(np.stack([starts, ends]) + at)
+            held.append(data)
+            at, count = at + len(data), count + len(starts)
+        if not count:
+            return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
+        _, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        starts, ends = np.concatenate(places, axis=1)[:, first]
+        whole = np.concatenate(held)
+        ids, begin, size = self._encode_stretches(whole, starts, ends)
+        sizes = size[which]
+        filled = np.concatenate([[0], np.cumsum(sizes)])
+        picked = np.repeat(begin[which] - filled[:-1], sizes) + np.arange(filled[-1])
+        return ids[picked], filled[np.concatenate(borders)]
+
+    def _encode_stretches(self, data, starts, ends):
+        """Ids of all stretches with each one's first id and number of ids.
+
+        Most are encoded in one go with line breaks between them. Those that begin or end in other
+        white space would join the break, and are encoded one by one.
+        """
+        odd = np.ones(len(starts), bool)
+        last = ends - 1
+        second = data[np.minimum(starts + 1, last)]
+        lead = WHITE_SPACE | _WIDE_LEAD
+        lead[0xC2] = True
+        spaced = data[starts] == 32
+        odd = np.where(spaced, lead[second], lead[data[starts]]) | WHITE_SPACE[data[last]]
+        odd |= (data[np.maximum(last - 1, starts)] == 0xC2) | _WIDE_LEAD[data[np.maximum(last - 2, starts)]]
+        whole = data.tobytes()
+        plain = np.flatnonzero(~odd)
+        joined = b"\n".join([whole[a:b] for a, b in zip(starts[plain].tolist(), ends[plain].tolist())])
+        ids = np.array(self.encoding.encode_ordinary(joined.decode()), np.uint32)
+        token_starts = np.cumsum(self.sizes[ids]) - self.sizes[ids]
+        lengths = (ends - starts)[plain]
+        at = np.cumsum(lengths + 1) - lengths - 1
+        begin, size = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+        begin[plain] = np.searchsorted(token_starts, at)
+        size[plain] = np.searchsorted(token_starts, at + lengths) - begin[plain]
+        more = [self.encoding.encode_ordinary(whole[starts[k]:ends[k]].decode()) for k in np.flatnonzero(odd)]
+        size[odd] = [len(m) for m in more]
+        begin[odd] = len(ids) + np.cumsum(size[odd]) - size[odd]
+        return np.concatenate([ids, np.array([i for m in more for i in m], np.uint32)]), begin, size
+
+
+def token_pieces(docs: DataFrame, ranks_path: str | None = None, length: int = 2048,
                  id_column: str = "doc_id", text_column: str = "text", end_id: int = 0) -> DataFrame:
     """Tokenise every text, add ``end_id``, and cut what is longer than ``length``.
 
     One row per piece: the document's id, ``piece`` from 0, ``start`` (ids before it),
     ``length`` and ``ids_crc32``. Only the first piece of a cut document may be shorter than
-    ``length``. A null or empty text is the single id ``end_id``. The file is looked up in the
-    folder ``TOKENIZER_DIR`` names where no path is given.
+    ``length``. A null or empty text is the single id ``end_id``. The rank file is looked up in
+    the folder ``TOKENIZER_DIR`` names where no path is given.
     """
     ship_package(docs.sparkSession)
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     kind = docs.schema[id_column].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
     end = end_id.to_bytes(4, "little")
@@ -77,15 +132,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | None = None, length: int
     def cut(batches):
         encoder = _Encoder(path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                rows = []
-                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
-                    ids += end
-                    total = len(ids) // 4
+            for row, stop, _, _ in blocks(batch.column(1), CHUNK_BYTES):
+                part = batch.slice(row, stop - row)
+                ids, borders = encoder.encode(part.column(1))
+                data, rows = memoryview(ids.astype("<u4").tobytes()), []
+                for doc, a, b in zip(part.column(0).to_pylist(), borders[:-1].tolist(), borders[1:].tolist()):
+                    total = b - a + 1
                     edges = [0, *range(total % length or length, total + 1, length)] if total > length else [0, total]
-                    rows += [(doc, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
-                             for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+                    for k, (c, d) in enumerate(zip(edges, edges[1:])):
+                        checksum = zlib.crc32(data[4 * (a + c):4 * min(a + d, b)])
+                        rows.append((doc, k, c, d - c, checksum if d < total else zlib.crc32(end, checksum)))
                 types = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                                  names=["doc_id", "piece", "start", "length", "ids_crc32"])
