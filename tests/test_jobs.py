@@ -119,9 +119,11 @@ def test_prompt_formats_numbers(spark):
         "predicted_price: decimal(12,4), predicted_change: decimal(8,4), direction: string>, "
         "direction struct<direction: string, confidence: decimal(6,4), prob_up: decimal(6,4), prob_down: decimal(6,4)>")
     prompt = RP.report_prompts(ctx).first()["prompt"]
-    assert "- Price: $1,234.50" in prompt and "- MA5: N/A" in prompt
-    assert "- Daily return: -1.50%" in prompt and "- Volume: 1,234,567" in prompt
-    assert "Price forecast: $2.00 (+3.25%) -> UP" in prompt and "Direction call" not in prompt
+    assert "last = 1,234.50" in prompt and "average of 5 ticks" not in prompt
+    assert "change today = -1.5%" in prompt and "shares traded = 1,234,567" in prompt
+    assert "next price = 2.00\nexpected change = 3.2%\ndirection by price = up" in prompt and "classifier" not in prompt
+    empty = ctx.select("symbol", *[F.lit(None).cast(ctx.schema[c].dataType).alias(c) for c in ctx.columns if c != "symbol"])
+    assert RP.report_prompts(empty).first()["prompt"].count("nothing known") == 3
 
 
 def test_nightly_batch_runs_every_step(spark, sf001):

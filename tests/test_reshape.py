@@ -74,6 +74,19 @@ def test_column_values_and_global_numbering(spark):
     assert sorted((r["k"], r["position"]) for r in numbered.collect()) == [(k, k + 1) for k in range(1000)]
 
 
+def test_numbering_has_no_repeats_or_gaps_on_coarse_partition_samples(spark):
+    # With few sampled rows two sorts of the same table cut it at different values.
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(setting, "2")
+    try:
+        words = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("word"), (F.col("id") % 7).alias("n"))
+        numbered = global_row_number(words.repartition(9), [F.col("n"), F.col("word")])
+        found = numbered.agg(F.countDistinct("position"), F.min("position"), F.max("position"), F.countDistinct("word")).first()
+    finally:
+        spark.conf.unset(setting)
+    assert tuple(found) == (200_000, 1, 200_000, 200_000)
+
+
 def test_blank_to_null_and_select_except(spark):
     df = spark.createDataFrame([(1, "", " ", 3)], "id int, a string, b string, c int")
     row = R.blank_to_null(df).first()

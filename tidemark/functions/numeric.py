@@ -35,8 +35,8 @@ def mean_half_up(column: str, places: int, precision: int = 12) -> Column:
 
 
 def round_to(col: Column, places: int, precision: int = 12) -> Column:
-    """Round half up and cast to ``decimal(precision, places)``."""
-    return F.round(col, places).cast(f"decimal({precision},{places})")
+    """Round half up to ``decimal(precision, places)``; null where the number does not fit."""
+    return F.round(col, places).try_cast(f"decimal({precision},{places})")
 
 
 def nan_to_null(col: Column) -> Column:

@@ -47,10 +47,13 @@ def top_k_per_key(df: DataFrame, keys: list[str], order: list[Column], k: int,
 def global_row_number(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """1-based row number over a total order without a single-task window.
 
-    Sorts with range partitioning, counts rows per sorted partition (one small
-    row per partition), and adds each partition's offset to a local row number.
+    Sorts with range partitioning and stores the rows with the number of their sorted
+    partition. Two separate sorts could cut the data at different values, so both the
+    partition counts and the numbers within a partition are read from the stored rows.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    from tidemark.sources.tables import materialize
+
+    sorted_df = materialize(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()), "numbered")
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),

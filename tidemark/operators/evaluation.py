@@ -67,7 +67,7 @@ def grade(matched: DataFrame, evaluated_at: Column) -> DataFrame:
     return matched.select(
         "id", "symbol", actual.cast("decimal(12,4)").alias("actual_price"), direction.alias("actual_direction"),
         error.cast("decimal(12,4)").alias("price_error"),
-        F.round(F.try_divide(error * 100, actual), 4).cast("decimal(8,4)").alias("pct_error"),
+        F.round(F.try_divide(error * 100, actual), 4).try_cast("decimal(8,4)").alias("pct_error"),
         F.coalesce(F.col("predicted_direction") == direction, F.lit(False)).alias("direction_correct"),
         evaluated_at.cast("timestamp").alias("evaluated_at"))
 

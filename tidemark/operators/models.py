@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,7 +110,7 @@ def price_forecasts(history: DataFrame, models: DataFrame | None = None) -> Data
             .select("symbol", "current_price", predicted.alias("predicted_price"), "test_mae")
             .withColumn("predicted_change",
                         F.round((F.col("predicted_price") - F.col("current_price")) * 100 / F.col("current_price"), 4)
-                        .cast("decimal(8,4)"))
+                        .try_cast("decimal(8,4)"))
             .withColumn("predicted_direction",
                         F.when(F.col("predicted_price") > F.col("current_price"), "UP").otherwise("DOWN"))
             .withColumn("model_type", F.lit("LSTM"))
@@ -215,14 +215,14 @@ LABELS = ["NEGATIVE", "NEUTRAL", "POSITIVE"]
 
 
 def sentiment_pipeline(max_iter: int = 50) -> Pipeline:
-    """Tokens on Unicode white space (lower-cased, punctuation kept), a vocabulary of
-    every token seen, and a multinomial logistic regression."""
+    """Tokens on Unicode white space (lower-cased, punctuation kept), counted in hashed slots so
+    that every token takes part however many there are, and a multinomial logistic regression."""
     tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"(?U)\s+", gaps=True,
                                toLowercase=True, minTokenLength=1)
-    vocab = CountVectorizer(inputCol="tokens", outputCol="tf", minDF=1.0)
+    slots = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18)
     lr = LogisticRegression(featuresCol="tf", labelCol="label_d", family="multinomial", maxIter=max_iter,
                             regParam=1e-3)
-    return Pipeline(stages=[tokenizer, vocab, lr])
+    return Pipeline(stages=[tokenizer, slots, lr])
 
 
 def train_sentiment_model(labelled: DataFrame, max_iter: int = 50) -> PipelineModel:

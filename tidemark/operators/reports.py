@@ -57,51 +57,45 @@ def report_context(watchlist: DataFrame, snapshot: DataFrame, daily: DataFrame,
                       "nn_sentiment", "forecast", "direction")
 
 
-def _money(c: Column) -> Column:
-    return F.when(c.isNull(), F.lit("N/A")).otherwise(F.concat(F.lit("$"), F.format_number(c.cast("double"), 2)))
+def _number(value: Column, places: int = 2) -> Column:
+    return F.format_number(value.cast("double"), places)
 
 
-def _signed_pct(c: Column) -> Column:
-    return F.when(c.isNull(), F.lit("N/A")).otherwise(F.format_string("%+.2f%%", c.cast("double")))
+def _percent(value: Column, factor: int = 1) -> Column:
+    return F.concat(F.format_number(value.cast("double") * factor, 1), F.lit("%"))
+
+
+def _facts(title: str, **facts: Column) -> Column:
+    """A titled list of the facts that are known, one per line; says so when none is."""
+    lines = F.array_compact(F.array(*[
+        F.concat(F.lit(f"{name.replace('_', ' ')} = "), value.cast("string")) for name, value in facts.items()]))
+    return F.concat(F.lit(f"[{title}]\n"), F.when(F.size(lines) > 0, F.array_join(lines, "\n")).otherwise("nothing known"))
 
 
 def report_prompts(context: DataFrame) -> DataFrame:
-    """The analyst prompt per symbol: price, news and prediction blocks, then the task.
+    """A prompt per symbol for a short note to someone who holds the share.
 
-    Money at 2 places, signed percents, volume with thousands separators;
-    missing values print as N/A and absent blocks are left empty.
+    The request comes first, then what is known about price, news and forecasts. Facts that are
+    missing are left out, so no missing figure can empty the prompt.
     """
-    s, d = F.col("snapshot"), F.col("daily")
-    price_block = F.concat_ws("\n",
-                              F.concat(F.lit("- Price: "), _money(s["price"])),
-                              F.concat(F.lit("- MA5: "), _money(s["ma5"]), F.lit(" | MA20: "), _money(s["ma20"])),
-                              F.concat(F.lit("- MA5 signal: "), F.coalesce(s["ma5_signal"], F.lit("N/A"))),
-                              F.concat(F.lit("- Daily return: "), _signed_pct(F.coalesce(d["daily_return"], F.lit(0)))),
-                              F.concat(F.lit("- Volume: "),
-                                       F.format_number(F.coalesce(s["volume"], F.lit(0)).cast("double"), 0)))
-    headline_lines = F.array_join(F.transform(F.col("headlines"), lambda h: F.concat(
-        F.lit("  - '"), h["headline"], F.lit("' -> "), h["sentiment"], F.lit(" ("),
-        F.format_number(h["confidence"].cast("double"), 2), F.lit(")"))), "\n")
-    nn = F.col("nn_sentiment")
-    nn_line = F.when(nn.isNotNull(), F.concat(
-        F.lit("Learned sentiment: "), F.coalesce(nn["dominant"], F.lit("N/A")),
-        F.lit(" (pos="), F.format_number(nn["avg_positive"].cast("double"), 2),
-        F.lit(", neg="), F.format_number(nn["avg_negative"].cast("double"), 2), F.lit(")"))).otherwise(F.lit(""))
-    fc, dr = F.col("forecast"), F.col("direction")
-    fc_line = F.when(fc.isNotNull(), F.concat(
-        F.lit("Price forecast: "), _money(fc["predicted_price"]), F.lit(" ("), _signed_pct(fc["predicted_change"]),
-        F.lit(") -> "), F.coalesce(fc["direction"], F.lit("N/A")))).otherwise(F.lit(""))
-    dr_line = F.when(dr.isNotNull(), F.concat(
-        F.lit("Direction call: "), F.coalesce(dr["direction"], F.lit("N/A")), F.lit(" (confidence="),
-        F.format_number(dr["confidence"].cast("double"), 2), F.lit(", P(up)="),
-        F.format_number(dr["prob_up"].cast("double"), 2), F.lit(")"))).otherwise(F.lit(""))
-    prompt = F.concat(
-        F.lit("You are a concise financial analyst. Write a short analysis of "), F.col("symbol"),
-        F.lit(" in three sentences.\n\nMARKET DATA:\n"), price_block,
-        F.lit("\n\nNEWS SENTIMENT:\n"), headline_lines, F.lit("\n"), nn_line,
-        F.lit("\n\nMODEL PREDICTIONS:\n"), fc_line, F.lit("\n"), dr_line,
-        F.lit("\n\nWrite exactly three sentences: the price action and trend, the sentiment, and the "
-              "short-term outlook from the predictions. Be factual and use at most 100 words."))
+    now, day = F.col("snapshot"), F.col("daily")
+    news, forecast, call = F.col("nn_sentiment"), F.col("forecast"), F.col("direction")
+    titles = F.transform(F.filter("headlines", lambda h: h["headline"].isNotNull()), lambda h: F.concat(
+        h["headline"], F.coalesce(F.concat(F.lit(" <"), F.lower(h["sentiment"]), F.lit(">")), F.lit(""))))
+    blocks = [
+        _facts("price", last=_number(now["price"]), average_of_5_ticks=_number(now["ma5"]), average_of_20_ticks=_number(now["ma20"]),
+               trend=F.lower(now["ma5_signal"]), change_today=_percent(day["daily_return"]), shares_traded=_number(now["volume"], 0)),
+        _facts("news", headlines=F.when(F.size(titles) > 0, F.array_join(titles, "; ")), tone=F.lower(news["dominant"]),
+               good=_percent(news["avg_positive"], 100), bad=_percent(news["avg_negative"], 100)),
+        _facts("forecast", next_price=_number(forecast["predicted_price"]), expected_change=_percent(forecast["predicted_change"]),
+               direction_by_price=F.lower(forecast["direction"]), direction_by_classifier=F.lower(call["direction"]),
+               chance_of_rise=_percent(call["prob_up"], 100)),
+    ]
+    request = F.concat(
+        F.lit("Someone who owns "), F.coalesce("symbol", F.lit("this share")),
+        F.lit(" wants to know where it stands. Answer in three sentences, one for each list below, with 100 words at most. "
+              "Rely on the lists alone and say when one is empty."))
+    prompt = F.concat_ws("\n\n", request, *blocks)
     return context.select("symbol", prompt.alias("prompt"), F.to_json(F.struct(*context.columns)).alias("data_snapshot"))
 
 
