@@ -18,7 +18,7 @@ from tidemark.sources.tables import materialize
 
 BACKOFF = 0.4
 VOCABULARY = 100_000
-_CHUNK_WORDS, _CHUNK_DOCS = 6_000_000, 60_000
+_CHUNK_WORDS, _CHUNK_DOCS = 2_000_000, 60_000
 _LOW = np.uint64(0xFFFFFFFF)
 
 
