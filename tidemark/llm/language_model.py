@@ -102,7 +102,7 @@ def _score_pairs(batches, known: _Words):
     context = np.where(frequent, counts, followed[seen])
     gain = np.log(others / context) - np.log(BACKOFF) - known.alone(pairs[here] & _LOW)
     used, at = np.unique(texts[here], return_inverse=True)
-    yield pa.RecordBatch.from_arrays([pa.array(ids[used]), pa.array(np.bincount(at, own * gain)), pa.array(np.bincount(at, own).astype(np.int64))],
+    yield pa.RecordBatch.from_arrays([pa.array(ids[used]), pa.array(np.bincount(at, own * gain).astype(float)), pa.array(np.bincount(at, own).astype(np.int64))],
                                      names=["doc_id", "gain", "known"])
 
 
@@ -153,8 +153,10 @@ def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     packed = docs.select("doc_id", "text").mapInArrow(
         split, "bucket int, ids array<long>, base array<double>, n_words array<long>, pairs binary, texts binary")
     sent = packed.repartition(buckets, "bucket")
-    gains = sent.filter("bucket >= 0").select("bucket", "ids", "pairs", "texts").mapInArrow(
-        lambda batches: _score_pairs(batches, known), "doc_id long, gain double, known long")
+    added = pa.schema([("doc_id", pa.int64()), ("gain", pa.float64()), ("known", pa.int64())])
+    # One bucket at a time: several may have come to the same task.
+    gains = sent.filter("bucket >= 0").select("bucket", "ids", "pairs", "texts").groupBy("bucket").applyInArrow(
+        lambda table: pa.Table.from_batches(_score_pairs(table.to_batches(), known), added), "doc_id long, gain double, known long")
     plain = sent.filter("bucket < 0").select(F.explode(F.arrays_zip("ids", "base", "n_words")).alias("d")).select(
         F.col("d.ids").alias("doc_id"), F.col("d.base").alias("gain"), F.lit(0).cast("long").alias("known"), "d.n_words")
     summed = plain.unionByName(gains, allowMissingColumns=True).groupBy("doc_id").agg(
