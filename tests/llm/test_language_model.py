@@ -54,3 +54,9 @@ def test_small_rows(spark):
 def test_stored_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     check(docs, {r["doc_id"]: r["text"] for r in docs.collect()}, 1_000_000)
+
+
+def test_null_and_repeated_ids_stay_apart(spark):
+    docs = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (1, "a b d"), (2, "")], "doc_id long, text string").coalesce(1)
+    found = sorted((r["doc_id"] or 0, r["n_words"], r["n_known"]) for r in score_documents(docs).collect())
+    assert found == [(0, 3, 2), (1, 3, 1), (1, 3, 2), (2, 0, 0)]

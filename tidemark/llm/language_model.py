@@ -1,14 +1,18 @@
 """Stupid-backoff scores of all documents by the word pairs of the whole corpus.
 
 The table of word pairs is partitioned by hash and never in one place. The pairs of the
-documents are sent to it, packed by partition, and only sums per document come back. The most
-frequent words' own counts are few enough for every task to hold.
+documents are sent to it in chunks, packed by partition, and only sums per document come back to
+the chunk. The most frequent words' own counts are few enough for every task to hold.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,8 @@ BACKOFF = 0.4
 VOCABULARY = 100_000
 _CHUNK_WORDS, _CHUNK_DOCS = 2_000_000, 60_000
 _LOW = np.uint64(0xFFFFFFFF)
+_SENT = pa.schema([("bucket", pa.int32()), ("chunk", pa.string()), ("ids", pa.list_(pa.int64())), ("base", pa.list_(pa.float64())),
+                   ("n_words", pa.list_(pa.int64())), ("pairs", pa.binary()), ("texts", pa.binary())])
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,14 +60,13 @@ class _Words:
         return np.log(self.look_up(words)[0] / self.total)
 
 
-def _pack(ids, words, borders, known: _Words, buckets: int):
+def _pack(chunk: str, ids: pa.Array, words, borders, known: _Words, buckets: int):
     """The chunk's word pairs for each bucket, and its documents' scores as if no pair were known."""
     texts = np.repeat(np.arange(len(ids)), np.diff(borders))
-    alone = known.alone(words)
     first = np.zeros(len(words), bool)
     first[borders[:-1][np.diff(borders) > 0]] = True
-    base = np.bincount(texts, alone + np.where(first, 0.0, np.log(BACKOFF)), len(ids))
-    yield -1, ids, base, np.diff(borders), b"", b""
+    base = np.bincount(texts, known.alone(words) + np.where(first, 0.0, np.log(BACKOFF)), len(ids))
+    yield zlib.crc32(chunk.encode()) % buckets, chunk, ids, base, np.diff(borders), None, None
     later = np.flatnonzero(~first)
     pairs, texts = (words[later - 1] << np.uint64(32)) | words[later], texts[later].astype(np.uint16)
     # Pairs of a rare first word meet in one bucket, which so knows that word's count.
@@ -71,20 +76,19 @@ def _pack(ids, words, borders, known: _Words, buckets: int):
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for k, (a, b) in enumerate(zip(edges, edges[1:])):
         if a < b:
-            yield k, ids, None, None, pairs[order[a:b]].tobytes(), texts[order[a:b]].tobytes()
-
-
-def _score_pairs(batches, known: _Words):
-    """What the known pairs add to each document's score."""
-    held = [(batch.column(1)[k].values.to_numpy(), np.frombuffer(batch.column(2)[k].as_buffer(), np.uint64),
-             np.frombuffer(batch.column(3)[k].as_buffer(), np.uint16)) for batch in batches for k in range(batch.num_rows)]
-    if not held:
-        return
-    sizes = np.cumsum([0, *[len(ids) for ids, _, _ in held]])
-    ids = np.concatenate([ids for ids, _, _ in held])
-    pairs = np.concatenate([pairs for _, pairs, _ in held])
-    texts = np.concatenate([texts.astype(np.int64) + at for at, (_, _, texts) in zip(sizes, held)])
-    del held
+            yield k, chunk, None, None, None, pairs[order[a:b]].tobytes(), texts[order[a:b]].tobytes()
+
+
+def _score_pairs(bucket: pa.Table, known: _Words) -> pa.Table:
+    """What the bucket's known pairs add to the documents of each chunk; the chunks' own rows stay as they are."""
+    sent = bucket.filter(pc.is_valid(bucket["pairs"]))
+    kept = bucket.filter(pc.is_null(bucket["pairs"])).select(["chunk", "ids", "base", "n_words"])
+    for name in ("texts", "gains", "known"):
+        kept = kept.append_column(name, pa.nulls(len(kept), pa.binary()))
+    if not len(sent):
+        return kept
+    pairs = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in sent["pairs"]])
+    texts = np.concatenate([np.frombuffer(v.as_buffer(), np.uint16) + np.int64(k << 16) for k, v in enumerate(sent["texts"])])
     order = np.lexsort((texts, pairs))
     pairs, texts = pairs[order], texts[order]
     # Occurrences of a pair in one document, in all, and of its first word.
@@ -102,8 +106,26 @@ def _score_pairs(batches, known: _Words):
     context = np.where(frequent, counts, followed[seen])
     gain = np.log(others / context) - np.log(BACKOFF) - known.alone(pairs[here] & _LOW)
     used, at = np.unique(texts[here], return_inverse=True)
-    yield pa.RecordBatch.from_arrays([pa.array(ids[used]), pa.array(np.bincount(at, own * gain).astype(float)), pa.array(np.bincount(at, own).astype(np.int64))],
-                                     names=["doc_id", "gain", "known"])
+    gains, times = np.bincount(at, own * gain, len(used)), np.bincount(at, own, len(used)).astype(np.int64)
+    edges = np.searchsorted(used, np.arange(len(sent) + 1) << 16)
+    rows = [(chunk, None, None, None, used[a:b].astype(np.uint16).tobytes(), gains[a:b].tobytes(), times[a:b].tobytes())
+            for chunk, a, b in zip(sent["chunk"].to_pylist(), edges, edges[1:]) if a < b]
+    return pa.concat_tables([kept, pa.table([pa.array(v, t) for v, t in zip(zip(*rows), kept.schema.types)], schema=kept.schema)]) if rows else kept
+
+
+def _sum_chunk(chunk: pa.Table) -> pa.Table:
+    """The scores of one chunk's documents from what all buckets sent back."""
+    own = chunk.filter(pc.is_valid(chunk["ids"]))
+    if len(own) != 1:
+        raise RuntimeError("the documents came in another order when a lost task ran again; store them before scoring")
+    ids, base, n_words = (own[name][0].values for name in ("ids", "base", "n_words"))
+    back = chunk.filter(pc.is_null(chunk["ids"]))
+    texts, gains, times = (np.frombuffer(b"".join(back[name].to_pylist()), kind)
+                           for name, kind in (("texts", np.uint16), ("gains", float), ("known", np.int64)))
+    n = n_words.to_numpy()
+    score = (base.to_numpy() + np.bincount(texts, gains, len(ids))) / np.maximum(n, 1)
+    return pa.table({"doc_id": ids, "n_words": n_words, "n_known": np.bincount(texts, times, len(ids)).astype(np.int64),
+                     "log_score": pa.array(score, mask=n == 0)})
 
 
 def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
@@ -114,7 +136,8 @@ def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     else ``BACKOFF`` times the word's share of all words. A document's own pairs are left out of
     their count, so that copies of a text vouch for it and the text itself does not. ``n_known``
     counts the words scored by a pair. The ``vocabulary`` most frequent words have their own
-    share; all others have their mean share. Texts without words have a null score.
+    share; all others have their mean share. Texts without words have a null score. Every row is a
+    document of its own, also where ids are null or repeated.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -128,37 +151,32 @@ def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
         return docs.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_known"), F.lit(None).cast("double").alias("log_score"))
 
     def split(batches):
-        held, count, texts = [], 0, 0
+        held, count, texts, chunks = [], 0, 0, 0
 
         def flush():
-            ids = np.concatenate([i for i, _, _ in held])
+            ids = pa.concat_arrays([i for i, _, _ in held])
             borders = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, _, b in held]))])
-            for row in _pack(ids, np.concatenate([w for _, w, _ in held]), borders, known, buckets):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([v], t) for v, t in zip(row, (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.int64()), pa.binary(), pa.binary()))],
-                    names=["bucket", "ids", "base", "n_words", "pairs", "texts"])
+            # The checksum tells chunks apart that a repeated task filled in another order.
+            chunk = f"{TaskContext.get().partitionId()}-{chunks}-{zlib.crc32(borders.tobytes(), zlib.crc32(str(ids.to_pylist()).encode()))}"
+            for row in _pack(chunk, ids, np.concatenate([w for _, w, _ in held]), borders, known, buckets):
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _SENT.types)], schema=_SENT)
 
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids = batch.column(0).cast(pa.int64())
             for row, end, data, offsets in blocks(batch.column(1)):
                 words, borders = _words(data, offsets)
                 held.append((ids[row:end], words, borders))
                 count, texts = count + len(words), texts + end - row
                 if count > _CHUNK_WORDS or texts > _CHUNK_DOCS:
                     yield from flush()
-                    held, count, texts = [], 0, 0
+                    held, count, texts, chunks = [], 0, 0, chunks + 1
         if held:
             yield from flush()
 
     packed = docs.select("doc_id", "text").mapInArrow(
-        split, "bucket int, ids array<long>, base array<double>, n_words array<long>, pairs binary, texts binary")
-    sent = packed.repartition(buckets, "bucket")
-    added = pa.schema([("doc_id", pa.int64()), ("gain", pa.float64()), ("known", pa.int64())])
+        split, "bucket int, chunk string, ids array<long>, base array<double>, n_words array<long>, pairs binary, texts binary")
     # One bucket at a time: several may have come to the same task.
-    gains = sent.filter("bucket >= 0").select("bucket", "ids", "pairs", "texts").groupBy("bucket").applyInArrow(
-        lambda table: pa.Table.from_batches(_score_pairs(table.to_batches(), known), added), "doc_id long, gain double, known long")
-    plain = sent.filter("bucket < 0").select(F.explode(F.arrays_zip("ids", "base", "n_words")).alias("d")).select(
-        F.col("d.ids").alias("doc_id"), F.col("d.base").alias("gain"), F.lit(0).cast("long").alias("known"), "d.n_words")
-    summed = plain.unionByName(gains, allowMissingColumns=True).groupBy("doc_id").agg(
-        F.sum("n_words").alias("n_words"), F.sum("known").alias("n_known"), F.sum("gain").alias("gain"))
-    return summed.select("doc_id", "n_words", "n_known", F.when(F.col("n_words") > 0, F.col("gain") / F.col("n_words")).alias("log_score"))
+    gains = packed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(
+        lambda table: _score_pairs(table, known),
+        "chunk string, ids array<long>, base array<double>, n_words array<long>, texts binary, gains binary, known binary")
+    return gains.groupBy("chunk").applyInArrow(_sum_chunk, "doc_id long, n_words long, n_known long, log_score double")
