@@ -99,8 +99,8 @@ def test_sequential_matches_ordered_scan(spark):
     assert got == brute_sequence(values)
 
 
-def brute_overlaps(rows):
-    """Ordered scan of (group, lo, hi) rows: a row fails when inverted or ending after the next start."""
+def brute_overlaps(rows, zero_length):
+    """Ordered scan of (group, lo, hi) rows: a row fails when inverted, empty (unless allowed) or ending after the next start."""
     out = []
     groups = {}
     for g, lo, hi in rows:
@@ -109,7 +109,7 @@ def brute_overlaps(rows):
         spans.sort()
         for k, (lo, hi) in enumerate(spans):
             nxt = spans[k + 1][0] if k + 1 < len(spans) else None
-            if lo > hi or (nxt is not None and hi > nxt):
+            if lo > hi or (lo == hi and not zero_length) or (nxt is not None and hi > nxt):
                 out.append((g, lo, hi))
     return sorted(out)
 
@@ -124,8 +124,9 @@ def test_disjoint_ranges_with_many_copies_matches_scan(spark):
             hi = lo + rng.choice([10, 10, 12, 0, -1])
             rows += [(g, lo, hi)] * rng.choice([1, 1, 1, 3])
     df = spark.createDataFrame(rows, "g string, lo int, hi int")
-    got = sorted(tuple(r) for r in C.check_disjoint_ranges(df, "lo", "hi", ["g"]).collect())
-    assert got == brute_overlaps(rows)
+    for zero_length in (True, False):
+        got = sorted(tuple(r) for r in C.check_disjoint_ranges(df, "lo", "hi", ["g"], zero_length=zero_length).collect())
+        assert got == brute_overlaps(rows, zero_length)
 
 
 def test_explode_copies(spark):
@@ -155,3 +156,12 @@ def test_sequential_dates_and_times(spark):
     got = sorted((r["t"], r["previous_t"]) for r in C.check_sequential(tf, "t", ["g"], unit="hour").collect())
     assert got == [(t0 + dt.timedelta(hours=3), t0 + dt.timedelta(hours=1)),
                    (t0 + dt.timedelta(hours=3, minutes=30), t0 + dt.timedelta(hours=3))]
+
+
+def test_null_and_zero_length_ranges_are_reported(spark):
+    rows = [("a", 1, 2), ("a", 3, None), ("b", None, 4), ("c", 5, 5), ("c", 5, 6), (None, 9, 8)]
+    df = spark.createDataFrame(rows, "k string, lo int, hi int")
+    found = {tuple(r) for r in C.check_disjoint_ranges(df, "lo", "hi", ["k"]).collect()}
+    assert found == {("a", 3, None), ("b", None, 4), ("c", 5, 5), (None, 9, 8)}
+    allowed = {tuple(r) for r in C.check_disjoint_ranges(df, "lo", "hi", ["k"], zero_length=True).collect()}
+    assert allowed == found - {("c", 5, 5)}

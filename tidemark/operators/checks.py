@@ -106,9 +106,12 @@ def explode_copies(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataF
 
 
 def check_disjoint_ranges(df: DataFrame, lower: str | Column, upper: str | Column, by: list[str],
-                          gaps: str = "allowed", keep: list[str] | None = None) -> DataFrame:
+                          gaps: str = "allowed", keep: list[str] | None = None,
+                          zero_length: bool = False) -> DataFrame:
     """Rows whose range is inverted, NULL, or overlaps the next range of its group.
 
+    A range whose ends are equal fails too, unless ``zero_length`` allows it.
+
     Within a group, rows are ordered by (lower, upper). ``gaps``: 'allowed'
     (upper <= next lower), 'not_allowed' (upper = next lower) or 'required'
     (upper < next lower). The last row of a group is only checked for itself.
@@ -130,13 +133,18 @@ def check_disjoint_ranges(df: DataFrame, lower: str | Column, upper: str | Colum
         raise ValueError("gaps must be allowed, not_allowed or required")
     ok = tests[gaps]
     own_bad = F.col("_lo").isNull() | F.col("_hi").isNull() | (F.col("_lo") > F.col("_hi"))
+    if not zero_length:
+        own_bad = own_bad | (F.col("_lo") == F.col("_hi"))
     self_bad = ~F.coalesce(ok(F.col("_hi"), F.col("_lo")), F.lit(True))
     last_bad = F.col("_next").isNotNull() & ~ok(F.col("_hi"), F.col("_next"))
     repeats_fail = F.when(self_bad, F.col("_copies") - 1).otherwise(F.lit(0))
     last_fails = F.when(last_bad, F.lit(1)).otherwise(F.lit(0))
     flags = nxt.select(*by, "_lo", "_hi", "_copies",
                        F.when(own_bad, F.col("_copies")).otherwise(repeats_fail + last_fails).alias("_fail"))
-    failing = copies.join(flags.filter(F.col("_fail") > 0), [*by, "_lo", "_hi"])
+    # NULL ends and keys match themselves, so that their rows are reported.
+    key = [*by, "_lo", "_hi"]
+    found = flags.filter(F.col("_fail") > 0).select(*[F.col(c).alias(f"_key{k}") for k, c in enumerate(key)], "_fail")
+    failing = copies.join(found, [F.col(c).eqNullSafe(F.col(f"_key{k}")) for k, c in enumerate(key)])
     # Failing copies are taken from the rows in the key's own order; with several distinct
     # rows per range the budget is spread over them in key order.
     budget = Window.partitionBy(*by, "_lo", "_hi").orderBy(*extra) if extra else None
