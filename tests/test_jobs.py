@@ -126,13 +126,11 @@ def test_prompt_formats_numbers(spark):
     assert RP.report_prompts(empty).first()["prompt"].count("nothing known") == 3
 
 
-def test_nightly_batch_runs_every_step(spark, sf001):
-    log = {r["step"]: r for r in nightly.nightly_run(spark, sf001, halt_on_failed_checks=False).collect()}
-    for step in ("stock_prices_silver", "gold_daily_metrics", "daily_stock_summary", "sentiment_nn_scores",
-                 "price_direction_predictions", "price_predictions", "llm_reports", "status_report"):
-        assert log[step]["status"] == "written", step
-    halted = {r["step"]: r["status"] for r in nightly.nightly_run(spark, sf001).collect()}
-    assert halted["llm_reports"] == "skipped" and halted["status_report"] == "written"
+def test_failed_mart_tests_halt_the_batch(spark, sf001):
+    steps = [tuple(r) for r in nightly.nightly_run(spark, sf001).collect()]
+    assert [s[0] for s in steps] == list(range(1, 7))
+    assert steps[-1][1:] == ("mart_quality_checks", 14, "failed")
+    assert {s[3] for s in steps[:-1]} == {"ok"}
 
 
 def test_status_report_probes(spark, sf001):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import checks as C
 from tidemark.operators import daily as D
 from tidemark.plans.context import Run
-from tidemark.sources.tables import read_current, write_version
+from tidemark.sources.tables import append_rows, read_current, write_version
 
 log = logging.getLogger(__name__)
 
@@ -39,16 +39,20 @@ def load_daily(run: Run, current: DataFrame | None = None) -> tuple[DataFrame, D
         raise BatchRejected(f"no day bars for {run.run_date}")
     violations = D.daily_rule_violations(incoming, ["symbol", "date"]).cache()
     if not violations.isEmpty():
-        log.warning("daily batch for %s rejected: %s", run.run_date,
-                    [tuple(r) for r in violations.limit(20).collect()])
+        log.warning("daily batch for %s rejected", run.run_date)
         return current, violations, False
     return D.upsert_daily(current, incoming, run.as_of_col), violations, True
 
 
 def nightly_daily_load(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    """Nightly load into a new version of the daily summary; logs the day's movers."""
+    """Nightly load into a new version of the daily summary; logs the day's movers.
+
+    The rule violations of a rejected batch are added to the table ``daily_load_violations``.
+    """
     run = Run(spark, tables_dir, **kw)
-    loaded, _, ok = load_daily(run)
+    loaded, violations, ok = load_daily(run)
+    if not ok:
+        append_rows(violations, run.output_dir, "daily_load_violations")
     write_version(loaded, run.output_dir, "daily_stock_summary")
     result = read_current(spark, run.output_dir, "daily_stock_summary")
     if ok:

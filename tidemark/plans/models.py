@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import os
 
@@ -13,8 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import features as X
 from tidemark.operators import models as MD
 from tidemark.plans.context import Run
-from tidemark.session import workspace
-from tidemark.sources.tables import append_results, append_rows, hadoop_fs, materialize
+from tidemark.sources.tables import append_rows, hadoop_fs, materialize
 
 log = logging.getLogger(__name__)
 
@@ -76,12 +74,6 @@ def class_weights(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return X.class_weights(_direction_samples(Run(spark, tables_dir, **kw)))
 
 
-def model_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
-    """Where a model trained on ``tables_dir`` is kept (one model per training source)."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return workspace(spark, "models", f"{name}-{key}")
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, p = hadoop_fs(spark, path)
     return fs.exists(p)
@@ -102,20 +94,13 @@ def price_forecast_job(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
              summary["n"], summary["mean"], summary["worst"], summary["worst_symbol"])
     append_rows(forecasts.select("symbol", "test_mae", run.as_of_col.alias("predicted_at")), run.output_dir,
                 "forecast_test_errors")
-    first_id = (run.tables.price_forecasts.agg(F.max("id")).first()[0] or 0) + 1
-    log_schema = run.tables.price_forecasts.schema
-    pending = [F.lit(None).cast(log_schema[c].dataType).alias(c)
-               for c in ("actual_price", "actual_direction", "price_error", "direction_correct")]
-    append_results(forecasts.select("symbol", "current_price", "predicted_price", "predicted_change",
-                                    "predicted_direction", *pending, "model_type",
-                                    F.lit(None).cast("timestamp").alias("evaluated_at")),
-                   run.output_dir, "price_predictions", run.as_of_col, first_id, "predicted_at")
+    run.append("price_forecasts", forecasts.drop("test_mae"), "predicted_at")
     return forecasts
 
 
 def direction_model(run: Run, retrain: bool = False, silver: DataFrame | None = None) -> MD.DirectionModel:
     """The saved direction model for these tables, trained first if absent or ``retrain``."""
-    path = model_dir(run.spark, "direction", run.tables_dir)
+    path = run.model_folder("direction")
     if not retrain and _exists(run.spark, os.path.join(path, "standardizer.json")):
         return MD.DirectionModel.load(path)
     source = silver if silver is not None else silver_seq(run)
@@ -132,14 +117,13 @@ def direction_model_job(spark: SparkSession, tables_dir: str, retrain: bool = Fa
     silver = silver_seq(run)
     model = direction_model(run, retrain, silver)
     scored = materialize(MD.direction_calls(model, silver, run.tables.watchlist), "direction_calls")
-    first_id = (run.tables.direction_calls.agg(F.max("id")).first()[0] or 0) + 1
-    append_results(scored, run.output_dir, "price_direction_predictions", run.as_of_col, first_id, "predicted_at")
+    run.append("direction_calls", scored, "predicted_at")
     return scored
 
 
 def sentiment_model(run: Run, retrain: bool = False) -> PipelineModel:
     """The saved sentiment classifier (with its vocabulary), trained first if absent or ``retrain``."""
-    path = model_dir(run.spark, "sentiment", run.tables_dir)
+    path = run.model_folder("sentiment")
     if not retrain and _exists(run.spark, os.path.join(path, "metadata")):
         return PipelineModel.load(path)
     model = MD.train_sentiment_model(run.tables.labelled_headlines)
@@ -159,13 +143,7 @@ def train_sentiment_classifier(spark: SparkSession, tables_dir: str, retrain: bo
 def score_sentiment(spark: SparkSession, tables_dir: str, retrain: bool = False, **kw) -> DataFrame:
     """Rescore the last day's lexicon-scored headlines not yet rescored; append them."""
     run = Run(spark, tables_dir, **kw)
-    learned = run.tables.learned_scores
-    appended = os.path.join(run.output_dir, "sentiment_nn_scores")
-    if _exists(spark, appended):
-        learned = learned.select("sentiment_id").unionByName(spark.read.parquet(appended).select("sentiment_id"))
-    model = sentiment_model(run, retrain)
-    out = materialize(MD.rescore_headlines(model, run.tables.headline_scores, learned, run.as_of_col),
-                      "learned_scores")
-    first_id = (run.tables.learned_scores.agg(F.max("id")).first()[0] or 0) + 1
-    append_results(out, run.output_dir, "sentiment_nn_scores", run.as_of_col, first_id, "analyzed_at")
+    out = materialize(MD.rescore_headlines(sentiment_model(run, retrain), run.tables.headline_scores,
+                                           run.tables.learned_scores, run.as_of_col), "learned_scores")
+    run.append("learned_scores", out, "analyzed_at")
     return out

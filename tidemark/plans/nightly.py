@@ -10,18 +10,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.ordering import global_row_number
 from tidemark.operators import daily as D
-from tidemark.operators import evaluation as E
-from tidemark.operators import features as X
-from tidemark.operators import models as MD
-from tidemark.operators import reports as RP
-from tidemark.operators import sentiment as S
 from tidemark.operators import serving as SV
 from tidemark.operators import ticks as T
-from tidemark.plans import daily as PD
-from tidemark.plans import refine as PR
+from tidemark.plans import daily, evaluation, models, refine, reports, sentiment
 from tidemark.plans.context import Run
-from tidemark.plans.models import direction_model, sentiment_model
-from tidemark.sources.tables import read_current, write_version
 
 log = logging.getLogger(__name__)
 
@@ -53,9 +45,9 @@ def _count(df: DataFrame, section: str) -> DataFrame:
         F.lit(section).alias("section"), F.lit(1).alias("position"), F.to_json(F.struct("rows")).alias("row_json"))
 
 
-def status_report(bronze: DataFrame, silver: DataFrame, snapshot: DataFrame, daily: DataFrame, gold: DataFrame,
+def status_report(bronze: DataFrame, silver: DataFrame, snapshot: DataFrame, summary: DataFrame, gold: DataFrame,
                   fact: DataFrame, dim: DataFrame, forecasts: DataFrame, scores: DataFrame, learned: DataFrame,
-                  directions: DataFrame, reports: DataFrame, watchlist: DataFrame) -> DataFrame:
+                  directions: DataFrame, analyses: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Thirteen probes as (section, position, row_json): counts, whole small tables and newest rows.
 
     Every "newest k" probe is a distributed top-k (``orderBy().limit(k)``);
@@ -67,14 +59,14 @@ def status_report(bronze: DataFrame, silver: DataFrame, snapshot: DataFrame, dai
         _rows(snapshot, "symbol_snapshot", [F.col("symbol")]),
         _rows(dim, "symbol_dimension", [F.col("symbol")]),
         _rows(SV.accuracy_summary(forecasts, watchlist.select("symbol")), "forecast_accuracy", [F.col("symbol")]),
-        _newest(daily, [F.col("date").desc(), F.col("symbol")], 5, "daily_summary"),
+        _newest(summary, [F.col("date").desc(), F.col("symbol")], 5, "daily_summary"),
         _newest(gold, [F.col("date").desc(), F.col("symbol")], 5, "gold_daily_metrics"),
         _newest(fact, [F.col("date").desc(), F.col("symbol")], 5, "stock_performance"),
         _newest(forecasts, [F.col("predicted_at").desc_nulls_last(), F.col("id").desc()], 5, "price_forecasts"),
         _newest(scores, [F.col("analyzed_at").desc_nulls_last(), F.col("id").desc()], 10, "sentiment_scores"),
         _newest(learned, [F.col("analyzed_at").desc_nulls_last(), F.col("id").desc()], 10, "learned_scores"),
         _newest(directions, [F.col("predicted_at").desc_nulls_last(), F.col("id").desc()], 10, "direction_calls"),
-        _newest(reports.select("id", "symbol", "report", "model", "generated_at"),
+        _newest(analyses.select("id", "symbol", "report", "model", "generated_at"),
                 [F.col("generated_at").desc_nulls_last(), F.col("id").desc()], 6, "analyst_reports", {"report": 150}),
     ]
     out = probes[0]
@@ -95,111 +87,52 @@ def nightly_status_report(spark: SparkSession, tables_dir: str, **kw) -> DataFra
                          t.analyst_reports, t.watchlist)
 
 
-class _Steps:
-    """Writes the nightly tables and keeps the step log (step, status, rows, seconds)."""
-
-    def __init__(self, run: Run):
-        self.run, self.rows = run, []
-
-    def table(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a new version of ``name`` and return the written table."""
-        start = time.time()
-        write_version(df, self.run.output_dir, name)
-        out = read_current(self.run.spark, self.run.output_dir, name)
-        self.rows.append((name, "written", out.count(), round(time.time() - start, 3)))
-        return out
-
-    def note(self, name: str, status: str, rows: int | None = None, seconds: float = 0.0) -> None:
-        self.rows.append((name, status, rows, round(seconds, 3)))
+# The batch in order. Grading comes before the purge, which drops ticks that it needs.
+STEPS = [
+    ("bronze_to_silver", refine.bronze_to_silver),
+    ("silver_to_gold", refine.silver_to_gold),
+    ("forecast_evaluation", evaluation.forecast_evaluation),
+    ("nightly_daily_load", daily.nightly_daily_load),
+    ("stock_performance_marts", daily.stock_performance_marts),
+    ("mart_quality_checks", daily.mart_quality_checks),
+    ("headline_sentiment", sentiment.headline_sentiment),
+    ("score_sentiment", models.score_sentiment),
+    ("direction_model_job", models.direction_model_job),
+    ("price_forecast_job", models.price_forecast_job),
+    ("report_generation", reports.report_generation),
+    ("retention_purge", refine.retention_purge),
+]
 
 
 def nightly_run(spark: SparkSession, tables_dir: str, halt_on_failed_checks: bool = True, generator=None,
                 **kw) -> DataFrame:
-    """The whole nightly batch with one run time; returns the step log.
-
-    Order: purge, silver, gold and snapshot, daily load, marts and their tests
-    (a failed test stops the model and report steps unless
-    ``halt_on_failed_checks`` is False), lexicon sentiment, learned sentiment,
-    direction calls, price forecasts, forecast evaluation, reports. Every table
-    is written as a new version under the run's output folder; the status
-    report is written last in every case.
+    """Run the nightly batch with one run time; return position, step, rows and status of each step.
+
+    Every step stores its tables in the run's output folder and reads them as earlier steps,
+    or earlier nights in the same folder, left them. A failed mart test gives its step the
+    status 'failed' and, unless ``halt_on_failed_checks`` is False, ends the run there.
     """
     run = Run(spark, tables_dir, **kw)
-    t, as_of = run.tables, run.as_of_col
-    steps = _Steps(run)
-
-    purged = PR.retention_purge_all(run)
-    bronze = steps.table("stock_prices", purged["stock_prices"])
-    sentiment_log = steps.table("sentiment_scores", purged["sentiment_scores"])
-    forecast_log = steps.table("price_predictions", purged["price_predictions"])
-
-    silver = steps.table("stock_prices_silver", T.silver_ticks(bronze, as_of, keep_seq=True))
-    gold = steps.table("gold_daily_metrics", T.gold_daily_metrics(silver, as_of))
-    snapshot = steps.table("gold_symbol_snapshot", T.symbol_snapshot(silver, as_of))
-
-    try:
-        loaded, _, ok = PD.load_daily(run)
-        steps.note("daily_load", "loaded" if ok else "rejected")
-    except PD.BatchRejected as exc:
-        log.warning("daily load skipped: %s", exc)
-        loaded = t.daily_summary
-        steps.note("daily_load", "empty")
-    daily = steps.table("daily_stock_summary", loaded)
-
-    fact = steps.table("fct_stock_performance", D.stock_performance(D.stage_daily(daily)))
-    dim = steps.table("dim_symbol_stats", D.symbol_stats(daily))
-    checks = steps.table("mart_checks", PD.mart_checks(fact, dim, daily, run.as_of.date()))
-    failed = [r["test"] for r in checks.filter(~F.col("passed")).collect()]
-    halted = bool(failed) and halt_on_failed_checks
-    steps.note("mart_checks", "failed: " + ",".join(failed) if failed else "passed")
-
-    learned_log, direction_log, reports_log = t.learned_scores, t.direction_calls, t.analyst_reports
-    if not halted:
-        headlines = S.score_headlines(S.nightly_headlines(t.news_feeds, t.watchlist, as_of))
-        max_id = sentiment_log.agg(F.max("id")).first()[0] or 0
-        new_scores = headlines.select((F.lit(max_id + 1) + F.monotonically_increasing_id()).alias("id"), "symbol",
-                                      "headline", "sentiment", "score_neg", "score_neu", "score_pos", "confidence",
-                                      as_of.alias("analyzed_at"))
-        sentiment_log = steps.table("sentiment_scores", sentiment_log.unionByName(new_scores))
-
-        rescored = MD.rescore_headlines(sentiment_model(run), sentiment_log, learned_log, as_of)
-        nn_max = learned_log.agg(F.max("id")).first()[0] or 0
-        new_learned = rescored.select((F.lit(nn_max + 1) + F.monotonically_increasing_id()).alias("id"), "*",
-                                      as_of.alias("analyzed_at"))
-        learned_log = steps.table("sentiment_nn_scores", learned_log.unionByName(new_learned))
-
-        calls = MD.direction_calls(direction_model(run, silver=silver), silver, t.watchlist)
-        d_max = direction_log.agg(F.max("id")).first()[0] or 0
-        direction_log = steps.table("price_direction_predictions", direction_log.unionByName(calls.select(
-            (F.lit(d_max + 1) + F.monotonically_increasing_id()).alias("id"), "*", as_of.alias("predicted_at"))))
-
-        history = X.training_history(silver, t.watchlist, keep="newest")
-        forecasts = MD.price_forecasts(history)
-        f_max = forecast_log.agg(F.max("id")).first()[0] or 0
-        new_fc = forecasts.select(
-            (F.lit(f_max + 1) + F.monotonically_increasing_id()).alias("id"), "symbol", "current_price",
-            "predicted_price", "predicted_change", "predicted_direction",
-            *[F.lit(None).cast(forecast_log.schema[c].dataType).alias(c)
-              for c in ("actual_price", "actual_direction", "price_error", "direction_correct")],
-            "model_type", as_of.alias("predicted_at"), F.lit(None).cast("timestamp").alias("evaluated_at"))
-        forecast_log = steps.table("price_predictions", forecast_log.unionByName(new_fc))
-
-        graded = E.grade(E.match_actuals(E.pending_forecasts(forecast_log, as_of), silver), as_of)
-        forecast_log = steps.table("price_predictions", E.write_back(forecast_log, graded))
-
-        context = RP.report_context(t.watchlist, snapshot, daily, sentiment_log, learned_log, forecast_log,
-                                    direction_log, as_of)
-        reports = RP.generate_reports(RP.report_prompts(context), generator)
-        r_max = reports_log.agg(F.max("id")).first()[0] or 0
-        reports_log = steps.table("llm_reports", reports_log.unionByName(reports.select(
-            (F.lit(r_max + 1) + F.monotonically_increasing_id()).alias("id"), "symbol", "report", "model",
-            "data_snapshot", as_of.alias("generated_at")), allowMissingColumns=True))
-    else:
-        for name in ("sentiment_scores", "sentiment_nn_scores", "price_direction_predictions",
-                     "price_predictions", "llm_reports"):
-            steps.note(name, "skipped")
-
-    steps.table("status_report", status_report(
-        bronze, silver, snapshot, daily, gold, fact, dim, forecast_log, sentiment_log, learned_log,
-        direction_log, reports_log, t.watchlist))
-    return spark.createDataFrame(steps.rows, "step string, status string, rows bigint, seconds double")
+    done = []
+    for position, (step, job) in enumerate(STEPS, 1):
+        start = time.time()
+        extra = {"generator": generator} if step == "report_generation" else {}
+        result = job(spark, tables_dir, as_of=run.as_of, output_dir=run.output_dir, **extra)
+        failed = []
+        if step == "mart_quality_checks":
+            tests = result.collect()
+            rows, failed = len(tests), [t["test"] for t in tests if not t["passed"]]
+        else:
+            rows = result.count()
+        done.append((position, step, rows, "failed" if failed else "ok"))
+        log.info("%s: %s rows in %.1f s", step, rows, time.time() - start)
+        if failed:
+            log.warning("mart tests failed: %s", ", ".join(failed))
+            if halt_on_failed_checks:
+                break
+    return spark.createDataFrame(done, "position int, step string, rows bigint, status string")
+
+
+def nightly_run_to_end(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    """The nightly batch for tables with known bad days: failed mart tests are reported, not obeyed."""
+    return nightly_run(spark, tables_dir, halt_on_failed_checks=False, **kw)

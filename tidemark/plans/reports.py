@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import reports as RP
 from tidemark.operators import ticks as T
 from tidemark.plans.context import Run
-from tidemark.sources.tables import append_results, materialize
+from tidemark.sources.tables import materialize
 
 
 def context_of(run: Run, snapshot: DataFrame | None = None, daily: DataFrame | None = None,
@@ -38,10 +38,9 @@ def report_prompts(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 def write_reports(run: Run, prompts: DataFrame, generator: Callable[[str, dict], str] | None = None) -> DataFrame:
     """Generate reports and append them (with id and time) to the report log."""
     reports = materialize(RP.generate_reports(prompts, generator), "reports")
-    max_id = run.tables.analyst_reports.agg(F.max("id")).first()[0] or 0
     logged = reports.select("symbol", F.when(F.col("error").isNull(), F.col("report")).otherwise(F.lit(""))
                             .alias("report"), "model", "data_snapshot", "error")
-    append_results(logged, run.output_dir, "llm_reports", run.as_of_col, max_id + 1, "generated_at")
+    run.append("analyst_reports", logged, "generated_at")
     return reports
 
 

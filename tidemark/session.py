@@ -66,6 +66,16 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "tidemark", *parts)
 
 
+def durable_folder(spark: SparkSession, *parts: str) -> str:
+    """A folder that later applications with the same ``spark.checkpoint.dir`` find again.
+
+    Spark gives each application its own subfolder for checkpoints; models and stream
+    checkpoints have to outlive it, so they lie beside those subfolders.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return os.path.join(root, "tidemark", *parts)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder unique to one run of ``job`` (its output tables and state)."""
     return workspace(spark, "runs", f"{job}-{uuid.uuid4().hex[:12]}")

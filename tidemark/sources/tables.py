@@ -28,20 +28,52 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+# Tables that jobs maintain, with the name their versions have in a warehouse.
+MAINTAINED = {
+    "watchlist": "watchlist",
+    "daily_summary": "daily_stock_summary",
+    "headline_scores": "sentiment_scores",
+    "learned_scores": "sentiment_nn_scores",
+    "price_forecasts": "price_predictions",
+    "direction_calls": "price_direction_predictions",
+    "analyst_reports": "llm_reports",
+}
+BRONZE = "stock_prices"
+
+
 class Tables:
-    """Lazy access to the stored tables under one folder."""
+    """Lazy access to the stored tables under one folder.
+
+    With a ``warehouse``, a table that earlier jobs maintained there is read from its newest
+    version. Bronze ticks keep arriving in the folder, so they are what the last purge kept
+    and every tick inserted since (ids grow with each insert).
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, warehouse: str | None = None):
         self.spark = spark
         self.root = root
+        self.warehouse = warehouse
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        stored = self.stored_version(name)
+        if stored is None:
+            return read_table(self.spark, self.root, name)
+        kept = self.spark.read.schema(TABLES[name]).parquet(stored)
+        if name != "price_ticks":
+            return kept
+        last = kept.agg({"id": "max"}).first()[0]
+        arrived = read_table(self.spark, self.root, name)
+        return kept.unionByName(arrived if last is None else arrived.filter(arrived["id"] > last))
+
+    def stored_version(self, name: str) -> str | None:
+        """Path of the newest version of table ``name`` in the warehouse, or None."""
+        stored = BRONZE if name == "price_ticks" else MAINTAINED.get(name)
+        return current_version(self.spark, self.warehouse, stored) if self.warehouse and stored else None
 
 
 _VERSION = re.compile(r"^v(\d{6})-[0-9a-f]+$")
