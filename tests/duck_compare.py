@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = ["watchlist", "price_ticks", "quote_messages", "quote_bars", "daily_summary",
           "news_feeds", "labelled_headlines", "headline_scores", "learned_scores",
-          "price_forecasts", "direction_calls", "analyst_reports"]
+          "price_forecasts", "direction_calls", "analyst_reports", "gold_history", "pages"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -157,3 +157,25 @@ def test_database_search_ignores_temporary_views(spark):
     spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("gamma_scores")
     with pytest.raises(ValueError):
         R.union_matching_tables(spark, "%_scores", database_pattern="def%")
+
+
+def test_date_spine_hours_quarters_and_years(spark):
+    hours = R.date_spine(spark, dt.datetime(2026, 1, 1, 22), dt.datetime(2026, 1, 2, 1), "hour").collect()
+    assert [r[0].hour for r in hours] == [22, 23, 0]
+    quarters = R.date_spine(spark, dt.date(2026, 1, 1), dt.date(2026, 10, 1), "quarter").collect()
+    assert [r[0].month for r in quarters] == [1, 4, 7]
+    years = R.date_spine(spark, dt.date(2024, 1, 1), dt.date(2026, 1, 2), "year").collect()
+    assert [r[0].year for r in years] == [2024, 2025, 2026]
+
+
+def test_pivot_with_comparison_and_distinct_values(spark):
+    import operator
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "x"), ("a", 3, "y"), ("b", 1, "z")], "k string, n int, who string")
+    out = R.pivot_values(df, ["k"], "n", [2, 3], agg="count", then=F.col("who"), otherwise=None, prefix="from_",
+                         compare=operator.ge, distinct=True)
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 2, 1), ("b", 0, 0)]
+
+
+def test_every_stored_table_can_match(spark, odd):
+    from tidemark.plans.reshape import stored_tables
+    assert {"pages", "labels", "headline_scores"} <= set(stored_tables(spark, odd))

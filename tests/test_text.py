@@ -138,3 +138,28 @@ def test_distinct_headlines_estimate(spark, sf001):
     for r in rows:
         scored, guess = est[(r["symbol"], r["date"])]
         assert scored == r["n"] and guess <= scored and abs(guess - r["d"]) <= 0.05 * r["d"]
+
+
+def test_feed_documents_at_the_edge(spark):
+    # Made-up feeds: two titles in one item, an item without a title, text and a second root after the end.
+    two = "<rss><channel><item><title>a</title><title>b &amp; c</title></item><item><link>x</link></item></channel></rss>"
+    quoted = "<rss><channel><item><title><![CDATA[</rss> d]]></title></item></channel></rss> <!-- end -->\n"
+    docs = [two, two + " junk", two + "<rss/>", quoted, None, ""]
+    feeds = spark.createDataFrame([(i, "A", None, d) for i, d in enumerate(docs)],
+                                  "feed_id long, symbol string, fetched_at timestamp, xml string")
+    got = sorted((r["feed_id"], r["position"], r["headline"]) for r in S.feed_headlines(feeds).collect())
+    assert got == [(0, 1, "a"), (0, 2, "b & c"), (3, 1, "</rss> d")]
+
+
+def test_url_parameter_keeps_fragment_and_first_value(spark):
+    from pyspark.sql import functions as F
+    urls = ["h/?page=2#top", "h/?page=&page=3", "h/?xpage=1", "page=4", None]
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    assert [r[0] for r in df.select(url_parameter(F.col("u"), "page")).collect()] == ["2#top", None, None, None, None]
+
+
+def test_headline_levels_count_each_headline_once(spark):
+    from decimal import Decimal
+    rows = [("A", "x", Decimal("0.5")), ("A", "x", Decimal("0.9")), ("A", "X", Decimal("0.7")), ("A", "y", None)]
+    scores = spark.createDataFrame(rows, "symbol string, headline string, confidence decimal(6,4)")
+    assert [tuple(r) for r in S.headlines_by_confidence(scores).collect()] == [("A", 2, 2, 1)]

@@ -45,8 +45,8 @@ def url_path(url: Column) -> Column:
 
 
 def url_parameter(url: Column, name: str) -> Column:
-    """Value of query parameter ``name`` (whole-name match); NULL when absent or empty."""
+    """Text after the first ``name=`` that follows '?' or '&', up to the next '&'; NULL when absent or empty."""
     import re
-    pattern = r"(?:^|[?&])" + re.escape(name) + r"=([^&#]*)"
+    pattern = r"[?&]" + re.escape(name) + r"=([^&]*)"
     value = F.regexp_extract(url, pattern, 1)
     return F.when(value == "", F.lit(None)).otherwise(value)

@@ -177,3 +177,40 @@ def close_open_ratio(daily: DataFrame) -> DataFrame:
 def with_daily_key(daily: DataFrame) -> DataFrame:
     """id, symbol, date and a hashed surrogate key of (symbol, date)."""
     return daily.select("id", "symbol", "date", surrogate_key("symbol", "date").alias("sk"))
+
+
+def sector_performance(daily: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Price change of each sector's symbols by calendar month, quarter and year.
+
+    A symbol's change runs from its first open to its last close in the period, over rows with
+    a positive open and close. Every period of the table has a row for every sector.
+    """
+    kinds = ("month", "quarter", "year")
+    first, last = daily.agg(F.min("date"), F.max("date")).first()
+    price_change = (F.col("_close") - F.col("_open")).cast("double") / F.col("_open") * 100
+    periods = F.explode(F.array(*[F.struct(F.lit(k).alias("period_type"), F.trunc("date", k).alias("period_start"))
+                                  for k in kinds]))
+    changes = (daily.filter("open > 0 AND close > 0").select("symbol", "date", "id", "open", "close", periods.alias("_p"))
+               .groupBy("symbol", "_p.period_type", "_p.period_start")
+               .agg(F.min_by("open", F.struct("date", "id")).alias("_open"),
+                    F.max_by("close", F.struct("date", "id")).alias("_close"))
+               .withColumn("_change", price_change))
+    sectors = watchlist.groupBy("symbol").agg(F.min_by(F.struct("sector"), "id").alias("_w"))
+    found = (changes.join(sectors, "symbol", "left")
+             .groupBy(F.col("_w.sector").alias("sector"), "period_type", "period_start")
+             .agg(F.count(F.lit(1)).alias("symbols"), F.count_if(F.col("_change") > 0).alias("rising"),
+                  F.avg("_change").alias("avg_change"),
+                  F.min_by("symbol", F.struct(-F.col("_change"), "symbol")).alias("best_symbol"),
+                  F.min_by("symbol", F.struct("_change", "symbol")).alias("worst_symbol")))
+
+    def starts(kind: str, months: int) -> Column:
+        days = F.sequence(F.trunc(F.lit(first), kind), F.trunc(F.lit(last), kind), F.expr(f"INTERVAL {months} MONTH"))
+        return F.transform(days, lambda day: F.struct(F.lit(kind).alias("period_type"), day.alias("period_start")))
+
+    calendar = F.explode(F.flatten(F.array(*[starts(*kind) for kind in zip(kinds, (1, 3, 12))])))
+    grid = (watchlist.select("sector").union(found.select("sector")).distinct()
+            .select("sector", calendar.alias("_p")).select("sector", "_p.*"))
+    values = ["symbols", "rising", "avg_change", "best_symbol", "worst_symbol"]
+    empty = grid.withColumn("symbols", F.lit(0)).withColumn("rising", F.lit(0))
+    return (found.unionByName(empty, allowMissingColumns=True).groupBy("sector", "period_type", "period_start")
+            .agg(*[F.max(c).alias(c) for c in values]))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import MICROS_PER_MINUTE
+from tidemark.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date
 
 
 def _minute(c: str | Column) -> Column:
@@ -29,13 +29,15 @@ def pending_forecasts(forecasts: DataFrame, as_of: Column, min_age_days: int = 1
                             & (F.col("predicted_at") < as_of - F.make_interval(days=F.lit(min_age_days))))
 
 
-def match_actuals(pending: DataFrame, ticks: DataFrame, horizon_days: int = 2) -> DataFrame:
-    """Pending forecasts with ``actual_time`` and ``actual_price`` of the first tick in
-    (predicted_at, predicted_at + horizon); forecasts without one are dropped."""
-    fc = pending.select("id", "symbol", "predicted_at", _minute("predicted_at").alias("_m"))
+def first_later_tick(points: DataFrame, ticks: DataFrame) -> DataFrame:
+    """For each point (``id``, ``symbol``, ``after``) the first same-symbol tick later than ``after``.
+
+    Returns ``id``, ``actual_time`` and ``actual_price``; points without a later tick are absent.
+    """
+    fc = points.select("id", "symbol", "after", _minute("after").alias("_m"))
     tk = ticks.select("symbol", "event_time", "price", _minute("event_time").alias("_m"))
-    # Part 1: later ticks inside the prediction's own minute.
-    f1 = fc.select("id", F.col("symbol").alias("_fs"), F.col("_m").alias("_fm"), F.col("predicted_at").alias("_fp"))
+    # Part 1: later ticks inside the point's own minute.
+    f1 = fc.select("id", F.col("symbol").alias("_fs"), F.col("_m").alias("_fm"), F.col("after").alias("_fp"))
     same = (f1.join(tk, (F.col("_fs") == F.col("symbol")) & (F.col("_fm") == F.col("_m"))
                     & (F.col("event_time") > F.col("_fp")))
             .groupBy("id").agg(F.min_by(F.struct(F.col("event_time").alias("t"), F.col("price").alias("p")),
@@ -43,20 +45,81 @@ def match_actuals(pending: DataFrame, ticks: DataFrame, horizon_days: int = 2) -
     # Part 2: first tick of the next minute holding any tick (as-of over minute summaries).
     firsts = tk.groupBy("symbol", "_m").agg(F.min_by(F.struct(F.col("event_time").alias("t"),
                                                               F.col("price").alias("p")), "event_time").alias("_first"))
-    rows = (firsts.select("symbol", "_m", F.lit(1).alias("_kind"), "_first", F.lit(None).cast("long").alias("id"))
+    rows = (firsts.select("symbol", "_m", F.lit(1).alias("_kind"), "_first",
+                          F.lit(None).cast(fc.schema["id"].dataType).alias("id"))
             .unionByName(fc.select("symbol", "_m", F.lit(0).alias("_kind"),
                                    F.lit(None).cast(firsts.schema["_first"].dataType).alias("_first"), "id")))
     later_first = Window.partitionBy("symbol").orderBy(F.col("_m").desc(), F.col("_kind").asc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     nxt = (rows.withColumn("_next", F.last("_first", ignorenulls=True).over(later_first))
            .filter(F.col("_kind") == 0).select("id", "_next"))
-    both = (fc.join(same, "id", "left").join(nxt, "id", "left")
-            .withColumn("_hit", F.coalesce(F.col("_same"), F.col("_next")))
-            .filter(F.col("_hit").isNotNull()
-                    & (F.col("_hit.t") < F.col("predicted_at") + F.make_interval(days=F.lit(horizon_days))))
+    return (fc.select("id").join(same, "id", "left").join(nxt, "id", "left")
+            .withColumn("_hit", F.coalesce(F.col("_same"), F.col("_next"))).filter(F.col("_hit").isNotNull())
             .select("id", F.col("_hit.t").alias("actual_time"), F.col("_hit.p").alias("actual_price")))
+
+
+def match_actuals(pending: DataFrame, ticks: DataFrame, horizon_days: int = 2) -> DataFrame:
+    """Pending forecasts with ``actual_time`` and ``actual_price`` of the first tick in
+    (predicted_at, predicted_at + horizon); forecasts without one are dropped.
+
+    Only ticks of the pending symbols, between the first pending forecast and the end of the
+    last one's horizon, are read.
+    """
+    first, last = pending.agg(F.min(F.unix_micros("predicted_at")), F.max(F.unix_micros("predicted_at"))).first()
+    until = None if last is None else last + horizon_days * MICROS_PER_DAY
+    ticks = (ticks.filter(F.col("event_time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(until))))
+             .join(pending.select("symbol").distinct(), "symbol", "left_semi"))
     keep = ["id", "symbol", "current_price", "predicted_price", "predicted_direction", "predicted_at"]
-    return pending.select(*keep).join(both, "id")
+    later = first_later_tick(pending.select("id", "symbol", F.col("predicted_at").alias("after")), ticks)
+    return (pending.select(*keep).join(later, "id")
+            .filter(F.col("actual_time") < F.col("predicted_at") + F.make_interval(days=F.lit(horizon_days))))
+
+
+# Horizon buckets of the calibration report: name, first and last hour (exclusive) after the forecast.
+HORIZONS = [("0-1h", 0, 1), ("1-6h", 1, 6), ("6-24h", 6, 24), ("24-48h", 24, 48)]
+
+
+def forecast_calibration(forecasts: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Mean absolute percent error of evaluated forecasts per symbol, model, week and horizon.
+
+    The actual price is that of the first tick in the horizon. It is looked up once for each
+    different symbol and forecast time, however many forecasts share them.
+    """
+    done = forecasts.filter(F.col("evaluated_at").isNotNull() & F.col("predicted_at").isNotNull())
+    made = F.unix_micros("predicted_at")
+    # A tick exactly at the forecast's time is no later tick; one exactly at a later bucket's start counts.
+    buckets = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("horizon"),
+                 F.timestamp_micros(made + first * MICROS_PER_HOUR - (1 if first else 0)).alias("after"),
+                 F.timestamp_micros(made + last * MICROS_PER_HOUR).alias("until")) for name, first, last in HORIZONS]))
+    points = (done.select("symbol", "predicted_at").distinct().select("symbol", "predicted_at", buckets.alias("_b"))
+              .select(F.struct("symbol", "predicted_at", "_b.horizon", "_b.until").alias("id"), "symbol", "_b.after"))
+    actual = (first_later_tick(points, ticks).filter(F.col("actual_time") < F.col("id.until"))
+              .select("id.symbol", "id.predicted_at", "id.horizon", "actual_price"))
+    day = utc_date("predicted_at")
+    error = F.abs(F.col("predicted_price") - F.col("actual_price")).cast("double") / F.col("actual_price") * 100
+    return (done.drop("actual_price").join(actual, ["symbol", "predicted_at"])
+            .groupBy("symbol", "model_type", F.date_sub(day, F.weekday(day)).alias("week"), "horizon")
+            .agg(F.count(F.lit(1)).alias("forecasts"), F.avg(error).alias("mean_abs_pct_error")))
+
+
+def stage_runs(logs: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Runs of the nightly stages, from each stage's result log and the log's time column.
+
+    Rows of a log at most a minute apart belong to one run. Runs of all stages are then put in
+    order of time; there are a few each night, so one task can order them.
+    """
+    times = None
+    for stage, (rows, column) in logs.items():
+        counted = (rows.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("t"))
+                   .agg(F.count(F.lit(1)).alias("n")).select(F.lit(stage).alias("stage"), "t", "n"))
+        times = counted if times is None else times.unionByName(counted)
+    runs = (times.groupBy("stage", F.session_window("t", "1 minute 1 microsecond"))
+            .agg(F.min("t").alias("started_at"), F.max("t").alias("ended_at"), F.sum("n").alias("rows_written"))
+            .drop("session_window"))
+    order = Window.orderBy("started_at", "ended_at", "stage")
+    return (runs.withColumn("next_stage", F.lead("stage").over(order))
+            .withColumn("overlaps_next", F.coalesce(F.col("ended_at") > F.lead("started_at").over(order), F.lit(False))))
 
 
 def grade(matched: DataFrame, evaluated_at: Column) -> DataFrame:

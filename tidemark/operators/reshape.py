@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import operator
+from collections.abc import Callable
 import fnmatch
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -121,16 +123,17 @@ def deduplicate(df: DataFrame, partition_by: list[str], order_by: list[Column],
 
 
 def pivot_values(df: DataFrame, by: list[str], column: str, values: list, agg: str = "sum",
-                 then=1, otherwise=0, prefix: str = "", suffix: str = "",
-                 names: list[str] | None = None) -> DataFrame:
-    """One conditional aggregate per listed value: ``agg(when(column = v, then) else otherwise)``.
+                 then=1, otherwise=0, prefix: str = "", suffix: str = "", names: list[str] | None = None,
+                 compare: Callable[[Column, Column], Column] = operator.eq, distinct: bool = False) -> DataFrame:
+    """One conditional aggregate per listed value: ``agg(when(compare(column, v), then) else otherwise)``.
 
-    Absent cells are ``otherwise`` (0), not NULL as with ``groupBy().pivot()``.
+    Absent cells are ``otherwise`` (0; None leaves them out of the aggregate), not NULL as with
+    ``groupBy().pivot()``. With ``distinct`` each different value counts once (sum and count).
     """
-    fn = getattr(F, agg)
+    fn = getattr(F, f"{agg}_distinct" if distinct else agg)
     labels = names or [f"{prefix}{v}{suffix}" for v in values]
-    cols = [fn(F.when(F.col(column) == F.lit(v), F.lit(then)).otherwise(F.lit(otherwise))).alias(label)
-            for v, label in zip(values, labels)]
+    cols = [fn(F.when(compare(F.col(column), F.lit(v)), then if isinstance(then, Column) else F.lit(then))
+               .otherwise(F.lit(otherwise))).alias(label) for v, label in zip(values, labels)]
     return df.groupBy(*by).agg(*cols)
 
 
@@ -147,20 +150,22 @@ def date_spine(spark: SparkSession, start: dt.date | dt.datetime, end: dt.date |
                unit: str = "day", name: str = "date_day") -> DataFrame:
     """One row per period from ``start`` up to but excluding ``end``.
 
-    Built with ``spark.range``, so it is distributed and needs no driver-side list.
+    Hours are UTC timestamps, all other units dates. Built with ``spark.range``, so it is
+    distributed and needs no driver-side list.
     """
-    if unit not in ("day", "week", "month"):
-        raise ValueError("unit must be day, week or month")
-    if unit == "month":
-        months = (end.year - start.year) * 12 + (end.month - start.month)
-        base = F.lit(dt.date(start.year, start.month, start.day if isinstance(start, dt.date) else 1))
-        spine = spark.range(0, max(months, 0)).select(F.add_months(base, F.col("id").cast("int")).alias(name))
-    else:
-        step = 7 if unit == "week" else 1
-        days = ((end - start).days + step - 1) // step
-        base = F.lit(start if not isinstance(start, dt.datetime) else start.date())
-        spine = spark.range(0, max(days, 0)).select(F.date_add(base, (F.col("id") * step).cast("int")).alias(name))
-    return spine.filter(F.col(name) < F.lit(end if not isinstance(end, dt.datetime) else end.date()))
+    if unit == "hour":
+        first, last = (int(dt.datetime(*t.timetuple()[:6], tzinfo=dt.timezone.utc).timestamp()) for t in (start, end))
+        return spark.range(first, last, 3600).select(F.timestamp_seconds("id").alias(name))
+    first, last = (t.date() if isinstance(t, dt.datetime) else t for t in (start, end))
+    days, months = {"day": 1, "week": 7}.get(unit), {"month": 1, "quarter": 3, "year": 12}.get(unit)
+    if days:
+        return spark.range(0, max((last - first).days, 0), days).select(
+            F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
+    if not months:
+        raise ValueError("unit must be hour, day, week, month, quarter or year")
+    span = (last.year - first.year) * 12 + last.month - first.month + 1
+    spine = spark.range(0, max(span, 0), months).select(F.add_months(F.lit(first), F.col("id").cast("int")).alias(name))
+    return spine.filter(F.col(name) < F.lit(last))
 
 
 def number_series(spark: SparkSession, n: int, name: str = "generated_number") -> DataFrame:

@@ -187,3 +187,9 @@ def safe_close_open_ratio(spark: SparkSession, tables_dir: str, **kw) -> DataFra
 
 def daily_surrogate_key(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return D.with_daily_key(Run(spark, tables_dir, **kw).tables.daily_summary)
+
+
+def sector_period_performance(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    """Sector report: average change, breadth, best and worst symbol by month, quarter and year."""
+    t = Run(spark, tables_dir, **kw).tables
+    return D.sector_performance(t.daily_summary, t.watchlist)

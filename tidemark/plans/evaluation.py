@@ -39,3 +39,17 @@ def evaluation_run_summary(spark: SparkSession, tables_dir: str, **kw) -> DataFr
     run = Run(spark, tables_dir, **kw)
     graded = grade_pending(run, run.tables.price_forecasts, run.silver())
     return E.run_totals(graded)
+
+
+def forecast_calibration(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    """How far each forecast model is off, per symbol, week and horizon."""
+    run = Run(spark, tables_dir, **kw)
+    return E.forecast_calibration(run.tables.price_forecasts, run.silver())
+
+
+def stage_run_history(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    """When each nightly stage ran, what it wrote, and whether the next one began before it ended."""
+    t = Run(spark, tables_dir, **kw).tables
+    times = {"headline_scores": "analyzed_at", "learned_scores": "analyzed_at", "direction_calls": "predicted_at",
+             "analyst_reports": "generated_at", "price_forecasts": "predicted_at"}
+    return E.stage_runs({name: (t[name], column) for name, column in times.items()})

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import safe_sum
+from tidemark.functions.text import url_parameter
 from tidemark.operators import reshape as R
 from tidemark.plans.context import Run
-from tidemark.sources.schemas import TABLES
-from tidemark.sources.tables import hadoop_fs, table_path
+from tidemark.sources.tables import hadoop_fs
 
 
 def union_score_logs(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
@@ -21,12 +23,9 @@ def union_score_logs(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The tables stored in ``tables_dir`` (the folder is the catalog), by name."""
     run = Run(spark, tables_dir)
-    found = {}
-    for name in TABLES:
-        fs, path = hadoop_fs(spark, table_path(tables_dir, name))
-        if fs.exists(path):
-            found[name] = run.tables[name]
-    return found
+    fs, folder = hadoop_fs(spark, tables_dir)
+    names = sorted(entry.getPath().getName() for entry in fs.listStatus(folder))
+    return {name: run.tables[name] for name, kind in map(os.path.splitext, names) if kind == ".parquet"}
 
 
 def union_matching_tables(spark: SparkSession, tables_dir: str, pattern: str = "%_scores",
@@ -76,3 +75,10 @@ def safe_score_total(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     learned = Run(spark, tables_dir, **kw).tables.learned_scores
     total = safe_sum("score_negative", "score_neutral", "score_positive").cast("decimal(8,4)")
     return learned.select("id", total.alias("total"))
+
+
+def page_url_parameters(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    """Paging and traffic-source parameters of every page's url."""
+    pages = Run(spark, tables_dir, **kw).tables.pages
+    return pages.select("page_id", *[url_parameter(F.col("url"), name).alias(name)
+                                     for name in ("page", "ref", "utm_source")])

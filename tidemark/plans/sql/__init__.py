@@ -2,7 +2,7 @@
 
 Each ``<name>.sql`` file computes the result of the job of the same name over
 the stored tables registered as views under their table names. ``{silver}``
-stands for the silver-tick statement. The run time is the replay time (the UTC
+stands for the silver-tick statement and ``{gold}`` for the daily metrics. The run time is the replay time (the UTC
 midnight after the newest tick), as the jobs derive it.
 """
 
@@ -20,6 +20,8 @@ def names() -> list[str]:
 def load(name: str) -> str:
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
         text = fh.read()
+    if "{gold}" in text:
+        text = text.replace("{gold}", load("silver_to_gold"))
     if "{silver}" in text:
         text = text.replace("{silver}", load("bronze_to_silver"))
     return text

@@ -59,6 +59,10 @@ DIRECTION_CALLS = _s(("id", LONG), ("symbol", STR), ("current_price", PX), ("pre
 ANALYST_REPORTS = _s(("id", LONG), ("symbol", STR), ("report", STR), ("model", STR),
                      ("data_snapshot", STR), ("generated_at", TS))
 
+GOLD_HISTORY = _s(("id", LONG), ("symbol", STR), ("date", T.DateType()), ("open", PX), ("high", PX), ("low", PX),
+                  ("close", PX), ("total_volume", LONG), ("tick_count", LONG), ("avg_pct_change", PX),
+                  ("price_volatility", T.DoubleType()), ("ma5", PX), ("ma20", PX), ("processed_at", TS))
+
 TABLES: dict[str, T.StructType] = {
     "watchlist": WATCHLIST,
     "price_ticks": PRICE_TICKS,
@@ -72,4 +76,5 @@ TABLES: dict[str, T.StructType] = {
     "price_forecasts": PRICE_FORECASTS,
     "direction_calls": DIRECTION_CALLS,
     "analyst_reports": ANALYST_REPORTS,
+    "gold_history": GOLD_HISTORY,
 }

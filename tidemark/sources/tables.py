@@ -37,6 +37,7 @@ MAINTAINED = {
     "price_forecasts": "price_predictions",
     "direction_calls": "price_direction_predictions",
     "analyst_reports": "llm_reports",
+    "gold_history": "gold_history",
 }
 BRONZE = "stock_prices"
 
