@@ -50,3 +50,19 @@ def test_stored_embeddings(spark, data_root):
     found = {r["vec_id"]: r["n_links"] for r in near_vectors(table).collect()}
     assert sum(found.values()) >= 0.9 * sum(n for n, _ in expected.values())
     assert all(found[i] <= n for i, (n, _) in expected.items())
+
+
+def test_near_pairs_in_crowded_cells(spark):
+    source = np.random.default_rng(3)
+    # One topic: any two vectors have a cosine of about 0.9, and each has one near copy at about 0.97.
+    topic = source.normal(size=128)
+    ones = topic + source.normal(size=(1500, 128)) * 0.333
+    twos = ones + source.normal(size=ones.shape) * 0.25
+    rows = [(k, [float(np.float32(x)) for x in v]) for k, v in enumerate(np.concatenate([ones, twos]))]
+    expected = plain_links(rows)
+    assert len({c for _, c in expected.values()}) > 1000
+    found = {r["vec_id"]: r["component_id"] for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    planted = [k for k in range(1500) if expected[k][1] == expected[k + 1500][1]]
+    assert len(planted) > 1400
+    assert sum(found[k] == found[k + 1500] for k in planted) >= 0.98 * len(planted)
+    assert all(expected[i][1] == expected[c][1] for i, c in found.items())

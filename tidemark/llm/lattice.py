@@ -77,6 +77,58 @@ def _unit_rows(column: pa.Array) -> np.ndarray:
     return flat / np.sqrt((flat ** 2).sum(1, keepdims=True))
 
 
+def _reached(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All nodes of the links ``a, b`` but the smallest of each component, and with each that smallest node."""
+    nodes, ends = np.unique(np.stack([a, b]), return_inverse=True)
+    x, y = ends.reshape(2, -1)
+    low, before = np.arange(len(nodes)), None
+    while before is None or (low != before).any():
+        before = low.copy()
+        least = np.minimum(low[x], low[y])
+        np.minimum.at(low, x, least), np.minimum.at(low, y, least)
+        low = low[low]
+    later = low != np.arange(len(nodes))
+    return nodes[later], nodes[low[later]]
+
+
+def _unsettled_links(placed: DataFrame, distinct: DataFrame, found: DataFrame, least_cosine: float) -> DataFrame:
+    """Links ``a, b`` that join the components of near vectors which share a cell and are not connected yet.
+
+    Cells are cut into blocks of about ``BLOCK_VECTORS`` members that meet in pairs. Each meeting
+    gives at most one link a member, however many pairs are near.
+    """
+    members = (placed.join(found, "node", "left").join(distinct.select("node", "width"), "node")
+               .select("cell", "width", "node", "own", F.coalesce("component", "node").alias("component")))
+    # With two members, one was the other's first comparison.
+    split = members.groupBy("cell", "width").agg(
+        F.count("*").alias("size"), F.max("own").alias("owned"), F.min("component").alias("lo"), F.max("component").alias("hi")
+    ).filter("size > 2 AND owned AND lo < hi").select("cell", "width", F.ceil(F.col("size") / BLOCK_VECTORS).alias("blocks"))
+    held = members.join(split, ["cell", "width"]).join(distinct.select("node", "embedding"), "node").groupBy(
+        "cell", "width", F.pmod(F.xxhash64("node"), "blocks").alias("block")).agg(
+        F.collect_list(F.struct("node", "own", "component", "embedding")).alias("held"))
+    held = materialize(held, "open-cells")
+    left = held.select("cell", "width", F.col("block").alias("i"), F.col("held").alias("one"))
+    right = held.select("cell", "width", F.col("block").alias("j"), F.col("held").alias("two"))
+
+    def compare(batches):
+        for batch in batches:
+            ends = []
+            for row in range(batch.num_rows):
+                a, b = (batch.column(k)[row].values for k in (0, 1))
+                (na, oa, ca), (nb, ob, cb) = ([v.field(k).to_numpy(zero_copy_only=False) for k in ("node", "own", "component")] for v in (a, b))
+                near = _unit_rows(a.field("embedding")) @ _unit_rows(b.field("embedding")).T >= least_cosine
+                # A cell next to both vectors' own cells is no reason to compare them.
+                x, y = np.nonzero(near & (ca[:, None] != cb) & (oa[:, None] | ob))
+                if len(x):
+                    ends.append(_reached(na[x], nb[y]))
+            if ends:
+                a, b = (np.concatenate(v) for v in zip(*ends))
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    meeting = left.join(right, ["cell", "width"]).filter("i <= j").select("one", "two")
+    return meeting.mapInArrow(compare, "a long, b long").distinct()
+
+
 def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, tables: int = TABLES, codes: int = CODES,
                  probes: int = PROBES, scale: float = SCALE) -> DataFrame:
     """``vec_id, n_links, component_id`` of every row of ``vec_id, embedding``.
@@ -88,8 +140,10 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, tables: int = T
     null or non-finite numbers have no link; only vectors of equal length are compared. Larger
     tables want more ``codes``, which make smaller cells.
 
-    Equal vectors count as one. In each cell all are compared with one of them; links within a
-    component are then counted in blocks of about ``BLOCK_VECTORS``, without listing the pairs.
+    Equal vectors count as one. In each cell all are first compared with one of them; then those that
+    no link connects yet are compared with each other, so that a crowded cell hides no pair. That
+    and the count of links within a component go by blocks of about ``BLOCK_VECTORS``, without
+    listing the pairs.
     """
     ship_package(vectors.sparkSession)
     fine = (F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
@@ -126,7 +180,11 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, tables: int = T
 
     one, two = (distinct.select(F.col("node").alias(k), F.col("embedding").alias("v" + k)) for k in "ab")
     links = pairs.join(one, "a").join(two, "b").select("a", "b", "va", "vb").mapInArrow(near, "a long, b long")
+    links = materialize(links, "near-links")
     found = connected_components(links)
+    more = materialize(_unsettled_links(placed, distinct, found, least_cosine), "near-links")
+    if not more.isEmpty():
+        found = connected_components(links.unionByName(more))
 
     joined = distinct.join(found, "node")
     blocks = F.greatest(F.lit(1), F.ceil(F.col("size") / BLOCK_VECTORS))
