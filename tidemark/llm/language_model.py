@@ -1,8 +1,8 @@
-"""Stupid-backoff scores of all documents by the word pairs of the whole corpus.
+"""Stupid-backoff scores of all documents by the words and word pairs of the whole corpus.
 
-The table of word pairs is partitioned by hash and never in one place. The pairs of the
-documents are sent to it in chunks, packed by partition, and only sums per document come back to
-the chunk. The most frequent words' own counts are few enough for every task to hold.
+The table of counts is partitioned by hash and never in one place. Documents are taken in chunks:
+each sends its distinct words and pairs with their counts to the partitions, packed, and gets back
+how often each occurs in all chunks. So a pair costs one entry a chunk, however often it is repeated.
 """
 
 from __future__ import annotations
@@ -18,137 +18,122 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.textblocks import LOWER_ASCII, PrefixHash, blocks, mix, word_spans
 from tidemark.session import ship_package
-from tidemark.sources.tables import materialize
 
 BACKOFF = 0.4
-VOCABULARY = 100_000
 _CHUNK_WORDS, _CHUNK_DOCS = 2_000_000, 60_000
-_LOW = np.uint64(0xFFFFFFFF)
-_SENT = pa.schema([("bucket", pa.int32()), ("chunk", pa.string()), ("ids", pa.list_(pa.int64())), ("base", pa.list_(pa.float64())),
-                   ("n_words", pa.list_(pa.int64())), ("pairs", pa.binary()), ("texts", pa.binary())])
+_SENT = pa.schema([("bucket", pa.int32()), ("chunk", pa.string()), ("ids", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int64())),
+                   ("vocabulary", pa.binary()), ("places", pa.binary()), ("grams", pa.binary()), ("counts", pa.binary())])
+_OWN = ["bucket", "chunk", "ids", "n_words", "vocabulary", "places"]
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of all words and the texts' borders in them."""
+    """Hashes of all words and the texts' borders in them."""
     data = LOWER_ASCII[data]
     starts, ends, borders = word_spans(data, offsets)
-    return mix(PrefixHash(data)(starts, ends) + (ends - starts).astype(np.uint64)) >> np.uint64(32), borders
+    return mix(PrefixHash(data)(starts, ends) + (ends - starts).astype(np.uint64)), borders
 
 
-def _count_words(batches):
-    for batch in batches:
-        for _, _, data, offsets in blocks(batch.column(0), 8 << 20):
-            found, n = np.unique(_words(data, offsets)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
-
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed planes of their bytes, since the upper ones hold little but zeros."""
+    planes = numbers.astype(np.uint64).view(np.uint8).reshape(len(numbers), 8).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-class _Words:
-    """Counts of the frequent words; all others share their mean count."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, rest: float, total: int):
-        order = np.argsort(words)
-        self.words, self.counts, self.rest, self.total = words[order], counts[order].astype(float), rest, total
+def _expand(squeezed: pa.BinaryScalar) -> np.ndarray:
+    held = squeezed.as_buffer()
+    n = int.from_bytes(held[:8].to_pybytes(), "little")
+    planes = np.frombuffer(pa.decompress(held[8:], 8 * n, "zstd"), np.uint8).reshape(8, n) if n else np.zeros((8, 0), np.uint8)
+    return np.ascontiguousarray(planes.T).view(np.uint64).reshape(n)
 
-    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's count, and whether it is a frequent word."""
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        known = self.words[at] == words
-        return np.where(known, self.counts[at], self.rest), known
 
-    def alone(self, words: np.ndarray) -> np.ndarray:
-        """Log of a word's own share, without its predecessor."""
-        return np.log(self.look_up(words)[0] / self.total)
+def _count_words(batches):
+    for batch in batches:
+        for _, _, data, offsets in blocks(batch.column(0)):
+            yield pa.RecordBatch.from_arrays([pa.array([len(word_spans(data, offsets)[0])])], names=["n"])
 
 
-def _pack(chunk: str, ids: pa.Array, words, borders, known: _Words, buckets: int):
-    """The chunk's word pairs for each bucket, and its documents' scores as if no pair were known."""
-    texts = np.repeat(np.arange(len(ids)), np.diff(borders))
+def _grams(words: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words and, after them, of all pairs; and the place of each pair's second word."""
     first = np.zeros(len(words), bool)
     first[borders[:-1][np.diff(borders) > 0]] = True
-    base = np.bincount(texts, known.alone(words) + np.where(first, 0.0, np.log(BACKOFF)), len(ids))
-    yield zlib.crc32(chunk.encode()) % buckets, chunk, ids, base, np.diff(borders), None, None
     later = np.flatnonzero(~first)
-    pairs, texts = (words[later - 1] << np.uint64(32)) | words[later], texts[later].astype(np.uint16)
-    # Pairs of a rare first word meet in one bucket, which so knows that word's count.
-    spread = mix(np.where(known.look_up(words[later - 1])[1], pairs, pairs >> np.uint64(32)))
-    bucket = ((spread >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    return np.concatenate([words, mix(words[later - 1] + np.uint64(1)) ^ words[later]]), later
+
+
+def _pack(chunk: str, ids: pa.Array, words: np.ndarray, borders: np.ndarray, buckets: int):
+    """The chunk's own words, and for each bucket its distinct words and pairs with their counts."""
+    vocabulary, places, counts = np.unique(words, return_inverse=True, return_counts=True)
+    # Frequent words get small numbers, which take less room.
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    yield zlib.crc32(chunk.encode()) % buckets, chunk, ids, np.diff(borders), vocabulary[order].tobytes(), _squeeze(rank[places]), None, None
+    grams, counts = np.unique(_grams(words, borders)[0], return_counts=True)
+    edges = np.append(np.searchsorted(grams, np.array([(k << 64) // buckets for k in range(buckets)], np.uint64)), len(grams))
     for k, (a, b) in enumerate(zip(edges, edges[1:])):
         if a < b:
-            yield k, chunk, None, None, None, pairs[order[a:b]].tobytes(), texts[order[a:b]].tobytes()
+            yield k, chunk, None, None, None, None, _squeeze(np.diff(grams[a:b], prepend=np.uint64(0))), _squeeze(counts[a:b])
 
 
-def _score_pairs(bucket: pa.Table, known: _Words) -> pa.Table:
-    """What the bucket's known pairs add to the documents of each chunk; the chunks' own rows stay as they are."""
-    sent = bucket.filter(pc.is_valid(bucket["pairs"]))
-    kept = bucket.filter(pc.is_null(bucket["pairs"])).select(["chunk", "ids", "base", "n_words"])
-    for name in ("texts", "gains", "known"):
-        kept = kept.append_column(name, pa.nulls(len(kept), pa.binary()))
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    """Answer each chunk's counts by the sums over all chunks, in the same order; the chunks' own rows stay as they are."""
+    own, sent = bucket.filter(pc.is_null(bucket["grams"])), bucket.filter(pc.is_valid(bucket["grams"]))
+    kept = own.select(_OWN).append_column("totals", pa.nulls(len(own), pa.binary()))
     if not len(sent):
         return kept
-    pairs = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in sent["pairs"]])
-    texts = np.concatenate([np.frombuffer(v.as_buffer(), np.uint16) + np.int64(k << 16) for k, v in enumerate(sent["texts"])])
-    order = np.lexsort((texts, pairs))
-    pairs, texts = pairs[order], texts[order]
-    # Occurrences of a pair in one document, in all, and of its first word.
-    new = np.r_[True, pairs[1:] != pairs[:-1]]
-    here = np.flatnonzero(new | np.r_[True, texts[1:] != texts[:-1]])
-    own = np.diff(np.append(here, len(pairs)))
-    total = np.diff(np.append(np.flatnonzero(new), len(pairs)))[(np.cumsum(new) - 1)[here]]
-    heads = pairs >> np.uint64(32)
-    fresh = np.r_[True, heads[1:] != heads[:-1]]
-    followed = np.diff(np.append(np.flatnonzero(fresh), len(pairs)))[(np.cumsum(fresh) - 1)[here]]
-    others = total - own
-    seen = np.flatnonzero(others > 0)
-    here, own, others = here[seen], own[seen], others[seen]
-    counts, frequent = known.look_up(heads[here])
-    context = np.where(frequent, counts, followed[seen])
-    gain = np.log(others / context) - np.log(BACKOFF) - known.alone(pairs[here] & _LOW)
-    used, at = np.unique(texts[here], return_inverse=True)
-    gains, times = np.bincount(at, own * gain, len(used)), np.bincount(at, own, len(used)).astype(np.int64)
-    edges = np.searchsorted(used, np.arange(len(sent) + 1) << 16)
-    rows = [(chunk, None, None, None, used[a:b].astype(np.uint16).tobytes(), gains[a:b].tobytes(), times[a:b].tobytes())
-            for chunk, a, b in zip(sent["chunk"].to_pylist(), edges, edges[1:]) if a < b]
-    return pa.concat_tables([kept, pa.table([pa.array(v, t) for v, t in zip(zip(*rows), kept.schema.types)], schema=kept.schema)]) if rows else kept
-
-
-def _sum_chunk(chunk: pa.Table) -> pa.Table:
-    """The scores of one chunk's documents from what all buckets sent back."""
+    grams = [np.cumsum(_expand(v)) for v in sent["grams"]]
+    edges = np.cumsum([0] + [len(g) for g in grams])
+    found, at = np.unique(np.concatenate(grams), return_inverse=True)
+    counts = np.concatenate([_expand(v) for v in sent["counts"]]).astype(np.int64)
+    totals = np.bincount(at, counts, len(found)).astype(np.int64)
+    back = pa.array([_squeeze(totals[at[a:b]]) for a, b in zip(edges, edges[1:])], pa.binary())
+    return pa.concat_tables([kept, sent.select(_OWN).append_column("totals", back)])
+
+
+def _score_chunk(chunk: pa.Table, total: int) -> pa.Table:
+    """The scores of one chunk's documents by the counts that all buckets sent back."""
     own = chunk.filter(pc.is_valid(chunk["ids"]))
+    back = chunk.filter(pc.is_null(chunk["ids"])).sort_by("bucket")
+    sums = np.concatenate([np.zeros(0, np.int64)] + [_expand(v).view(np.int64) for v in back["totals"]])
     if len(own) != 1:
         raise RuntimeError("the documents came in another order when a lost task ran again; store them before scoring")
-    ids, base, n_words = (own[name][0].values for name in ("ids", "base", "n_words"))
-    back = chunk.filter(pc.is_null(chunk["ids"]))
-    texts, gains, times = (np.frombuffer(b"".join(back[name].to_pylist()), kind)
-                           for name, kind in (("texts", np.uint16), ("gains", float), ("known", np.int64)))
-    n = n_words.to_numpy()
-    score = (base.to_numpy() + np.bincount(texts, gains, len(ids))) / np.maximum(n, 1)
-    return pa.table({"doc_id": ids, "n_words": n_words, "n_known": np.bincount(texts, times, len(ids)).astype(np.int64),
-                     "log_score": pa.array(score, mask=n == 0)})
-
-
-def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
+    ids, n_words = own["ids"][0].values, own["n_words"][0].values
+    n, words = n_words.to_numpy(), np.frombuffer(own["vocabulary"][0].as_buffer(), np.uint64)[_expand(own["places"][0])]
+    grams, later = _grams(words, np.concatenate([[0], np.cumsum(n)]))
+    found, at = np.unique(grams, return_inverse=True)
+    if len(found) != len(sums):
+        raise RuntimeError("the documents came in another order when a lost task ran again; store them before scoring")
+    single, pairs = sums[at[:len(words)]], sums[at[len(words):]]
+    texts = np.repeat(np.arange(len(ids)), n)
+    # Only pairs that also stand in another document count.
+    again = np.flatnonzero(pairs > 1)
+    _, same, here = np.unique((texts[later[again]] << 32) | at[len(words):][again], return_inverse=True, return_counts=True)
+    others = pairs[again] - here[same]
+    again, others = later[again[others > 0]], others[others > 0]
+    score = np.log(single / total)
+    score[later] += np.log(BACKOFF)
+    score[again] = np.log(others / single[again - 1])
+    return pa.table({"doc_id": ids, "n_words": n_words, "n_known": np.bincount(texts[again], minlength=len(ids)).astype(np.int64),
+                     "log_score": pa.array(np.bincount(texts, score, len(ids)) / np.maximum(n, 1), mask=n == 0)})
+
+
+def score_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_known, log_score`` of every document.
 
     ``log_score`` is the mean natural logarithm of the words' stupid-backoff scores: the share of
     a word among those that follow its predecessor, if the pair stands in another document too,
     else ``BACKOFF`` times the word's share of all words. A document's own pairs are left out of
     their count, so that copies of a text vouch for it and the text itself does not. ``n_known``
-    counts the words scored by a pair. The ``vocabulary`` most frequent words have their own
-    share; all others have their mean share. Texts without words have a null score. Every row is a
-    document of its own, also where ids are null or repeated.
+    counts the words scored by a pair. Every word has its own count, however rare it is. Texts
+    without words have a null score. Every row is a document of its own, also where ids are null
+    or repeated.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    counts = materialize(docs.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    kinds, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(vocabulary).toPandas()
-    rest = (total - int(top["n"].sum())) / (kinds - len(top)) if kinds > len(top) else 1.0
-    known = _Words(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(), rest, total) if total else None
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if known is None:
+    total = docs.select("text").mapInArrow(_count_words, "n long").agg(F.sum("n")).first()[0]
+    if not total:
         return docs.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_known"), F.lit(None).cast("double").alias("log_score"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def split(batches):
         held, count, texts, chunks = [], 0, 0, 0
@@ -158,7 +143,7 @@ def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
             borders = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, _, b in held]))])
             # The checksum tells chunks apart that a repeated task filled in another order.
             chunk = f"{TaskContext.get().partitionId()}-{chunks}-{zlib.crc32(borders.tobytes(), zlib.crc32(str(ids.to_pylist()).encode()))}"
-            for row in _pack(chunk, ids, np.concatenate([w for _, w, _ in held]), borders, known, buckets):
+            for row in _pack(chunk, ids, np.concatenate([w for _, w, _ in held]), borders, buckets):
                 yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _SENT.types)], schema=_SENT)
 
         for batch in batches:
@@ -173,10 +158,9 @@ def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
         if held:
             yield from flush()
 
-    packed = docs.select("doc_id", "text").mapInArrow(
-        split, "bucket int, chunk string, ids array<long>, base array<double>, n_words array<long>, pairs binary, texts binary")
+    own = "chunk string, ids array<long>, n_words array<long>, vocabulary binary, places binary"
+    packed = docs.select("doc_id", "text").mapInArrow(split, f"bucket int, {own}, grams binary, counts binary")
     # One bucket at a time: several may have come to the same task.
-    gains = packed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(
-        lambda table: _score_pairs(table, known),
-        "chunk string, ids array<long>, base array<double>, n_words array<long>, texts binary, gains binary, known binary")
-    return gains.groupBy("chunk").applyInArrow(_sum_chunk, "doc_id long, n_words long, n_known long, log_score double")
+    summed = packed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_add_counts, f"bucket int, {own}, totals binary")
+    return summed.groupBy("chunk").applyInArrow(
+        lambda chunk: _score_chunk(chunk, total), "doc_id long, n_words long, n_known long, log_score double")
