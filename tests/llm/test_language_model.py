@@ -4,9 +4,11 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tidemark.llm.language_model import score_documents
+from tidemark.llm.language_model import _pack, score_documents
 
 
 def plain_scores(texts):
@@ -62,6 +64,13 @@ def test_null_and_repeated_ids_stay_apart(spark):
     assert found == [(0, 3, 2), (1, 3, 1), (1, 3, 2), (2, 0, 0)]
 
 
+def test_a_repeated_pair_is_sent_once():
+    words, borders = np.array([5, 7] * 100_000, np.uint64), np.array([0, 100_000, 200_000])
+    sent = [row for row in _pack("chunk", pa.array([1, 2]), words, borders, 4) if row[-1] is not None]
+    # Two words and the pairs in both orders.
+    assert sum(int.from_bytes(grams[:8], "little") for *_, grams, _ in sent) == 4
+
+
 def test_texts_without_words_in_a_part_of_their_own(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string").union(spark.createDataFrame([(2, " "), (3, None)], "doc_id long, text string"))
     assert sorted((r["doc_id"], r["n_words"], r["log_score"] is None) for r in score_documents(docs).collect()) == [(1, 2, False), (2, 0, True), (3, 0, True)]
