@@ -85,6 +85,18 @@ def test_personal_data_of_the_stored_documents(spark, sf001):
     check_spans(rows, texts)
 
 
+def test_account_numbers_before_capitals_and_digits(spark):
+    # Made-up sentences around the example numbers of the standard.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{german} Bitte", f"{british} AND", f"{german} 2024", f"{german} {british} OK", f"{german.replace(' ', '')} A", f"{german}7", f"{german[:-1]}1 X"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kinds = tuple(k for k in personal_data.KINDS if k.name == "iban")
+    found = {r["doc_id"]: r["text"] for r in personal_data.redact(docs, kinds=kinds).collect()}
+    assert [found[k] for k in range(7)] == ["[IBAN] Bitte", "[IBAN] AND", "[IBAN] 2024", "[IBAN] [IBAN] OK", "[IBAN] A", texts[5], texts[6]]
+    spans = {r["doc_id"]: [(s["start"], s["end"]) for s in r["pii_spans"]] for r in personal_data.find_spans(docs, kinds=kinds).collect()}
+    assert spans[0] == [(0, 27)] and spans[3] == [(0, 27), (28, 55)]
+
+
 def test_redaction_keeps_columns_and_the_rest_of_the_text(spark):
     docs = spark.createDataFrame([(1, "to a@b.cd, 10.0.0.1 or +1 (988) 555-2485.", "s"), (2, None, None), (3, "300.1.1.1", "")], DOCS)
     out = personal_data.redact(docs)

@@ -34,6 +34,18 @@ def _mod97(match: Column) -> Column:
     return rest == 1
 
 
+#: Countries by the length of their account numbers, which tells where a number ends and other text goes on.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of span: its pattern, a literal any match needs, its check, and its score.
@@ -61,7 +73,7 @@ KINDS = (
          lambda m: F.call_function("luhn_check", _digits(m)), 0.7, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+",
          lambda m: F.length(_digits(m)).between(10, 15), 0.6, "phone|tel|call|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", "",
          _mod97, 0.7, "iban|account|bank|konto"),
     # Long codes are personal only where the text says so: 0.3 needs a context word.
     Kind("secret", r"(?<![A-Za-z0-9])(?=[a-z]*+[0-9])[A-Za-z0-9]{16,}+", "", lambda m: F.lit(True), 0.3,
