@@ -92,8 +92,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
-    later = near_duplicates.near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    # Ids can be missing or repeated, so each row is grouped by a number of its own.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("kept"))
+    return rows.join(first.select("kept._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
