@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import contamination, language_model, lattice, near_duplicates, packing, personal_data, repeated_text, toxicity, url_rules, warc
+from tidemark.llm import (clusters, contamination, language_model, lattice, license_notices, near_duplicates, packing, personal_data,
+                          ranked_search, repeated_text, toxicity, url_rules, warc)
 from tidemark.session import run_folder
 from tidemark.sources.tables import materialize, read_table
 
@@ -114,3 +115,26 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report what is left of every document without the passages that occur more than once."""
     return repeated_text.remove_repeats(read_table(spark, tables_dir, "documents"), keep_text=False)
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the licenses that each document's notices mention, and where the plain notices stand."""
+    found = license_notices.find_notices(read_table(spark, tables_dir, "documents")).withColumn("base", F.filter("notices", lambda n: n["base"]))
+
+    def labels(notices: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(notices)["label"])), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(F.col("base")["first_word"]).alias("first_word"),
+        F.array_max(F.col("base")["first_word"]).alias("last_word"), labels("base").alias("base_labels"), labels("notices").alias("labels"),
+        F.coalesce(F.array_max(F.col("notices")["score"]), F.lit(0.0)).alias("score"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign every embedding to one of 16 clusters."""
+    return clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
