@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import double_to_decimal, mean_half_up, round_to, width_bucket_exact
+from tidemark.functions.numeric import double_to_decimal, mean_half_up, nan_to_null, round_to, width_bucket_exact
 from tidemark.functions.text import surrogate_key
 from tidemark.functions.timecols import is_weekday, utc_date
 
@@ -25,25 +25,30 @@ def active_symbols(watchlist: DataFrame) -> DataFrame:
     return watchlist.filter(F.col("is_active") == F.lit(True)).select("symbol", "company", "sector")
 
 
-def daily_bars(bars: DataFrame, watchlist: DataFrame, run_date: dt.date) -> DataFrame:
-    """Latest day bar per active symbol on or before ``run_date``, as a daily row.
+def _daily_values(return_type: str) -> list[Column]:
+    """The numbers of a daily row from those of a day bar.
 
     Prices are rounded half up to 4 places (NaN becomes NULL); the return is
     intraday, (close - open) / open * 100, from unrounded values.
     """
+    o, c = F.col("open"), F.col("close")
+    finite = o.isNotNull() & c.isNotNull() & ~F.isnan(o) & ~F.isnan(c) & (o != 0)
+    ret = F.when(finite, F.round((c - o) / o * 100, 4).try_cast(return_type))
+    prices = [double_to_decimal(F.col(name)).alias(name) for name in ("open", "high", "low", "close")]
+    return [*prices, F.col("volume"), ret.alias("daily_return")]
+
+
+def daily_bars(bars: DataFrame, watchlist: DataFrame, run_date: dt.date) -> DataFrame:
+    """Latest day bar per active symbol on or before ``run_date``, as a daily row.
+
+    See ``_daily_values`` for its numbers.
+    """
     day_bars = bars.filter((F.col("bar_interval") == "1d") & (utc_date("bar_time") <= F.lit(run_date)))
     latest = (day_bars.groupBy("symbol")
               .agg(F.max_by(F.struct("open", "high", "low", "close", "volume"), F.col("bar_time")).alias("_b"))
               .select("symbol", "_b.*"))
-    o, c = F.col("open"), F.col("close")
-    finite = o.isNotNull() & c.isNotNull() & ~F.isnan(o) & ~F.isnan(c) & (o != 0)
-    ret = F.when(finite, F.round((c - o) / o * 100, 4).try_cast("decimal(8,4)"))
     active = active_symbols(watchlist).select("symbol")
-    return (latest.join(active, "symbol", "left_semi")
-            .select("symbol", F.lit(run_date).alias("date"),
-                    double_to_decimal(o).alias("open"), double_to_decimal(F.col("high")).alias("high"),
-                    double_to_decimal(F.col("low")).alias("low"), double_to_decimal(c).alias("close"),
-                    "volume", ret.alias("daily_return")))
+    return latest.join(active, "symbol", "left_semi").select("symbol", F.lit(run_date).alias("date"), *_daily_values("decimal(8,4)"))
 
 
 RULES = [
@@ -54,10 +59,32 @@ RULES = [
 ]
 
 
+def _broken_rules() -> Column:
+    """Names of the rules a row breaks; a comparison with NULL breaks nothing."""
+    return F.array_compact(F.array(*[F.when(test(), F.lit(name)) for name, test in RULES]))
+
+
 def daily_rule_violations(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per (row, broken rule); a comparison with NULL breaks nothing."""
-    flags = F.array(*[F.when(test(), F.lit(name)) for name, test in RULES])
-    return (rows.select(*keys, F.explode(F.array_compact(flags)).alias("rule")))
+    """One row per (row, broken rule)."""
+    return rows.select(*keys, F.explode(_broken_rules()).alias("rule"))
+
+
+def missing_daily_rows(bars: DataFrame, watchlist: DataFrame, current: DataFrame, until: dt.date) -> DataFrame:
+    """A row for each active symbol's day bar up to ``until`` whose date the daily summary lacks.
+
+    ``broken_rules`` names the load rules a row breaks and ``loaded`` tells that there are none.
+    The latest bar of a UTC date counts; of bars at the same time that with the highest volume,
+    then close, open, high and low, where null and NaN are lowest.
+    """
+    order = F.struct("bar_time", "volume", *[nan_to_null(F.col(c)).alias(c) for c in ("close", "open", "high", "low")])
+    wanted = (bars.filter(F.col("bar_interval") == "1d").withColumn("date", utc_date("bar_time")).filter(F.col("date") <= F.lit(until))
+              .join(active_symbols(watchlist).select("symbol"), "symbol", "left_semi")
+              .join(current.select("symbol", "date"), ["symbol", "date"], "left_anti"))
+    latest = (wanted.groupBy("symbol", "date")
+              .agg(F.max_by(F.struct("open", "high", "low", "close", "volume"), order).alias("_b")).select("symbol", "date", "_b.*"))
+    rows = latest.select("symbol", "date", *_daily_values("decimal(22,4)"))
+    return (rows.withColumn("broken_rules", F.array_join(F.array_sort(_broken_rules()), ","))
+            .withColumn("loaded", F.col("broken_rules") == ""))
 
 
 def upsert_daily(current: DataFrame, incoming: DataFrame, created_at: Column,

@@ -58,6 +58,63 @@ def first_later_tick(points: DataFrame, ticks: DataFrame) -> DataFrame:
             .select("id", F.col("_hit.t").alias("actual_time"), F.col("_hit.p").alias("actual_price")))
 
 
+def newest_tick_until(points: DataFrame, ticks: DataFrame) -> DataFrame:
+    """For each point (``id``, ``symbol``, ``until``) the newest same-symbol tick at or before ``until``.
+
+    The mirror image of ``first_later_tick``: ticks of the point's own minute are joined, those of
+    earlier minutes found in a summary with one row per symbol and minute.
+    """
+    asked = points.select("id", "symbol", "until", _minute("until").alias("_m"))
+    tk = ticks.select("symbol", "event_time", "price", _minute("event_time").alias("_m"))
+    newest = F.max_by(F.struct("event_time", "price"), "event_time").alias("_tick")
+    within = asked.join(tk, ["symbol", "_m"]).filter("event_time <= until").groupBy("id").agg(newest)
+    minutes = tk.groupBy("symbol", "_m").agg(newest)
+    # A point comes before the ticks of its own minute.
+    rows = asked.select("id", "symbol", "_m", F.lit(0).alias("_kind")).unionByName(
+        minutes.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
+    earlier = Window.partitionBy("symbol").orderBy("_m", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.withColumn("_before", F.last("_tick", ignorenulls=True).over(earlier)).filter("_kind = 0").select("id", "_before"))
+    return (before.join(within, "id", "left").withColumn("_tick", F.coalesce("_tick", "_before")).filter("_tick IS NOT NULL")
+            .select("id", F.col("_tick.event_time").alias("tick_time"), "_tick.price"))
+
+
+# What the logs' signals say about the price.
+DIRECTIONS = {"UP": "UP", "DOWN": "DOWN", "POSITIVE": "UP", "NEGATIVE": "DOWN"}
+
+
+def signal_scorecard(logs: dict[str, tuple[DataFrame, str, str]], ticks: DataFrame, as_of: Column) -> DataFrame:
+    """How often each log's signals were right about the price a day later, per symbol.
+
+    ``logs`` gives for each source its rows, the column with the signal and that with its time.
+    The price at the signal is that of the newest tick until then; the later one is that of the
+    newest tick within a day after it. Signals that lack one of them, are younger than a day or
+    name no direction are not graded. Equal signals are counted before the prices are looked up.
+    """
+    day = F.make_interval(days=F.lit(1))
+    calls = None
+    for source, (rows, signal, time) in logs.items():
+        direction = F.coalesce(*[F.when(F.col(signal) == word, F.lit(meaning)) for word, meaning in DIRECTIONS.items()])
+        held = rows.select("symbol", F.lit(source).alias("source"), F.col(time).alias("at"), direction.alias("direction"))
+        calls = held if calls is None else calls.unionByName(held)
+    calls = (calls.filter(F.col("symbol").isNotNull() & F.col("direction").isNotNull() & (F.col("at") < as_of - day))
+             .groupBy("symbol", "source", "at", "direction").agg(F.count(F.lit(1)).alias("n")))
+    both = F.explode(F.array(*[F.struct(F.lit(later).alias("later"), until.alias("until"))
+                               for later, until in ((False, F.col("at")), (True, F.col("at") + day))]))
+    points = (calls.select("symbol", "at").distinct().select("symbol", "at", both.alias("_p"))
+              .select(F.struct("symbol", "at", "_p.later").alias("id"), "symbol", "_p.until"))
+    found = newest_tick_until(points, ticks).select("id.*", "tick_time", "price")
+    prices = found.groupBy("symbol", "at").agg(
+        F.max(F.when(~F.col("later"), F.col("price"))).alias("base"),
+        F.max(F.when(F.col("later") & (F.col("tick_time") > F.col("at")), F.col("price"))).alias("actual")
+    ).filter("base IS NOT NULL AND actual IS NOT NULL")
+    rose = F.col("actual") > F.col("base")
+    right = F.col("direction") == F.when(rose, "UP").otherwise("DOWN")
+    return (calls.join(prices, ["symbol", "at"]).groupBy("symbol", "source")
+            .agg(F.sum("n").alias("graded"), F.sum(F.when(right, F.col("n")).otherwise(0)).alias("correct"),
+                 F.sum(F.when(rose, F.col("n")).otherwise(0)).alias("rises"))
+            .withColumn("correct_pct", F.round(F.col("correct").cast("decimal(20,0)") * 100 / F.col("graded"), 1).cast("decimal(5,1)")))
+
+
 def match_actuals(pending: DataFrame, ticks: DataFrame, horizon_days: int = 2) -> DataFrame:
     """Pending forecasts with ``actual_time`` and ``actual_price`` of the first tick in
     (predicted_at, predicted_at + horizon); forecasts without one are dropped.

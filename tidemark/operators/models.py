@@ -62,7 +62,7 @@ def fit_symbol(pdf: pd.DataFrame, window: int = X.WINDOW, train_fraction: float
                           "train_samples": cut, "test_mae": mae}])
 
 
-def fit_price_models(scaled: DataFrame) -> DataFrame:
+def fit_price_models(scaled: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     """One model per symbol from its scaled history: weights as rows, with the test error.
 
     Each group is one symbol's capped history (at most 4,000 scaled values),
@@ -71,7 +71,7 @@ def fit_price_models(scaled: DataFrame) -> DataFrame:
     ship_package(scaled.sparkSession)
 
     def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fit_symbol(pdf)
+        return fit_symbol(pdf, train_fraction=train_fraction)
 
     return scaled.select("symbol", "seq", "scaled").groupBy("symbol").applyInPandas(fit_one, MODEL_SCHEMA)
 
@@ -82,6 +82,12 @@ def predict_scaled(window: Column, coef: Column, intercept: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v) + intercept
 
 
+def forecast_price(window: Column, model: Column, low: Column, high: Column) -> Column:
+    """Price after a window of scaled prices, at most one price range (``low`` to ``high``) beyond it."""
+    raw = predict_scaled(window, model["coef"], model["intercept"])
+    return X.unscale(F.least(F.greatest(raw, F.lit(-1.0)), F.lit(2.0)), low, high)
+
+
 def price_forecasts(history: DataFrame, models: DataFrame | None = None) -> DataFrame:
     """One next-price forecast per symbol of a capped training history.
 
@@ -102,10 +108,8 @@ def price_forecasts(history: DataFrame, models: DataFrame | None = None) -> Data
               .withColumn("_n", F.max("seq").over(Window.partitionBy("symbol")))
               .filter(F.col("seq") == F.col("_n"))
               .select("symbol", F.col("price").alias("current_price"), "p_min", "p_max", "_window"))
-    raw = predict_scaled(F.col("_window"), F.col("coef"), F.col("intercept"))
-    bounded = F.least(F.greatest(raw, F.lit(-1.0)), F.lit(2.0))
-    predicted = F.round(X.unscale(bounded, F.col("p_min").cast("double"), F.col("p_max").cast("double")), 4) \
-        .cast("decimal(12,4)")
+    predicted = F.round(forecast_price(F.col("_window"), F.struct("coef", "intercept"), F.col("p_min").cast("double"),
+                                       F.col("p_max").cast("double")), 4).cast("decimal(12,4)")
     return (latest.join(models, "symbol")
             .select("symbol", "current_price", predicted.alias("predicted_price"), "test_mae")
             .withColumn("predicted_change",

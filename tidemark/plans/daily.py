@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import checks as C
 from tidemark.operators import daily as D
 from tidemark.plans.context import Run
-from tidemark.sources.tables import append_rows, read_current, write_version
+from tidemark.sources.tables import append_rows, materialize, read_current, write_version
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +63,20 @@ def nightly_daily_load(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return result
 
 
+def backfill_daily_summary(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    """Load the day bars of missed nights, each on its own merits; return every bar handled.
+
+    Sound rows are added to the daily summary, whose present rows stay as they are. The others
+    make up the table ``daily_summary_quarantine`` until a later bar or load settles them.
+    """
+    run = Run(spark, tables_dir, **kw)
+    t = run.tables
+    found = materialize(D.missing_daily_rows(t.quote_bars, t.watchlist, t.daily_summary, run.run_date), "backfill")
+    run.append("daily_summary", found.filter("loaded").drop("loaded", "broken_rules"), "created_at")
+    write_version(found.filter("NOT loaded").drop("loaded"), run.output_dir, "daily_summary_quarantine")
+    return found
+
+
 def validate_daily_rows(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """Every stored daily row checked against the pre-load rules."""
     run = Run(spark, tables_dir, **kw)

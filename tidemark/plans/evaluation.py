@@ -47,6 +47,14 @@ def forecast_calibration(spark: SparkSession, tables_dir: str, **kw) -> DataFram
     return E.forecast_calibration(run.tables.price_forecasts, run.silver())
 
 
+def signal_scorecard(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    """Which signals deserve trust: forecasts, direction calls and both sentiment logs against the price a day later."""
+    run = Run(spark, tables_dir, **kw)
+    signals = {"price_forecasts": ("predicted_direction", "predicted_at"), "direction_calls": ("predicted_dir", "predicted_at"),
+               "headline_scores": ("sentiment", "analyzed_at"), "learned_scores": ("nn_sentiment", "analyzed_at")}
+    return E.signal_scorecard({name: (run.tables[name], *columns) for name, columns in signals.items()}, run.silver(), run.as_of_col)
+
+
 def stage_run_history(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """When each nightly stage ran, what it wrote, and whether the next one began before it ended."""
     t = Run(spark, tables_dir, **kw).tables

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import backtest as B
 from tidemark.operators import features as X
 from tidemark.operators import models as MD
 from tidemark.plans.context import Run
@@ -46,6 +47,12 @@ def chronological_split(spark: SparkSession, tables_dir: str, **kw) -> DataFrame
     return X.chronological_split(seqs).select("symbol", "sample", "split")
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    """Forecast errors of the last three whole weeks, each with models that know only earlier ticks."""
+    run = Run(spark, tables_dir, **kw)
+    return B.backtest(silver_seq(run), run.tables.watchlist, B.whole_weeks(run.as_of, 3))
+
+
 def _direction_samples(run: Run) -> DataFrame:
     return X.direction_features(silver_seq(run), run.tables.watchlist)
 
