@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -165,6 +167,21 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+@contextmanager
+def stored_table(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
+    """``df`` written once as by ``materialize``, for use within a ``with`` block, which deletes its files at the end."""
+    from tidemark.session import workspace
+
+    spark = df.sparkSession
+    path = workspace(spark, "stages", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        fs, folder = hadoop_fs(spark, path)
+        fs.delete(folder, True)
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
                     partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
                     num_partitions: int = 64) -> DataFrame:
