@@ -171,7 +171,7 @@ def stage_runs(logs: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         counted = (rows.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("t"))
                    .agg(F.count(F.lit(1)).alias("n")).select(F.lit(stage).alias("stage"), "t", "n"))
         times = counted if times is None else times.unionByName(counted)
-    runs = (times.groupBy("stage", F.session_window("t", "1 minute 1 microsecond"))
+    runs = (times.groupBy("stage", F.session_window("t", "1 minute"))
             .agg(F.min("t").alias("started_at"), F.max("t").alias("ended_at"), F.sum("n").alias("rows_written"))
             .drop("session_window"))
     order = Window.orderBy("started_at", "ended_at", "stage")

@@ -10,7 +10,9 @@ batches, through an injected client.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import threading
+import time
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -135,11 +137,41 @@ class TemplateWriter:
 REPORT_SCHEMA = "symbol string, report string, model string, data_snapshot string, error string"
 
 
-def generate_reports(prompts: DataFrame, generator: Callable[[str, dict], str] | None = None) -> DataFrame:
+class _Call(threading.Thread):
+    """One call of a report generator. A call that never ends can't keep the process from ending."""
+
+    def __init__(self, generator: Callable[[str, dict], str], prompt: str, snapshot: str | None):
+        super().__init__(daemon=True)
+        self.work = generator, prompt, snapshot
+        self.report, self.error = "", None
+
+    def run(self) -> None:
+        generator, prompt, snapshot = self.work
+        try:
+            self.report = str(generator(prompt, json.loads(snapshot) if snapshot else {})).strip()
+        except Exception as exc:
+            self.error = f"{type(exc).__name__}: {exc}"
+
+
+def _answers(calls: list[_Call], seconds: float, parallel: int) -> Iterator[tuple[str, str | None]]:
+    """Report and error of each call, with ``parallel`` calls at a time that get ``seconds`` each."""
+    for first in range(0, len(calls), parallel):
+        group = calls[first:first + parallel]
+        for call in group:
+            call.start()
+        end = time.monotonic() + seconds
+        for call in group:
+            call.join(max(0.0, end - time.monotonic()))
+            yield ("", f"TimeoutError: no answer within {seconds:g} seconds") if call.is_alive() else (call.report, call.error)
+
+
+def generate_reports(prompts: DataFrame, generator: Callable[[str, dict], str] | None = None, seconds: float = 120,
+                     parallel: int = 4) -> DataFrame:
     """Call ``generator`` once per symbol (in Arrow batches) and keep its trimmed text.
 
-    A failing call yields a row whose ``error`` holds the message and whose
-    report is empty, instead of failing the job.
+    Each task makes ``parallel`` calls at a time. A call that fails, or gives no answer within
+    ``seconds``, yields a row whose ``error`` holds the message and whose report is empty,
+    instead of failing or blocking the job.
     """
     gen = generator or TemplateWriter()
     model_name = getattr(gen, "name", type(gen).__name__)
@@ -147,15 +179,8 @@ def generate_reports(prompts: DataFrame, generator: Callable[[str, dict], str] |
 
     def run(batches):
         for pdf in batches:
-            reports, errors = [], []
-            for prompt, snap in zip(pdf["prompt"], pdf["data_snapshot"]):
-                try:
-                    reports.append(str(gen(prompt, json.loads(snap) if snap else {})).strip())
-                    errors.append(None)
-                except Exception as exc:
-                    reports.append("")
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"symbol": pdf["symbol"], "report": reports, "model": model_name,
-                                "data_snapshot": pdf["data_snapshot"], "error": errors})
+            calls = [_Call(gen, *row) for row in zip(pdf["prompt"], pdf["data_snapshot"])]
+            answers = pd.DataFrame(list(_answers(calls, seconds, parallel)), columns=["report", "error"], index=pdf.index, dtype=object)
+            yield pdf[["symbol", "data_snapshot"]].assign(model=model_name, report=answers["report"], error=answers["error"])
 
     return prompts.select("symbol", "prompt", "data_snapshot").mapInPandas(run, REPORT_SCHEMA)

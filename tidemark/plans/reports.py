@@ -35,9 +35,15 @@ def report_prompts(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return RP.report_prompts(context_of(Run(spark, tables_dir, **kw)))
 
 
-def write_reports(run: Run, prompts: DataFrame, generator: Callable[[str, dict], str] | None = None) -> DataFrame:
-    """Generate reports and append them (with id and time) to the report log."""
-    reports = materialize(RP.generate_reports(prompts, generator), "reports")
+def write_reports(run: Run, prompts: DataFrame, generator: Callable[[str, dict], str] | None = None, **limits) -> DataFrame:
+    """Generate reports and append them (with id and time) to the report log.
+
+    Symbols with a report of this run time in the log are left out, so a run repeated after
+    failed calls asks only for what is missing. ``limits`` are those of ``generate_reports``.
+    """
+    written = run.tables.analyst_reports.filter((F.col("generated_at") == run.as_of_col) & (F.trim("report") != ""))
+    missing = prompts.join(written.select("symbol"), "symbol", "left_anti")
+    reports = materialize(RP.generate_reports(missing, generator, **limits), "reports")
     logged = reports.select("symbol", F.when(F.col("error").isNull(), F.col("report")).otherwise(F.lit(""))
                             .alias("report"), "model", "data_snapshot", "error")
     run.append("analyst_reports", logged, "generated_at")
