@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import MICROS_PER_DAY
 from tidemark.session import durable_folder, run_folder, workspace
-from tidemark.sources.tables import (MAINTAINED, Tables, append_results, current_version, hadoop_fs, table_path,
+from tidemark.sources.tables import (MAINTAINED, Tables, append_results, arrived_since, current_version, hadoop_fs, table_path,
                                      write_version)
 
 RUN_TIME_CONF = "tidemark.run_time"
@@ -81,9 +81,18 @@ class Run:
             found = self.build_silver()
         return self.spark.read.parquet(found).drop(*([] if keep_seq else ["seq"]))
 
-    def build_silver(self) -> str:
-        """Refine the bronze ticks into a new version of the silver table; return its path."""
-        from tidemark.operators.ticks import silver_ticks
+    def build_silver(self, anew: bool = False) -> str:
+        """Refine the bronze ticks into a new version of the silver table; return its path.
+
+        In a warehouse only ticks that arrived since the last version are refined, unless ``anew``.
+        """
+        from tidemark.operators.ticks import extend_silver, silver_ticks
+        found = current_version(self.spark, self.warehouse, SILVER) if self.warehouse and not anew else None
+        if found:
+            stored = self.spark.read.parquet(found)
+            newest = stored.agg(F.max("ingested_at")).first()[0]
+            if newest is not None:
+                return self.store_silver(extend_silver(stored, arrived_since(self.tables.price_ticks, newest), self.as_of_col))
         return self.store_silver(silver_ticks(self.tables.price_ticks, self.as_of_col, keep_seq=True))
 
     def store_silver(self, silver: DataFrame) -> str:

@@ -8,6 +8,7 @@ another version with the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 import uuid
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.sources.schemas import TABLES
 
@@ -49,7 +51,7 @@ class Tables:
 
     With a ``warehouse``, a table that earlier jobs maintained there is read from its newest
     version. Bronze ticks keep arriving in the folder, so they are what the last purge kept
-    and every tick inserted since (ids grow with each insert).
+    and every tick ingested since.
     """
 
     def __init__(self, spark: SparkSession, root: str, warehouse: str | None = None):
@@ -69,9 +71,15 @@ class Tables:
         kept = self.spark.read.schema(TABLES[name]).parquet(stored)
         if name != "price_ticks":
             return kept
-        last = kept.agg({"id": "max"}).first()[0]
+        newest = kept.agg({"ingested_at": "max"}).first()[0]
         arrived = read_table(self.spark, self.root, name)
-        return kept.unionByName(arrived if last is None else arrived.filter(arrived["id"] > last))
+        if newest is None:
+            return kept.unionByName(arrived.join(kept.select("id"), "id", "left_anti"))
+        # Around the newest tick, and without a time, a tick may be among those kept already.
+        sure = F.coalesce(F.col("ingested_at") > F.lit(newest), F.lit(False))
+        recent = arrived_since(arrived, newest)
+        held = arrived_since(kept, newest).select("id")
+        return kept.unionByName(recent.filter(sure)).unionByName(recent.filter(~sure).join(held, "id", "left_anti").select(kept.columns))
 
     def stored_version(self, name: str) -> str | None:
         """Path of the newest version of table ``name`` in the warehouse, or None."""
@@ -79,6 +87,11 @@ class Tables:
         return current_version(self.spark, self.warehouse, stored) if self.warehouse and stored else None
 
 
+def arrived_since(ticks: DataFrame, newest: dt.datetime, grace: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Ticks ingested after ``newest``, those up to ``grace`` before it, as writers may lag, and those without a time."""
+    return ticks.filter(F.col("ingested_at").isNull() | (F.col("ingested_at") >= F.lit(newest - grace)))
+
+
 _VERSION = re.compile(r"^v(\d{6})-[0-9a-f]+$")
 
 
