@@ -1,8 +1,8 @@
 """Vectorised words and hashes of text columns, for functions that run on Arrow batches.
 
 Texts of a batch are viewed as one byte array, cut into blocks of whole texts so that the
-working arrays stay small. A prefix polynomial hash (modulo 2**64) gives the hash of any
-substring in constant time.
+working arrays stay small. A prefix polynomial hash gives the hash of any substring in constant
+time. Its modulus is a prime: modulo a power of two, some pairs of texts collide for every base.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_PRIME = (1 << 61) - 1
+_BASE = 0x1E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, _PRIME)
+_SUM_BYTES = 1 << 18
 _powers: dict[int, np.ndarray] = {}
 
 #: Bytes that end a word: space and the control characters from tab to carriage return.
@@ -26,12 +28,28 @@ LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[65:91] += 32
 
 
+def _low(x: np.ndarray, bits: int) -> np.ndarray:
+    return x & np.uint64((1 << bits) - 1)
+
+
+def _reduce(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime."""
+    x = _low(x, 61) + (x >> np.uint64(61))
+    return np.minimum(x, x - np.uint64(_PRIME))  # a difference below zero wraps to a large number
+
+
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Product modulo the prime, from halves of 30 and 31 bits."""
+    a_high, a_low, b_high, b_low = a >> np.uint64(31), _low(a, 31), b >> np.uint64(31), _low(b, 31)
+    middle = a_high * b_low + a_low * b_high
+    return _reduce((a_high * b_high << np.uint64(1)) + (middle >> np.uint64(30)) + (_low(middle, 30) << np.uint64(31)) + a_low * b_low)
+
+
 def _power_table(base: int, n: int) -> np.ndarray:
-    table = _powers.get(base)
-    if table is None or len(table) < n:
-        steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        table = _powers[base] = np.cumprod(steps)
+    table = _powers.get(base, np.ones(1, np.uint64))
+    while len(table) < n:
+        table = np.concatenate([table, _times(table, np.uint64(pow(base, len(table), _PRIME)))])
+    _powers[base] = table
     return table[:n]
 
 
@@ -65,11 +83,16 @@ class PrefixHash:
     def __init__(self, data: np.ndarray):
         n = len(data)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, n), out=self.sums[1:])
+        powers = _power_table(_BASE, n)
+        for at in range(0, n, _SUM_BYTES):
+            values, power = data[at:at + _SUM_BYTES].astype(np.uint64) + np.uint64(1), powers[at:at + _SUM_BYTES]
+            low, high = np.cumsum(values * _low(power, 32)), _reduce(np.cumsum(values * (power >> np.uint64(32))))
+            self.sums[at + 1:at + 1 + len(values)] = _reduce(
+                _reduce(low) + (high >> np.uint64(29)) + (_low(high, 29) << np.uint64(32)) + self.sums[at])
         self.shift = _power_table(_INVERSE, n + 1)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return (self.sums[end] - self.sums[start]) * self.shift[start]
+        return _times(_reduce(self.sums[end] + np.uint64(_PRIME) - self.sums[start]), self.shift[start])
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE):
