@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 import zlib
 
 import numpy as np
@@ -25,6 +26,8 @@ from tidemark.sources.tables import materialize
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_BYTES = 12 << 20
+#: Runs of white space that the split pattern would try at every length; the characters are those of ``\\s`` in it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 _WIDE_LEAD = np.zeros(256, bool)
 _WIDE_LEAD[[0xE1, 0xE2, 0xE3]] = True
@@ -42,10 +45,21 @@ class _Encoder:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding, self.unsplit = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                                       for pattern in (SPLIT_PATTERN, r"(?s:.+)"))
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
 
+    def _ids(self, text: str) -> list[int]:
+        """Ids of one text. The split pattern keeps a run of white space together, but for the last
+        character before a word; long runs are cut out here, as it would fail on millions."""
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at:run.start()]) + self.unsplit.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + self.encoding.encode_ordinary(text[at:])
+
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Starts of the stretches: single spaces and line breaks with no other white space around."""
         before, after = np.ones(len(data), bool), np.ones(len(data), bool)
@@ -101,14 +115,14 @@ class _Encoder:
         whole = data.tobytes()
         plain = np.flatnonzero(~odd)
         joined = b"\n".join([whole[a:b] for a, b in zip(starts[plain].tolist(), ends[plain].tolist())])
-        ids = np.array(self.encoding.encode_ordinary(joined.decode()), np.uint32)
+        ids = np.array(self._ids(joined.decode()), np.uint32)
         token_starts = np.cumsum(self.sizes[ids]) - self.sizes[ids]
         lengths = (ends - starts)[plain]
         at = np.cumsum(lengths + 1) - lengths - 1
         begin, size = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
         begin[plain] = np.searchsorted(token_starts, at)
         size[plain] = np.searchsorted(token_starts, at + lengths) - begin[plain]
-        more = [self.encoding.encode_ordinary(whole[starts[k]:ends[k]].decode()) for k in np.flatnonzero(odd)]
+        more = [self._ids(whole[starts[k]:ends[k]].decode()) for k in np.flatnonzero(odd)]
         size[odd] = [len(m) for m in more]
         begin[odd] = len(ids) + np.cumsum(size[odd]) - size[odd]
         return np.concatenate([ids, np.array([i for m in more for i in m], np.uint32)]), begin, size
