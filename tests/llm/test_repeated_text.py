@@ -4,7 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
-from tidemark.llm.repeated_text import remove_repeats
+from tidemark.llm.repeated_text import PIECE_STARTS, remove_repeats
 
 
 def plain_result(texts, least=400):
@@ -60,3 +60,15 @@ def test_stored_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").filter("length(text) < 12000")
     found = check(docs, {r["doc_id"]: r["text"] for r in docs.collect()})
     assert sum(f[1] for f in found.values()) > 0
+
+
+def test_repeats_across_the_pieces_of_a_long_text(spark):
+    chance = random.Random(11)
+    letters = lambda n: "".join(chance.choices("abcdefgh \n", k=n))
+    passage, piece = letters(2500), PIECE_STARTS
+    text = letters(2 * piece + 5000)
+    for at in (100, piece - 1200, 2 * piece - 399, 2 * piece + 2400):
+        text = text[:at] + passage + text[at + len(passage):]
+    texts = {1: text, 2: passage[700:1101], 3: letters(900) + text[piece - 200:piece + 200], 4: passage[:399]}
+    found = check(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts)
+    assert found[1][1] >= 4 * 2400 and found[2][1] == 401 and found[4][1] == 0

@@ -23,6 +23,21 @@ from tidemark.sources.tables import materialize
 
 LEAST_BYTES = 400
 ANCHOR = 100
+#: Starts looked at together; their working arrays take about 150 bytes for each.
+PIECE_STARTS = 1 << 18
+PLACE_BITS = np.uint64(20)
+#: Slices around copies that are gathered before whole groups of them are compared.
+GATHERED_SLICES = 4000
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray, least: int):
+    """Yield ``(begin, bytes, offsets)`` of pieces that hold each stretch of ``least`` bytes once.
+
+    Neighbouring pieces overlap by one byte less than that.
+    """
+    for begin in range(0, len(data), PIECE_STARTS):
+        end = min(begin + PIECE_STARTS + least - 1, len(data))
+        yield begin, data[begin:end], np.clip(offsets, begin, end) - begin
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, least: int):
@@ -35,16 +50,15 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, least: int):
         return None
     prefix = PrefixHash(data)
     at = np.arange(len(data) - ANCHOR + 1)
-    place_bits = np.uint64(24 if len(data) < 1 << 24 else 36)
     # Hash above, place below: the minimum is the leftmost of the smallest.
-    ranked = (mix(prefix(at, at + ANCHOR)) >> place_bits << place_bits) | at.astype(np.uint64)
+    ranked = (mix(prefix(at, at + ANCHOR)) >> PLACE_BITS << PLACE_BITS) | at.astype(np.uint64)
     width = least - ANCHOR + 1
     padded = np.full(-(-len(ranked) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     padded[:len(ranked)] = ranked
     rows = padded.reshape(-1, width)
     up_to, onwards = np.minimum.accumulate(rows, 1).ravel(), np.minimum.accumulate(rows[:, ::-1], 1)[:, ::-1].ravel()
     lowest = np.minimum(onwards[:len(data) - least + 1], up_to[width - 1:width + len(data) - least])
-    anchor = (lowest & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
+    anchor = (lowest & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
     edge = np.zeros(len(data) + 1, np.int8)
     edge[offsets[texts]] += 1
     edge[offsets[texts + 1] - least + 1] -= 1
@@ -158,10 +172,12 @@ def repeated_ranges(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
 
     def split(batches):
         for batch in batches:
-            for row, end, data, offsets in blocks(batch.column(2)):
-                if (found := _anchors(data, offsets, least)) is not None:
+            for row, _, data, offsets in blocks(batch.column(2), PIECE_STARTS):
+                for at, piece, borders in _pieces(data, offsets, least):
+                    if (found := _anchors(piece, borders, least)) is None:
+                        continue
                     text, first, last, anchor, key, whole = found
-                    begin, rows = offsets[text], pa.array(text + row)
+                    begin, rows = offsets[text] - at, pa.array(text + row)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(rows), batch.column(1).take(rows), *[pa.array((x - begin).astype(np.int32)) for x in (first, last, anchor)],
                          pa.array(key.view(np.int64)), pa.array(whole.view(np.int64))],
@@ -196,7 +212,7 @@ def repeated_ranges(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
         for batch in batches:
             table = pa.Table.from_batches([batch])
             held = table if held is None else pa.concat_tables([held, table])
-            if held.num_rows >= 10_000:
+            if held.num_rows >= GATHERED_SLICES:
                 keys = held.column("key").to_numpy()
                 cut = int(np.searchsorted(keys, keys[-1]))
                 if cut:
