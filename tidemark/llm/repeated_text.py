@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.textblocks import PrefixHash, blocks, mix
+from tidemark.llm.textblocks import StretchHash, blocks, mix
 from tidemark.session import ship_package
 from tidemark.sources.tables import materialize
 
@@ -48,7 +48,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, least: int):
     texts = np.flatnonzero(np.diff(offsets) >= least)
     if not len(texts):
         return None
-    prefix = PrefixHash(data)
+    prefix = StretchHash(data)
     at = np.arange(len(data) - ANCHOR + 1)
     # Hash above, place below: the minimum is the leftmost of the smallest.
     ranked = (mix(prefix(at, at + ANCHOR)) >> PLACE_BITS << PLACE_BITS) | at.astype(np.uint64)
@@ -74,7 +74,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, least: int):
             mix(prefix(first, last + least) + mix(shape)))
 
 
-def _extension(prefix: PrefixHash, a: np.ndarray, b: np.ndarray, least: int) -> np.ndarray:
+def _extension(prefix: StretchHash, a: np.ndarray, b: np.ndarray, least: int) -> np.ndarray:
     """How many bytes from ``a`` and ``b`` on agree, up to ``least``."""
     agree = np.zeros(len(a), np.int64)
     same = prefix(a, a + least) == prefix(b, b + least)
@@ -90,7 +90,7 @@ def _extension(prefix: PrefixHash, a: np.ndarray, b: np.ndarray, least: int) ->
     return agree
 
 
-def sort_suffixes(data: np.ndarray, prefix: PrefixHash, starts: np.ndarray, groups: np.ndarray, least: int) -> np.ndarray:
+def sort_suffixes(data: np.ndarray, prefix: StretchHash, starts: np.ndarray, groups: np.ndarray, least: int) -> np.ndarray:
     """Order of the suffixes by group, then by their first ``least`` bytes: a merge sort whose
     runs of one length are merged at the same time in all groups."""
     order = np.argsort(groups, kind="stable")
@@ -140,7 +140,7 @@ def _repeats(slices: list[bytes], keys: np.ndarray, counts: np.ndarray, anchors:
     owner, step, groups = owner[several], step[several], groups[several]
     first, last = np.full(len(slices), np.iinfo(np.int64).max), np.full(len(slices), -1)
     if len(owner):
-        prefix, starts = PrefixHash(data), base[owner] + step
+        prefix, starts = StretchHash(data), base[owner] + step
         order = sort_suffixes(data, prefix, starts, groups, least)
         a, b = order[:-1], order[1:]
         alike = groups[a] == groups[b]

@@ -1,8 +1,9 @@
 """Vectorised words and hashes of text columns, for functions that run on Arrow batches.
 
 Texts of a batch are viewed as one byte array, cut into blocks of whole texts so that the
-working arrays stay small. A prefix polynomial hash gives the hash of any substring in constant
-time. Its modulus is a prime: modulo a power of two, some pairs of texts collide for every base.
+working arrays stay small. Prefix polynomial hashes give the hash of any substring in constant
+time. Modulo a power of two, some pairs of long texts collide for every base, so words, which can
+have any length, are hashed modulo a prime.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ BLOCK_BYTES = 1 << 20
 _PRIME = (1 << 61) - 1
 _BASE = 0x1E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, _PRIME)
-_SUM_BYTES = 1 << 18
+_SUM_BYTES = 1 << 14
 _powers: dict[int, np.ndarray] = {}
+_ODD = 0x9E3779B97F4A7C15
+_wrapped = [np.zeros(0, np.uint64)] * 2
 
 #: Bytes that end a word: space and the control characters from tab to carriage return.
 WHITE_SPACE = np.zeros(256, bool)
@@ -95,6 +98,22 @@ class PrefixHash:
         return _times(_reduce(self.sums[end] + np.uint64(_PRIME) - self.sums[start]), self.shift[start])
 
 
+class StretchHash:
+    """Like ``PrefixHash`` but modulo 2**64: several times faster, for stretches under 1,000 bytes only."""
+
+    def __init__(self, data: np.ndarray):
+        n = len(data)
+        if len(_wrapped[0]) <= n:
+            size = max(n, BLOCK_BYTES) + 1
+            _wrapped[:] = [np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)]) for base in (_ODD, pow(_ODD, -1, 1 << 64))]
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _wrapped[0][:n], out=self.sums[1:])
+        self.shift = _wrapped[1]
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[start]) * self.shift[start]
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE):
     """Starts and ends of all words, and the number of words before each text; no word crosses texts."""
     inside = ~separators[data]
