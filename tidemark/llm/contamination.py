@@ -65,7 +65,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, words: int = WINDO
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
-    """The documents without any benchmark window; columns are unchanged."""
-    hit = find_contamination(docs, benchmark, words).filter("n_hit > 0").select(F.col("doc_id").alias("_id"), "version")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("version"))
-    return docs.join(hit, same, "left_anti")
+    """The documents without any benchmark window; columns are unchanged, whatever their names."""
+    hit = find_contamination(docs, benchmark, words).filter("n_hit > 0").select("doc_id", "version")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("hit.doc_id")) & (F.xxhash64("docs.text") == F.col("hit.version"))
+    return docs.alias("docs").join(hit.alias("hit"), same, "left_anti")

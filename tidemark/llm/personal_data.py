@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.names import unused_name
+
 CONTEXT_CHARS = 32
 LEAST_SCORE = 0.5
 
@@ -105,10 +107,11 @@ def find_spans(docs: DataFrame, text_column: str = "text", kinds: tuple[Kind, ..
     overlap; spans of different kinds may. A null or empty text has no spans.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    found = docs.select("*", *[_matches(text, k).alias(f"_m_{k.name}") for k in kinds])
+    matches = {k.name: unused_name(docs, f"_m_{k.name}") for k in kinds}
+    found = docs.select("*", *[_matches(text, k).alias(matches[k.name]) for k in kinds])
     spans = []
     for rank, kind in enumerate(kinds):
-        match = F.col(f"_m_{kind.name}")
+        match = F.col(matches[kind.name])
         gaps = F.split(text, kind.pattern, -1)
         # Match k starts after k + 1 gaps and k matches.
         starts = F.aggregate(
@@ -123,7 +126,7 @@ def find_spans(docs: DataFrame, text_column: str = "text", kinds: tuple[Kind, ..
             (r["start"] + F.length(r["match"])).alias("end"), _score(kind, r["gap"]).alias("score")))))
     empty = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,score:double>>")
     together = F.array_sort(F.concat(*[F.coalesce(s, empty) for s in spans]))
-    return found.withColumn(name, together).drop(*[f"_m_{k.name}" for k in kinds])
+    return found.withColumn(name, together).drop(*matches.values())
 
 
 def redact(docs: DataFrame, text_column: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
@@ -132,14 +135,14 @@ def redact(docs: DataFrame, text_column: str = "text", kinds: tuple[Kind, ...] =
     Kinds are replaced one after the other, each in the text the earlier ones left. Null texts
     stay null and all other columns are unchanged.
     """
-    columns = docs.columns
+    columns, found = docs.columns, unused_name(docs, "_match")
     for kind in kinds:
-        text, match = F.col(text_column), F.col("_match")
+        text, match = F.col(text_column), F.col(found)
         gaps = F.split(text, kind.pattern, -1)
         tag = F.lit(f"[{kind.name.upper()}]")
         pieces = F.zip_with(gaps, match, lambda g, m: F.concat(
             g, F.when(m.isNull(), "").when(_confirmed(kind, m, g), tag).otherwise(m)))
-        docs = (docs.withColumn("_match", _matches(text, kind))
+        docs = (docs.withColumn(found, _matches(text, kind))
                 .withColumn(text_column, F.when(F.size(match) > 0, F.array_join(pieces, "")).otherwise(text)).select(*columns))
     return docs
 
