@@ -70,3 +70,13 @@ def test_mirrored_words_are_different(spark):
         word += word.translate({97: 98, 98: 97})
     texts = {1: word, 2: word.translate({97: 98, 98: 97}), 3: word}
     assert found_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == {1: (1, 1), 2: (1, 2), 3: (1, 1)}
+
+
+def test_texts_that_only_a_third_one_connects(spark):
+    # The texts without the last and without the first word are not similar to each other, but to the whole one.
+    texts = {}
+    for k in range(60):
+        words = [f"w{k}-{at}" for at in range(8)]
+        texts |= {3 * k + at: " ".join(part) for at, part in enumerate((words[:7], words[1:], words))}
+    found = found_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert found == plain_groups(texts) == {doc: (3 + (doc % 3 == 2), doc // 3 * 3) for doc in texts}

@@ -320,7 +320,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Near duplicates share many groups, so each set first meets the hub that it shares most of them with.
     hubs = (groups.filter("node != hub").groupBy("node", "hub").count()
             .groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
-    first = materialize(hubs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), "first-pairs")
+    # A group of two is one pair, which is compared whichever hub its sets have.
+    pairs = hubs.unionByName(groups.filter("size = 2 AND node != hub").select("node", "hub"))
+    first = materialize(pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), "first-pairs")
     links = _links(first, nodes, docs)
     found = connected_components(links)
 
