@@ -25,3 +25,12 @@ def test_near_duplicates_with_missing_and_repeated_ids(spark):
     rows = [(2, one), (1, one), (2, two), (3, two), (4, ""), (4, None), (None, three), (None, three), (5, one + " end")]
     kept = jobs.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert Counter(tuple(r) for r in kept.collect()) == Counter([(1, one), (2, two), (4, ""), (4, None), (None, three)])
+
+
+def test_one_of_three_texts_that_only_the_last_connects(spark):
+    rows = []
+    for k in range(60):
+        words = [f"w{k}-{at}" for at in range(8)]
+        rows += [(3 * k, " ".join(words[:7])), (3 * k + 1, " ".join(words[1:])), (3 * k + 2, " ".join(words))]
+    kept = jobs.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 180, 3))
