@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -23,10 +23,12 @@ from tidemark.sources.tables import materialize, stored_table
 SHINGLE_WORDS = 5
 #: Least similarity as a fraction; all bounds below follow from it in whole numbers.
 SHARED, UNITED = 3, 4
-PARITY_BITS, WIDE_BITS = 1024, 8192
-BLOCK_SETS = 1000
-#: Open pairs of each member that are tried first; they connect most of a group of copies.
-FIRST_TRIES = 4
+#: Least width of a parity; larger sets have one bit for each shingle at least.
+PARITY_BITS = 1024
+#: Most members, and most shingles if they are compared, of a block.
+BLOCK_SETS, BLOCK_SHINGLES = 1000, 500_000
+#: Sketch words that a task collects before it sends them.
+HELD_WORDS = 500_000
 #: A shingle in this many of the sampled documents is common, and its sketch words come last.
 COMMON_AMONG, COMMON_FROM = 5000, 3
 
@@ -60,11 +62,11 @@ def _set_ids(shingles: np.ndarray, borders: np.ndarray) -> np.ndarray:
 
 def _signatures(batches):
     for batch in batches:
-        for row, end, data, offsets in blocks(batch.column(1)):
+        for row, end, data, offsets in blocks(batch.column(1), rows=1024):
             shingles, borders = _shingles(data, offsets)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(row, end - row), pa.array(np.diff(borders)), pa.array(_set_ids(shingles, borders)),
-                 _parity(shingles, borders, PARITY_BITS)], names=["doc_id", "n", "node", "parity"])
+                 _parity(shingles, borders)], names=["doc_id", "n", "node", "parity"])
 
 
 def _sketch_words(shingles, borders, sizes, ids, common, larger: bool):
@@ -176,12 +178,17 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(found.view(np.uint64))
 
 
-def _parity(shingles: np.ndarray, borders: np.ndarray, bits: int) -> pa.Array:
-    """Each text's shingles counted modulo 2 in ``bits`` slots."""
-    count = len(borders) - 1
-    slots = np.repeat(np.arange(count), np.diff(borders)) * bits + (mix(shingles) % np.uint64(bits)).astype(np.int64)
-    odd = np.packbits((np.bincount(slots, minlength=count * bits) & 1).astype(np.uint8)).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(count + 1, dtype=np.int32) * (bits // 64)), pa.array(odd))
+def _parity(shingles: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """Each text's shingles counted modulo 2 in slots, whose number is a power of two that grows with the set.
+
+    Its two halves XORed are the parity of half the width.
+    """
+    sizes = np.diff(borders)
+    bits = np.maximum(PARITY_BITS, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    first = np.concatenate([[0], np.cumsum(bits)])
+    slots = np.repeat(first[:-1], sizes) + (mix(shingles) & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(slots, minlength=first[-1]) & 1).astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array((first // 64).astype(np.int32)), pa.array(odd))
 
 
 def _sets(batches):
@@ -190,93 +197,156 @@ def _sets(batches):
         for row, end, data, offsets in blocks(batch.column(1), rows=1024):
             shingles, borders = _shingles(data, offsets)
             out = pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, end - row), pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(shingles.view(np.int64))),
-                 _parity(shingles, borders, WIDE_BITS)], names=["node", "shingles", "wide"])
+                [batch.column(0).slice(row, end - row), pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(shingles.view(np.int64)))],
+                names=["node", "shingles"])
             yield out.filter(pa.array(_set_ids(shingles, borders) == nodes[row:end]))
 
 
-def _may_link(pairs: DataFrame, nodes: DataFrame, parity: str) -> DataFrame:
-    """The pairs whose parities differ in no more places than similar sets of their sizes can."""
-    one, two = (nodes.select(F.col("node").alias(k), F.col(parity).alias("p" + k)) for k in "ab")
-    apart = F.aggregate(F.zip_with("pa", "pb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
-    near = pairs.join(one, "a").join(two, "b").filter((SHARED + UNITED) * apart <= F.col("na") + F.col("nb"))
-    return near.select("a", "b", "na", "nb")
+def _shingle_sets(needed: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, shingles`` of the needed nodes."""
+    texts = docs.select("doc_id", "text").join(needed.distinct().join(nodes.select("node", "doc_id"), "node"), "doc_id").select("node", "text")
+    return texts.mapInArrow(_sets, "node long, shingles array<long>")
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of sets that are similar enough: first by size and parity, then exactly."""
+    def folded(wide: str, other: str):
+        """Sets of similar size have parities of the same width or of half of it."""
+        half = F.size(other)
+        halves = F.zip_with(F.slice(wide, 1, half), F.slice(wide, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(wide) > half, halves).otherwise(F.col(wide))
+
     one, two = (nodes.select(F.col("node").alias(k), F.col("n").alias("n" + k)) for k in "ab")
     sized = pairs.join(one, "a").join(two, "b").filter(UNITED * F.least("na", "nb") >= SHARED * F.greatest("na", "nb"))
-    likely = materialize(_may_link(sized, nodes, "parity"), "likely")
-    needed = likely.select(F.col("a").alias("node")).unionByName(likely.select(F.col("b").alias("node"))).distinct()
-    texts = docs.select("doc_id", "text").join(needed.join(nodes.select("node", "doc_id"), "node"), "doc_id").select("node", "text")
-    with stored_table(texts.mapInArrow(_sets, "node long, shingles array<long>, wide array<long>"), "shingle-sets") as sets:
-        both = (_may_link(likely, sets, "wide").join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
+    one, two = (nodes.select(F.col("node").alias(k), F.col("parity").alias("p" + k)) for k in "ab")
+    apart = F.aggregate(F.zip_with(folded("pa", "pb"), folded("pb", "pa"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    near = sized.join(one, "a").join(two, "b").filter((SHARED + UNITED) * apart <= F.col("na") + F.col("nb"))
+    likely = materialize(near.select("a", "b", "na", "nb"), "likely")
+    needed = likely.select(F.col("a").alias("node")).unionByName(likely.select(F.col("b").alias("node")))
+    with stored_table(_shingle_sets(needed, nodes, docs), "shingle-sets") as sets:
+        both = (likely.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
                 .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b"))
         shared = F.size(F.array_intersect("sa", "sb"))
         found = both.filter(UNITED * shared >= SHARED * (F.col("na") + F.col("nb") - shared)).select("a", "b").distinct()
         return materialize(found, "near-links")
 
 
-def _few_of_each(near: np.ndarray, one: np.ndarray, two: np.ndarray, tries: int) -> np.ndarray:
-    """At most ``tries`` of the near members ``two`` for each of ``one``, in an order of its own for each."""
-    crowded = np.flatnonzero(near.sum(1) > tries)
-    if len(crowded):
-        order = mix(one[crowded, None].view(np.uint64) ^ mix(two[None].view(np.uint64)))
-        order[~near[crowded]] = np.iinfo(np.uint64).max
-        near = near.copy()
-        near[crowded] &= order <= np.partition(order, tries - 1, axis=1)[:, tries - 1:tries]
-    return near
-
-
-def _unsettled_pairs(groups: DataFrame, found: DataFrame, nodes: DataFrame, tries: int | None = None) -> DataFrame:
-    """Pairs within a group that no link connects and whose sizes and parities allow one.
-
-    Groups are cut into blocks of about ``BLOCK_SETS`` members that meet in pairs; only the pairs
-    that pass are listed as ``a, b``. With ``tries`` a member has at most that many in a meeting, and
-    ``crowded`` names the groups that have more.
+def _near_pairs(one: pa.StructArray, two: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in two blocks of members that no link connects and whose sizes and parities allow one."""
+    (ca, na, pa_), (cb, nb, pb) = [(held.field("component").to_numpy(), held.field("n").to_numpy(), held.field("parity")) for held in (one, two)]
+    found = []
+    widths = [np.diff(p.offsets.to_numpy()) for p in (pa_, pb)]
+    for width in np.unique(widths[0]):
+        for other in (width // 2, width, width * 2):
+            x, y = np.flatnonzero(widths[0] == width), np.flatnonzero(widths[1] == other)
+            if not len(x) or not len(y):
+                continue
+            near = (ca[x, None] != cb[y]) & (UNITED * np.minimum(na[x, None], nb[y]) >= SHARED * np.maximum(na[x, None], nb[y]))
+            if near.any():
+                least = min(width, other)
+                left, right = [np.bitwise_xor.reduce(p.values.to_numpy()[p.offsets.to_numpy()[at][:, None] + np.arange(w)].reshape(len(at), -1, least), axis=1)
+                               for p, at, w in ((pa_, x, width), (pb, y, other))]
+                apart = np.zeros(near.shape, np.int32)
+                for word in range(least):
+                    apart += np.bitwise_count((left[:, None, word] ^ right[None, :, word]).view(np.uint64))
+                near &= (SHARED + UNITED) * apart <= na[x, None] + nb[y]
+                i, j = np.nonzero(near)
+                found.append((x[i], y[j]))
+    return tuple(np.concatenate(k) for k in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+
+
+def _connecting(one: np.ndarray, two: np.ndarray, similar=None) -> np.ndarray:
+    """Positions of pairs of labels that connect all that the pairs connect: fewer than there are labels.
+
+    With ``similar``, which tells of an array of positions which ones are links, only links count.
     """
-    members = (groups.filter("size > 2").select("grp", "node").distinct().join(found, "node", "left")
-               .select("grp", "node", F.coalesce("component", "node").alias("component")))
+    names, at = np.unique(np.concatenate([one, two]), return_inverse=True)
+    # One order for all groups, so that groups with the same members choose the same pairs.
+    rank = np.argsort(np.argsort(mix(names.view(np.uint64))))
+    one, two = rank[at[:len(one)]], rank[at[len(one):]]
+    label, left, chosen, tries = np.arange(len(names)), np.arange(len(one)), [np.zeros(0, np.int64)], 1
+    while True:
+        a, b = label[one[left]], label[two[left]]
+        low, high = np.minimum(a, b), np.maximum(a, b)
+        order = np.lexsort((low, high))
+        order = order[low[order] != high[order]]
+        left, low, high = left[order], low[order], high[order]
+        if not len(left):
+            return np.concatenate(chosen)
+        first = np.flatnonzero(np.r_[True, high[1:] != high[:-1]])
+        if similar:
+            tried = np.flatnonzero(np.arange(len(left)) - np.repeat(first, np.diff(np.append(first, len(left)))) < tries)
+            good, tries = similar(left[tried]), 2 * tries
+            first = tried[good][np.unique(high[tried[good]], return_index=True)[1]]
+        chosen.append(left[first])
+        parent = np.arange(len(names))
+        parent[high[first]] = low[first]
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        label = parent[label]
+        if similar:
+            left = np.delete(left, tried[~good])
+
+
+def _similar(one: pa.ListArray, two: pa.ListArray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether the sorted shingle sets at ``x`` of one block and at ``y`` of the other are similar enough."""
+    sizes = [np.diff(sets.offsets.to_numpy())[at].astype(np.int64) for sets, at in ((one, x), (two, y))]
+    # So many pairs at a time that their numbers fit above the shingles' bits.
+    part = np.cumsum(np.maximum(sizes[0] + sizes[1], 256)) // BLOCK_SHINGLES
+    shared = np.zeros(len(x), np.int64)
+    for pairs in np.split(np.arange(len(x)), np.flatnonzero(np.diff(part)) + 1):
+        keys = []
+        for sets, at, size in zip((one, two), (x, y), sizes):
+            size = size[pairs]
+            places = np.arange(size.sum()) + np.repeat(sets.offsets.to_numpy()[at[pairs]] - np.cumsum(size) + size, size)
+            keys.append(sets.values.to_numpy()[places] | np.repeat(np.arange(len(pairs)) << 52, size))
+        both = np.intersect1d(*[k.view(np.uint64) for k in keys], assume_unique=True)
+        shared[pairs] = np.bincount((both >> np.uint64(52)).astype(np.int64), minlength=len(pairs))
+    return UNITED * shared >= SHARED * (sizes[0] + sizes[1] - shared)
+
+
+def _meetings(batches):
+    for batch in batches:
+        for one, two in zip(*batch.columns):
+            one, two = one.values, two.values
+            x, y = _near_pairs(one, two)
+            if len(x):
+                yield one, two, x, y
+
+
+def _near_components(batches):
+    """Few pairs of components, which connect all those of each meeting that have near members."""
+    for one, two, x, y in _meetings(batches):
+        a, b = one.field("component").to_numpy()[x], two.field("component").to_numpy()[y]
+        few = _connecting(a, b)
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[few]), pa.array(np.maximum(a, b)[few])], names=["a", "b"])
+
+
+def _connecting_links(batches):
+    """Links of each meeting that connect all which its links connect."""
+    for one, two, x, y in _meetings(batches):
+        sets = one.field("shingles"), two.field("shingles")
+        few = _connecting(one.field("component").to_numpy()[x], two.field("component").to_numpy()[y], lambda at: _similar(*sets, x[at], y[at]))
+        yield pa.RecordBatch.from_arrays([one.field("node").take(pa.array(x[few])), two.field("node").take(pa.array(y[few]))], names=["a", "b"])
+
+
+def _meet(members: DataFrame, most: int, weight: Column, meetings) -> DataFrame:
+    """Distinct pairs ``a, b`` of ``meetings`` over each group's members, in blocks of about ``most`` by weight that meet in pairs."""
+    sizes = members.groupBy("grp").agg(F.ceil(F.sum(weight) / most).alias("blocks"))
+    held = members.join(sizes, "grp").groupBy("grp", F.pmod(F.xxhash64("node"), "blocks").alias("block")).agg(
+        F.collect_list(F.struct(*[c for c in members.columns if c != "grp"])).alias("held"))
+    with stored_table(held, "open-groups") as held:
+        left = held.select("grp", F.col("block").alias("i"), F.col("held").alias("one"))
+        right = held.select("grp", F.col("block").alias("j"), F.col("held").alias("two"))
+        both = left.join(right, "grp").filter("i <= j").select("one", "two")
+        return materialize(both.mapInArrow(meetings, "a long, b long").distinct(), "met")
+
+
+def _members(groups: DataFrame, found: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The members, with component, size and parity, of the groups that links don't connect as a whole."""
+    members = groups.join(found, "node", "left").select("grp", "node", F.coalesce("component", "node").alias("component"))
     split = members.groupBy("grp").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("grp")
-    members = members.join(split, "grp")
-    sizes = members.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    blocks_ = members.join(sizes, "grp").join(nodes.select("node", "n", "parity"), "node").groupBy(
-        "grp", F.pmod(F.xxhash64("node"), "blocks").alias("block")).agg(F.collect_list(F.struct("node", "component", "n", "parity")).alias("held"))
-
-    def meetings(blocks_: DataFrame) -> DataFrame:
-        left = blocks_.select("grp", F.col("block").alias("i"), F.col("held").alias("one"))
-        right = blocks_.select("grp", F.col("block").alias("j"), F.col("held").alias("two"))
-        return left.join(right, "grp").filter("i <= j").select("grp", "one", "two")
-
-    def compare(batches):
-        for batch in batches:
-            found, crowded = [], []
-            for row in range(batch.num_rows):
-                (na, ca, sa, pa_), (nb, cb, sb, pb) = [
-                    [*[held.field(k).to_numpy() for k in ("node", "component", "n")], held.field("parity").flatten().to_numpy().reshape(len(held), -1)]
-                    for held in (batch.column(1)[row].values, batch.column(2)[row].values)]
-                apart = np.zeros((len(na), len(nb)), np.int64)
-                for word in range(pa_.shape[1]):
-                    apart += np.bitwise_count((pa_[:, None, word] ^ pb[None, :, word]).view(np.uint64))
-                near = (ca[:, None] != cb) & (UNITED * np.minimum(sa[:, None], sb) >= SHARED * np.maximum(sa[:, None], sb))
-                near &= (SHARED + UNITED) * apart <= sa[:, None] + sb
-                if tries:
-                    few = _few_of_each(near, na, nb, tries) | _few_of_each(near.T, nb, na, tries).T
-                    if (few != near).any():
-                        crowded.append(batch.column(0)[row].as_py())
-                    near = few
-                x, y = np.nonzero(near)
-                found.append(np.stack([np.minimum(na[x], nb[y]), np.maximum(na[x], nb[y])]))
-            if found:
-                a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-                yield pa.RecordBatch.from_pydict({"a": a, "b": b, "crowded": pa.nulls(len(a), pa.int64())})
-            if crowded:
-                none = pa.nulls(len(crowded), pa.int64())
-                yield pa.RecordBatch.from_pydict({"a": none, "b": none, "crowded": crowded})
-
-    with stored_table(blocks_, "open-groups") as held:
-        return materialize(meetings(held).mapInArrow(compare, "a long, b long, crowded long").distinct(), "open-pairs")
+    return members.join(split, "grp").join(nodes.select("node", "n", "parity"), "node")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -288,7 +358,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``doc_id`` that links reach. Equal sets count as one in all comparisons.
 
     Sets that share a sketch word form a group. Each set is first compared with one set of its
-    groups and then with a few others; what is left are pairs that no link connects yet.
+    groups. Sets that are still apart, but near by their parities, are gathered in clusters and
+    compared there. Groups and clusters return no more pairs than they need to connect their members.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -308,7 +379,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     w, i = _sketch_words(shingles, borders, np.diff(borders), own, common, larger)
                     words.append(w), ids.append(i)
                     held += len(w)
-                if held > 4_000_000:
+                if held > HELD_WORDS:
                     yield from _ship(np.concatenate(words), np.concatenate(ids), buckets)
                     words, ids, held = [], [], 0
         if held:
@@ -326,15 +397,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _links(first, nodes, docs)
     found = connected_components(links)
 
-    tried = first
-    for tries in (FIRST_TRIES, None):
-        open_ = _unsettled_pairs(groups, found, nodes, tries)
-        rest = open_.filter("a IS NOT NULL").select("a", "b").join(tried, ["a", "b"], "left_anti")
-        more = _links(rest, nodes, docs)
-        if not more.isEmpty():
-            links, tried = links.unionByName(more), tried.unionByName(rest)
-            found = connected_components(links)
-        groups = groups.join(open_.select(F.col("crowded").alias("grp")).distinct(), "grp", "left_semi")
+    # Components with near members form clusters, so that each set is compared in one cluster, not in all its groups.
+    groups = groups.filter("size > 2").select("grp", "node")
+    near = _meet(_members(groups, found, nodes), BLOCK_SETS, F.lit(1), _near_components)
+    if not near.isEmpty():
+        clusters = connected_components(near).select(F.col("node").alias("component"), F.col("component").alias("grp"))
+        members = materialize(nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                              .join(clusters, "component").select("grp", "node", "component", "n", "parity"), "clusters")
+        members = members.join(_shingle_sets(members.select("node"), nodes, docs), "node")
+        more = _meet(members, BLOCK_SHINGLES, F.greatest(F.col("n"), F.lit(BLOCK_SHINGLES // BLOCK_SETS)), _connecting_links)
+        found = connected_components(links.unionByName(more))
     placed = signed.join(found, "node", "left").select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "node")).alias("component"))
     firsts = placed.filter("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(firsts, "component", "left").select(
