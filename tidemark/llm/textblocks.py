@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _PRIME = (1 << 61) - 1
 _BASE = 0x1E3779B97F4A7C15
@@ -104,7 +104,7 @@ class StretchHash:
     def __init__(self, data: np.ndarray):
         n = len(data)
         if len(_wrapped[0]) <= n:
-            size = max(n, BLOCK_BYTES) + 1
+            size = max(n, 4 * BLOCK_BYTES) + 1
             _wrapped[:] = [np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)]) for base in (_ODD, pow(_ODD, -1, 1 << 64))]
         self.sums = np.zeros(n + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _wrapped[0][:n], out=self.sums[1:])
